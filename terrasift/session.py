@@ -79,11 +79,11 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder where a job run over ``data_dir`` stores its tables.
 
-    ``terrasift.output.dir`` names it; otherwise it lies beside the checkpoints, which
+    ``spark.terrasift.output.dir`` names it; otherwise it lies beside the checkpoints, which
     are shared across the cluster. The input path is part of the name so stores built
     from different inputs never mix.
     """
-    base = spark.conf.get("terrasift.output.dir", None)
+    base = spark.conf.get("spark.terrasift.output.dir", None)
     if not base:
         base = require_checkpoint_dir(spark).rstrip("/") + "/terrasift-output"
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

@@ -25,6 +25,6 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="terrasift-tests",
-                            extra={"terrasift.output.dir": tempfile.mkdtemp(prefix="terrasift-out-")})
+                            extra={"spark.terrasift.output.dir": tempfile.mkdtemp(prefix="terrasift-out-")})
     yield session
     session.stop()
