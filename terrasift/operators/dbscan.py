@@ -7,11 +7,17 @@ order of ``name_cols``. A non-core point within ``eps`` of a core point joins th
 with the smallest name among its core neighbours; otherwise it is noise (NULL). The
 result does not depend on row order or partitioning.
 
-Distribution: neighbour counts come from a bucketed distance join. Core points are then
-grouped into square cells of side ``eps / sqrt(2)``, in which every two points are
-within ``eps`` of each other, so a whole cell is one graph node (Gan and Tao, SIGMOD
-2015). Components are found over the cell graph, which is far smaller than the point
-graph in dense areas.
+Distribution (after Gan and Tao, SIGMOD 2015): points are put in square cells of side
+``eps / sqrt(2)``, inside which every two points are within ``eps``.
+
+* A cell holding at least ``min_samples`` points makes all of them core with no pair
+  comparison at all. Only points of sparser cells count their neighbours in the 5 x 5
+  surrounding cells, so each dense cell is probed by a bounded number of points.
+* Core points of one cell are one graph node. Edges come from core pairs in
+  *different* cells (half of the 24 neighbour offsets, as edges are undirected), so the
+  pairs inside dense cells are never formed.
+* Components of the cell graph are found with large-star / small-star rounds.
+* Border points are the non-core points, which all lie in sparse cells.
 """
 
 from __future__ import annotations
@@ -22,48 +28,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.operators.components import connected_components
-from terrasift.operators.neighbors import neighbour_counts, within_distance_pairs
+from terrasift.operators.neighbors import within_distance_pairs
+
+_RING = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if (dx, dy) != (0, 0)]
+_HALF_RING = [(dx, dy) for dx, dy in _RING if dx > 0 or (dx == 0 and dy > 0)]
+
+
+def _explode_offsets(offsets: list[tuple[int, int]]):
+    return F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                               for dx, dy in offsets]))
+
+
+def _neighbour_cells(df: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
+    """Rows repeated once per offset, with ``_nx, _ny`` the neighbouring cell."""
+    return (df.withColumn("_o", _explode_offsets(offsets))
+            .withColumn("_nx", F.col("_gx") + F.col("_o.dx"))
+            .withColumn("_ny", F.col("_gy") + F.col("_o.dy")).drop("_o"))
 
 
 def dbscan(points: DataFrame, key_cols: list[str], name_cols: list[str], eps: float,
            min_samples: int, x: str = "x", y: str = "y", group: str = "aoi_id") -> DataFrame:
     """Cluster ``points`` (``group, *key_cols, x, y``; keys unique within a group).
 
-    Returns the input columns plus ``neighbors``, ``is_core`` and ``cluster``, a struct
-    of ``name_cols`` naming the cluster (NULL for noise).
+    Returns the input columns plus ``is_core`` and ``cluster``, a struct of
+    ``name_cols`` naming the cluster (NULL for noise).
     """
-    counted = neighbour_counts(points, key_cols, eps, x, y, group)
-    counted = counted.withColumn("is_core", F.col("neighbors") >= F.lit(int(min_samples)))
-    counted = counted.checkpoint(eager=True)
-
     side = eps / math.sqrt(2.0) * (1 - 1e-12)
-    cores = (counted.where("is_core")
-             .select(group, *key_cols, x, y,
-                     F.struct(*[F.col(c) for c in name_cols]).alias("_id"),
-                     F.floor(F.col(x) / side).alias("_gx"), F.floor(F.col(y) / side).alias("_gy")))
-    cells = cores.groupBy(group, "_gx", "_gy").agg(F.min("_id").alias("_node"))
-    cores = cores.join(cells, [group, "_gx", "_gy"]).select(group, *key_cols, x, y, "_node")
-    cores = cores.checkpoint(eager=True)
-
-    # Cell-to-cell edges from core pairs within eps in different cells.
-    left = cores.select(group, F.col("_node").alias("a"), x, y)
-    right = cores.select(group, F.col("_node").alias("b"), x, y)
-    pairs = within_distance_pairs(left, right, eps, x, y, group)
-    edges = (pairs.where(F.col("l_a") != F.col("r_b"))
-             .select(group, F.col("l_a").alias("src"), F.col("r_b").alias("dst")).distinct())
-    nodes = cells.select(group, F.col("_node").alias("id"))
-    comp = connected_components(nodes, edges, group)
-    core_labels = (cores.join(comp.select(group, F.col("id").alias("_node"), "component"),
-                              [group, "_node"])
-                   .select(group, *key_cols, x, y, F.col("component").alias("cluster")))
-    core_labels = core_labels.checkpoint(eager=True)
+    eps2 = F.lit(float(eps) * float(eps))
+    pts = (points
+           .withColumn("_gx", F.floor(F.col(x) / side))
+           .withColumn("_gy", F.floor(F.col(y) / side))
+           .withColumn("_id", F.struct(*[F.col(c) for c in name_cols])))
+    per_cell = pts.groupBy(group, "_gx", "_gy").agg(F.count(F.lit(1)).alias("_cn"))
+    pts = pts.join(per_cell, [group, "_gx", "_gy"]).checkpoint(eager=True)
+
+    # Core test for points of sparse cells: own cell plus points within eps around it.
+    sparse = pts.where(F.col("_cn") < min_samples).select(group, *key_cols, x, y, "_gx", "_gy", "_cn")
+    probes = _neighbour_cells(sparse, _RING)
+    others = pts.select(group, F.col("_gx").alias("_nx"), F.col("_gy").alias("_ny"),
+                        F.col(x).alias("_ox"), F.col(y).alias("_oy"))
+    near = (probes.join(others, [group, "_nx", "_ny"])
+            .where((F.col(x) - F.col("_ox")) ** 2 + (F.col(y) - F.col("_oy")) ** 2 <= eps2)
+            .groupBy(group, *key_cols).agg(F.count(F.lit(1)).alias("_near")))
+    labelled = (pts.join(near, [group, *key_cols], "left")
+                .withColumn("is_core", (F.col("_cn") >= min_samples)
+                            | (F.col("_cn") + F.coalesce("_near", F.lit(0)) >= min_samples))
+                .drop("_near").checkpoint(eager=True))
+
+    # One graph node per cell with core points, named by its smallest core point.
+    cores = labelled.where("is_core").select(group, *key_cols, x, y, "_gx", "_gy", "_id")
+    nodes = cores.groupBy(group, "_gx", "_gy").agg(F.min("_id").alias("_node"))
+    cores = cores.join(nodes, [group, "_gx", "_gy"])
+    cross = _neighbour_cells(cores.select(group, "_gx", "_gy", "_node", x, y), _HALF_RING)
+    targets = cores.select(group, F.col("_gx").alias("_nx"), F.col("_gy").alias("_ny"),
+                           F.col("_node").alias("_other"), F.col(x).alias("_ox"), F.col(y).alias("_oy"))
+    edges = (cross.join(targets, [group, "_nx", "_ny"])
+             .where((F.col(x) - F.col("_ox")) ** 2 + (F.col(y) - F.col("_oy")) ** 2 <= eps2)
+             .select(group, F.col("_node").alias("src"), F.col("_other").alias("dst")).distinct())
+    comp = connected_components(nodes.select(group, F.col("_node").alias("id")), edges, group)
+    core_labels = (cores.join(comp.select(group, F.col("id").alias("_node"), "component"), [group, "_node"])
+                   .select(group, *key_cols, x, y, F.col("component").alias("cluster"))
+                   .checkpoint(eager=True))
 
     # Border points: the smallest cluster name among core neighbours within eps.
-    others = counted.where(~F.col("is_core")).select(group, *key_cols, x, y)
-    near = within_distance_pairs(others, core_labels.select(group, "cluster", x, y), eps, x, y, group)
-    border = near.groupBy(group, *[F.col("l_" + k).alias(k) for k in key_cols]).agg(
+    non_core = labelled.where(~F.col("is_core")).select(group, *key_cols, x, y)
+    pairs = within_distance_pairs(non_core, core_labels.select(group, "cluster", x, y), eps, x, y, group)
+    border = pairs.groupBy(group, *[F.col("l_" + k).alias(k) for k in key_cols]).agg(
         F.min("r_cluster").alias("_border"))
-    labelled = (counted.join(core_labels.select(group, *key_cols, "cluster"), [group, *key_cols], "left")
-                .join(border, [group, *key_cols], "left")
-                .withColumn("cluster", F.coalesce("cluster", "_border")).drop("_border"))
-    return labelled
+    return (labelled.join(core_labels.select(group, *key_cols, "cluster"), [group, *key_cols], "left")
+            .join(border, [group, *key_cols], "left")
+            .withColumn("cluster", F.coalesce("cluster", "_border"))
+            .drop("_border", "_gx", "_gy", "_id", "_cn"))
