@@ -69,11 +69,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder iterative jobs cut their lineage into.
+
+    On a cluster it must be named by ``spark.checkpoint.dir`` (a shared folder); only a
+    local-mode session without one gets a fresh local folder.
+    """
     ckpt = checkpoint_dir(spark)
-    if not ckpt:
-        raise RuntimeError(
-            "iterative jobs need a shared checkpoint folder: set spark.checkpoint.dir")
-    return ckpt
+    if ckpt:
+        return ckpt
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark)
+    raise RuntimeError("iterative jobs need a shared checkpoint folder: set spark.checkpoint.dir")
 
 
 def output_root(spark: SparkSession, job: str, data_dir: str) -> str:
