@@ -50,5 +50,3 @@ HISTOGRAM_BINS = 50
 DRIFT_TOLERANCE_M = 50.0
 # Text used in reports when a run has no code revision.
 NO_GIT_SHA = "N/A (git error or not a repo)"
-# Above this many rows a lookup table is not broadcast.
-BROADCAST_MAX_ROWS = 1_000_000

@@ -1,8 +1,11 @@
 """AOI lookups and the shot filters every lidar job starts from.
 
-Shots carry their ``aoi_id``, so matching a shot to its box is an equi-join. The AOI
-table is small next to the shots; it is broadcast only after its row count is checked,
-and otherwise joined by a shuffle (where adaptive skew handling splits a hot AOI).
+Shots carry their ``aoi_id``, so matching a shot to its box is an equi-join. Lookup
+tables (AOIs, grids, per-AOI statistics) are left to Spark's size-checked join planning:
+the planner broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks the actual size
+of a computed side at run time, and anything larger is shuffle-joined, with adaptive
+skew handling splitting a hot AOI's partitions.
 """
 
 from __future__ import annotations
@@ -10,19 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrasift.config import BROADCAST_MAX_ROWS, GRID_RESOLUTION_DEG, LOW_CANOPY_M
+from terrasift.config import GRID_RESOLUTION_DEG, LOW_CANOPY_M
 from terrasift.functions.grid import valid_box, with_grid
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def small_table(df: DataFrame) -> DataFrame:
+    """Materialise a small derived lookup (one row per AOI or scene) once.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the planner is left
-    to pick a shuffle join.
+    The rows are checkpointed to the shared checkpoint folder, which cuts their lineage
+    so later joins neither recompute nor re-plan it; adaptive execution then sees its
+    real size when choosing the join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    from terrasift.session import require_checkpoint_dir
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 BOX_COLS = ["aoi_id", "lon_min", "lat_min", "lon_max", "lat_max"]
@@ -54,7 +58,7 @@ def good_shots(shots: DataFrame, aois: DataFrame, only_valid: bool = True,
     """
     boxes = (valid_aois(aois) if only_valid else aois).select(*BOX_COLS)
     out = (shots.where(F.col("quality_flag") >= 1)
-           .join(broadcast_if_small(boxes), "aoi_id")
+           .join(boxes, "aoi_id")
            .where(inside_box()))
     if keep_box:
         return out
@@ -81,7 +85,7 @@ def shot_status(shots: DataFrame, aois: DataFrame) -> DataFrame:
     ``bad_quality``: quality below 1; ``no_height``: rh95 NULL or NaN.
     """
     boxes = valid_aois(aois).select(*BOX_COLS)
-    joined = shots.join(broadcast_if_small(boxes), "aoi_id", "left")
+    joined = shots.join(boxes, "aoi_id", "left")
     rh = F.col("rh95")
     status = (F.when(F.col("lon_min").isNull(), "no_aoi")
               .when(~inside_box(), "outside")
@@ -94,8 +98,8 @@ def shot_status(shots: DataFrame, aois: DataFrame) -> DataFrame:
 def shot_counts(shots: DataFrame, aois: DataFrame) -> DataFrame:
     """Good shots per AOI, every AOI listed (0 when none).
 
-    The box test joins the broadcast AOI table, and the count is partial per task before
-    its shuffle, so a hot AOI costs one row per task.
+    The box test joins the small AOI table (broadcast by the planner), and the count is
+    partial per task before its shuffle, so a hot AOI costs one row per task.
     """
     counts = good_shots(shots, aois, only_valid=False).groupBy("aoi_id").agg(
         F.count(F.lit(1)).alias("shots"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from terrasift.config import LOW_CANOPY_M
 from terrasift.functions.grid import cell_id, cell_of
-from terrasift.operators.aoi import broadcast_if_small, good_shots, low_canopy
+from terrasift.operators.aoi import good_shots, low_canopy
 
 # Target number of cells per partition of a generated dense grid.
 CELLS_PER_PARTITION = 2_000_000
@@ -41,7 +41,7 @@ def dense_cells(grids: DataFrame, cells_per_partition: int = CELLS_PER_PARTITION
 
 def locate_shots(shots: DataFrame, grids: DataFrame, round_places: int | None = None) -> DataFrame:
     """Add ``r, c`` (NULL off the grid) to rows with ``aoi_id, longitude, latitude``."""
-    with_grid = shots.join(broadcast_if_small(grids.select(*GRID_COLS)), "aoi_id")
+    with_grid = shots.join(grids.select(*GRID_COLS), "aoi_id")
     r, c = cell_of(F.col("longitude"), F.col("latitude"), round_places)
     return with_grid.select(*shots.columns, r.alias("r"), c.alias("c"))
 
@@ -92,10 +92,11 @@ def layer_stats(layer: DataFrame) -> DataFrame:
 def zscore(layer: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Standardise ``value`` per AOI; a constant layer gives 0, missing stays NULL.
 
-    The one-row-per-AOI statistics are joined back with a size-checked broadcast.
+    The statistics have one row per AOI; adaptive execution sees their actual size once
+    computed and broadcasts them when small, otherwise shuffles.
     """
     stats = stats if stats is not None else layer_stats(layer)
-    s = broadcast_if_small(stats.select("aoi_id", "mean", "std", "min_value", "max_value"))
+    s = stats.select("aoi_id", "mean", "std", "min_value", "max_value")
     v = F.when(~F.isnan("value"), F.col("value"))
     z = (F.when(v.isNull(), F.lit(None).cast("double"))
          .when(F.col("min_value") == F.col("max_value"), F.lit(0.0))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terrasift.config import (MISSING_CLOUD_COVER, SCENE_COLLECTION, SCENE_END, SCENE_START,
                               SOIL_BANDS)
-from terrasift.operators.aoi import broadcast_if_small, valid_aois
+from terrasift.operators.aoi import valid_aois
 
 BOX = ["lon_min", "lat_min", "lon_max", "lat_max"]
 
@@ -141,8 +141,3 @@ def granules_for_aois(aois: DataFrame, granules: DataFrame, cell_deg: float = 1.
     right = granules.select(*[F.col(c).alias("b_" + c) if c in BOX else F.col(c)
                               for c in granules.columns])
     return overlapping_boxes(aoi_boxes(aois), right, cell_deg)
-
-
-def small(df: DataFrame) -> DataFrame:
-    """Size-checked broadcast of a per-AOI lookup table."""
-    return broadcast_if_small(df)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.config import HISTOGRAM_BINS
-from terrasift.operators.aoi import broadcast_if_small
 
 
 def equal_width_histogram(df: DataFrame, group_col: str, value_col: str,
@@ -29,7 +28,6 @@ def equal_width_histogram(df: DataFrame, group_col: str, value_col: str,
                           .otherwise(F.col("_max")))
               .withColumn("_w", (F.col("_hi") - F.col("_lo")) / nb)
               .select(group_col, "_lo", "_w"))
-    b = broadcast_if_small(bounds)
     guess = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int")
     # Settle values that floating-point division puts one bin off its defined edges.
     lower_edge = F.col("_lo") + F.col("_g") * F.col("_w")
@@ -37,7 +35,7 @@ def equal_width_histogram(df: DataFrame, group_col: str, value_col: str,
     settled = (F.when(F.col("_v") < lower_edge, F.col("_g") - 1)
                .when(F.col("_v") >= upper_edge, F.col("_g") + 1)
                .otherwise(F.col("_g")))
-    counts = (vals.join(b, group_col)
+    counts = (vals.join(bounds, group_col)
               .withColumn("_g", guess)
               .withColumn("bin", F.least(F.greatest(settled, F.lit(0)), F.lit(bins - 1)))
               .groupBy(group_col, "bin").agg(F.count(F.lit(1)).alias("count")))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from terrasift.config import EDGE_POINTS
 from terrasift.functions.utm import with_utm
-from terrasift.operators.aoi import broadcast_if_small
 from terrasift.sources.raster import scan_tiles
 
 SCENE_GRID = ["scene_id", "epsg", "x0", "y0", "pixel_size"]
@@ -96,7 +95,7 @@ def clip_windows(envelopes: DataFrame, grid: DataFrame) -> DataFrame:
     window is limited to non-negative rows and columns.
     """
     p = F.col("pixel_size")
-    w = envelopes.join(broadcast_if_small(grid), "scene_id")
+    w = envelopes.join(grid, "scene_id")
     w = (w.withColumn("c_lo", F.floor((F.col("xmin") - F.col("x0")) / p).cast("int"))
           .withColumn("c_hi", (F.ceil((F.col("xmax") - F.col("x0")) / p) - 1).cast("int"))
           .withColumn("r_lo", F.floor((F.col("y0") - F.col("ymax")) / p).cast("int"))
@@ -114,8 +113,8 @@ def clip_tiles(tiles: DataFrame, windows: DataFrame, value_type: str = "int") ->
     ``windows`` has ``aoi_id, scene_id, r_lo, r_hi, c_lo, c_hi, r_top, c_left``. Tiles
     are pruned to those meeting a window before their pixels are exploded.
     """
-    win = broadcast_if_small(windows.select("aoi_id", "scene_id", "r_lo", "r_hi", "c_lo", "c_hi",
-                                            "r_top", "c_left"))
+    win = windows.select("aoi_id", "scene_id", "r_lo", "r_hi", "c_lo", "c_hi",
+                                            "r_top", "c_left")
     meets = ((F.col("r0") <= F.col("r_hi")) & (F.col("r0") + F.col("h") - 1 >= F.col("r_lo"))
              & (F.col("c0") <= F.col("c_hi")) & (F.col("c0") + F.col("w") - 1 >= F.col("c_lo")))
     hit = tiles.join(win, "scene_id").where(meets)

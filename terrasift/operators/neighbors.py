@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrasift.operators.aoi import broadcast_if_small
 
 OFFSETS_3X3 = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -72,7 +71,7 @@ def nearest_neighbour(points: DataFrame, key_cols: list[str], x: str, y: str,
     start = extent.select(group, "_diag",
                           F.greatest(F.col("_diag") / F.sqrt(F.greatest(F.col("_n"), F.lit(1))),
                                      F.col("_diag") * F.lit(1e-9), F.lit(1e-12)).alias("_h"))
-    pending = points.select(group, *key_cols, x, y).join(broadcast_if_small(start), group)
+    pending = points.select(group, *key_cols, x, y).join(start, group)
     everyone = points.select(group, *key_cols, x, y)
     done: DataFrame | None = None
     for _ in range(max_rounds):
@@ -101,7 +100,7 @@ def nearest_neighbour(points: DataFrame, key_cols: list[str], x: str, y: str,
 def _bucket_candidates(pending: DataFrame, everyone: DataFrame, key_cols: list[str],
                        x: str, y: str, group: str) -> DataFrame:
     """Candidate distances for pending points within their 3 x 3 buckets of side ``_h``."""
-    sides = broadcast_if_small(pending.select(group, "_h").distinct())
+    sides = pending.select(group, "_h").distinct()
     probes = (pending.select(group, *key_cols, x, y, "_h",
                              F.floor(F.col(x) / F.col("_h")).alias("_bx"),
                              F.floor(F.col(y) / F.col("_h")).alias("_by"))

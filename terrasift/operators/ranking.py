@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrasift.operators.aoi import broadcast_if_small
 from terrasift.session import require_checkpoint_dir
 
 DEFAULT_SALTS = 16
@@ -61,6 +60,6 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[Co
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group_cols,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(broadcast_if_small(offsets), ["_pid", *group_cols])
+    return (local.join(offsets, ["_pid", *group_cols])
             .withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_off"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from terrasift.config import CELL_OFFSET, GRID_RESOLUTION_DEG, LOW_CANOPY_M, TOP_N_CELLS
 from terrasift.functions.grid import cell_lat, cell_lon
-from terrasift.operators.aoi import (aoi_grids, broadcast_if_small, good_shots, low_canopy,
+from terrasift.operators.aoi import (aoi_grids, good_shots, low_canopy,
                                      shot_counts, shot_status)
 from terrasift.operators.canopy import (GRID_COLS, canopy_layer, dense_cells, flagged_cells,
                                         layer_stats, locate_shots, zscore)
@@ -119,7 +119,7 @@ def cell_to_coords(spark: SparkSession, data_dir: str, offset: float = CELL_OFFS
     t = Tables(spark, data_dir)
     grids = aoi_grids(t.aois)
     flags = flagged_cells(t.shots, t.aois, grids)
-    return (flags.join(broadcast_if_small(grids.select(*GRID_COLS)), "aoi_id")
+    return (flags.join(grids.select(*GRID_COLS), "aoi_id")
             .select("aoi_id", "r", "c",
                     cell_lon(F.col("c"), offset).alias("longitude"),
                     cell_lat(F.col("r"), offset).alias("latitude")))
@@ -132,7 +132,7 @@ def scored_canopy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def with_cell_coords(ranked: DataFrame, grids: DataFrame, offset: float) -> DataFrame:
-    return (ranked.join(broadcast_if_small(grids.select(*GRID_COLS)), "aoi_id")
+    return (ranked.join(grids.select(*GRID_COLS), "aoi_id")
             .select("aoi_id", "score_rank", "r", "c",
                     cell_lon(F.col("c"), offset).alias("longitude"),
                     cell_lat(F.col("r"), offset).alias("latitude"), "value"))
@@ -168,7 +168,7 @@ def top_fraction_cells(spark: SparkSession, data_dir: str, p: float = 0.01,
     keep = (valid.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("_cells"))
             .select("aoi_id", F.floor(F.col("_cells") * F.lit(float(p))).alias("_keep")))
     ranked = rank_within_groups(valid, ["aoi_id"], score_order(), rank_col="score_rank")
-    kept = (ranked.join(broadcast_if_small(keep), "aoi_id")
+    kept = (ranked.join(keep, "aoi_id")
             .where(F.col("score_rank") <= F.col("_keep")).drop("_keep"))
     return with_cell_coords(kept, grids, offset)
 
@@ -206,7 +206,7 @@ def approx_flagged_cells(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     approx = cells.groupBy("aoi_id").agg(F.approx_count_distinct("cell", rsd).alias("approx"))
     margin = int(EXACT_BELOW * (1 + 10 * rsd)) + 1
     small = approx.where(F.col("approx") < margin).select("aoi_id")
-    exact = (cells.join(broadcast_if_small(small), "aoi_id").distinct()
+    exact = (cells.join(small, "aoi_id").distinct()
              .groupBy("aoi_id").agg(F.count(F.lit(1)).alias("exact")))
     return (approx.join(exact, "aoi_id", "left")
             .select("aoi_id", F.coalesce("exact", "approx").cast("long").alias("cells_approx")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from terrasift.config import (DBSCAN_EPS_M, DBSCAN_MIN_SAMPLES, HISTOGRAM_BINS, LOW_CANOPY_M,
                               TOP_K_SITES, TOP_N_CELLS)
 from terrasift.functions.utm import aoi_metric_epsg, with_lonlat, with_utm
-from terrasift.operators.aoi import broadcast_if_small, low_canopy_points, valid_aois
+from terrasift.operators.aoi import low_canopy_points, valid_aois
 from terrasift.operators.dbscan import dbscan
 from terrasift.operators.histogram import equal_width_histogram
 from terrasift.operators.neighbors import group_diagonals, nearest_neighbour, neighbour_counts
@@ -32,7 +32,7 @@ def projected_points(shots: DataFrame, aois: DataFrame,
                      threshold: float = LOW_CANOPY_M) -> DataFrame:
     """``aoi_id, longitude, latitude, epsg, x_proj, y_proj`` of distinct low-canopy points."""
     pts = low_canopy_points(shots, aois, threshold).join(
-        broadcast_if_small(aoi_zones(aois)), "aoi_id")
+        aoi_zones(aois), "aoi_id")
     return with_utm(pts, "longitude", "latitude", "epsg", "x_proj", "y_proj")
 
 
@@ -143,7 +143,7 @@ def nn_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     basic = d.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n"), F.avg("nn_deg").alias("mean_deg"),
                                     F.min("nn_deg").alias("min_deg"), F.max("nn_deg").alias("max_deg"))
     ranked = rank_within_groups(d.select("aoi_id", "nn_deg"), ["aoi_id"], [F.col("nn_deg").asc()])
-    mid = (ranked.join(broadcast_if_small(basic.select("aoi_id", "n")), "aoi_id")
+    mid = (ranked.join(basic.select("aoi_id", "n"), "aoi_id")
            .where((F.col("rank") == F.floor((F.col("n") + 1) / 2))
                   | (F.col("rank") == F.ceil((F.col("n") + 1) / 2)))
            .groupBy("aoi_id").agg(F.avg("nn_deg").alias("median_deg")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from terrasift.config import BAND_NODATA, SCENE_COLLECTION, SCENE_END, SCENE_START, TILE_SIZE
 from terrasift.functions.grid import cell_lat, cell_lon
 from terrasift.functions.utm import with_utm
-from terrasift.operators.aoi import aoi_grids, broadcast_if_small
+from terrasift.operators.aoi import aoi_grids, small_table
 from terrasift.operators.canopy import GRID_COLS, canopy_layer, dense_cells, zscore
 from terrasift.operators.catalog import (band_hrefs, chosen_scenes, current_scenes, in_day_range,
                                          least_cloudy, scene_candidates)
@@ -143,7 +143,7 @@ def raster_sink(spark: SparkSession, data_dir: str, tile: int = TILE_SIZE) -> Da
     grid = (scene_grids(t.band_tiles).where(F.col("band") == "red")
             .select("scene_id", "epsg", "x0", "y0", "pixel_size"))
     out = output_root(spark, "raster_sink", data_dir)
-    tiles.join(broadcast_if_small(grid), "scene_id", "left").write.mode("overwrite").parquet(out + "/tiles")
+    tiles.join(grid, "scene_id", "left").write.mode("overwrite").parquet(out + "/tiles")
     return tiles
 
 
@@ -155,7 +155,7 @@ def project_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     cands = scene_candidates(t.aois, t.scenes, **SEARCH).select("aoi_id", "scene_id", "epsg")
     boxes = t.aois.select("aoi_id", "lon_min", "lat_min", "lon_max", "lat_max")
-    return projected_envelopes(cands.join(broadcast_if_small(boxes), "aoi_id"))
+    return projected_envelopes(cands.join(boxes, "aoi_id"))
 
 
 def soil_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,10 +163,10 @@ def soil_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     chosen = chosen_scenes(t.aois, t.scenes, **SEARCH).select("aoi_id", "scene_id", "epsg")
     boxes = t.aois.select("aoi_id", "lon_min", "lat_min", "lon_max", "lat_max")
-    env = projected_envelopes(chosen.join(broadcast_if_small(boxes), "aoi_id"))
+    env = projected_envelopes(chosen.join(boxes, "aoi_id"))
     grid = (scene_grids(t.band_tiles).where(F.col("band") == "red")
             .select("scene_id", "x0", "y0", "pixel_size"))
-    return clip_windows(env, grid).join(chosen.select("aoi_id", "epsg"), "aoi_id")
+    return small_table(clip_windows(env, grid).join(chosen.select("aoi_id", "epsg"), "aoi_id"))
 
 
 def raster_clip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +185,8 @@ def clipped_soil_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     """
     t = Tables(spark, data_dir)
     win = soil_windows(spark, data_dir)
-    w = broadcast_if_small(win.select("aoi_id", "scene_id", "r_lo", "r_hi", "c_lo", "c_hi",
-                                      "r_top", "c_left"))
+    w = win.select("aoi_id", "scene_id", "r_lo", "r_hi", "c_lo", "c_hi",
+                                      "r_top", "c_left")
     meets = ((F.col("r0") <= F.col("r_hi")) & (F.col("r0") + F.col("h") - 1 >= F.col("r_lo"))
              & (F.col("c0") <= F.col("c_hi")) & (F.col("c0") + F.col("w") - 1 >= F.col("c_lo")))
     hit = (t.band_tiles.where(F.col("band").isin("red", "nir")).join(w, "scene_id").where(meets)
@@ -215,7 +215,7 @@ def ingest_soil_index(spark: SparkSession, data_dir: str) -> DataFrame:
     todo = win.select("aoi_id").distinct()
     if stored is not None:
         todo = todo.join(stored, "aoi_id", "left_anti")
-    todo = broadcast_if_small(todo)
+    todo = todo
     grid_rows = win.join(todo, "aoi_id").select("aoi_id", "scene_id", "epsg", "wx0", "wy0", "pixel_size")
     tiles = cells_to_tiles(cells.join(todo, "aoi_id").select("aoi_id", "scene_id", "r", "c", "value"),
                            ["aoi_id", "scene_id"])
@@ -247,10 +247,10 @@ def _stored_aois(spark: SparkSession, path: str) -> DataFrame | None:
 def _targets(spark: SparkSession, data_dir: str, win: DataFrame) -> DataFrame:
     """Cells of AOIs with a chosen scene, with true centres projected to the scene CRS."""
     t = Tables(spark, data_dir)
-    grids = aoi_grids(t.aois).join(broadcast_if_small(win.select("aoi_id")), "aoi_id")
-    cells = dense_cells(grids).join(broadcast_if_small(grids.select(*GRID_COLS)), "aoi_id")
-    src = broadcast_if_small(win.select("aoi_id", "epsg", "x0", "y0", "pixel_size", "xmin", "xmax",
-                                        "ymin", "ymax"))
+    grids = aoi_grids(t.aois).join(win.select("aoi_id"), "aoi_id")
+    cells = dense_cells(grids).join(grids.select(*GRID_COLS), "aoi_id")
+    src = win.select("aoi_id", "epsg", "x0", "y0", "pixel_size", "xmin", "xmax",
+                                        "ymin", "ymax")
     centred = cells.select("aoi_id", "r", "c", "cell_id", "width", "height",
                            cell_lon(F.col("c"), 0.5).alias("_lon"), cell_lat(F.col("r"), 0.5).alias("_lat"))
     return with_utm(centred.join(src, "aoi_id"), "_lon", "_lat", "epsg", "_x", "_y")
@@ -302,7 +302,7 @@ def anomaly_score_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per AOI cell: z-scored canopy layer plus z-scored nearest-pixel soil index."""
     t = Tables(spark, data_dir)
     f2 = regrid_nearest_layer(spark, data_dir)
-    grids = aoi_grids(t.aois).join(broadcast_if_small(f2.select("aoi_id").distinct()), "aoi_id")
+    grids = aoi_grids(t.aois).join(f2.select("aoi_id").distinct(), "aoi_id")
     z1 = zscore(canopy_layer(t.shots, t.aois, grids)).select("aoi_id", "r", "c", F.col("value").alias("z1"))
     z2 = zscore(f2).select("aoi_id", "r", "c", F.col("value").alias("z2"))
     return z1.join(z2, ["aoi_id", "r", "c"], "full").select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.config import LIDAR_PRODUCT, LIDAR_SUFFIXES, LIDAR_VERSION
-from terrasift.operators.aoi import broadcast_if_small, inside_box
+from terrasift.operators.aoi import inside_box
 from terrasift.operators.catalog import granules_for_aois, lidar_granules
 from terrasift.session import output_root
 from terrasift.sources.lidar import flatten_beams, profile_rh95, with_dataset_keys
@@ -28,7 +28,7 @@ def beam_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     files = t.granules.where(_suffix_ok()).select("granule_id").distinct()
     beams = with_dataset_keys(t.beams.where(F.col("rh").isNotNull()))
     kept = beams.where(F.col("beam").startswith("BEAM") & F.col("complete")).join(
-        broadcast_if_small(files), "granule_id", "left_semi")
+        files, "granule_id", "left_semi")
     return kept.select("granule_id", "beam",
                        F.size(F.col("geolocation")[F.col("lat_key")]).cast("int").alias("shots"))
 
@@ -71,10 +71,10 @@ def shots_from_granules(aois: DataFrame, granules: DataFrame, beams: DataFrame)
     pairs = granules_for_aois(aois, files).select(
         "aoi_id", "granule_id", *[F.col("a_" + c).alias(c)
                                   for c in ("lon_min", "lat_min", "lon_max", "lat_max")])
-    shots = flatten_beams(beams.join(broadcast_if_small(files.select("granule_id")), "granule_id",
+    shots = flatten_beams(beams.join(files.select("granule_id"), "granule_id",
                                      "left_semi"))
     usable = shots.where(F.col("rh_len") > 95).where(F.col("quality_flag") >= 1)
-    return (usable.join(broadcast_if_small(pairs), "granule_id")
+    return (usable.join(pairs, "granule_id")
             .where(inside_box())
             .select(*[F.col(c).cast(SHOTS[c].dataType) for c in SHOT_COLS]))
 

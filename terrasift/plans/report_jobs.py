@@ -12,7 +12,7 @@ from terrasift.functions.text import (BRIEF_HEADER, BRIEF_RULE, BRIEF_WIDTHS, bb
                                       f1_label, f2_label, fixed_decimals_exact, pad_right,
                                       parse_wkt_point, wkt_point)
 from terrasift.functions.utm import aoi_metric_epsg, with_utm
-from terrasift.operators.aoi import aoi_grids, broadcast_if_small, valid_aois
+from terrasift.operators.aoi import aoi_grids, valid_aois
 from terrasift.operators.canopy import GRID_COLS, flagged_cells
 from terrasift.session import output_root
 from terrasift.sources.manifests import SITES_KEY, manifest_sites, valid_runs
@@ -130,7 +130,7 @@ def wkt_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metres from each saved site centroid to its AOI's box centre, in the AOI's zone."""
     t = Tables(spark, data_dir)
     s = _sites(spark, data_dir).join(t.runs.select("run_id", "aoi_id"), "run_id")
-    s = s.join(broadcast_if_small(_zones(t.aois)), "aoi_id")
+    s = s.join(_zones(t.aois), "aoi_id")
     s = with_utm(s, "centroid_lon", "centroid_lat", "epsg", "_x", "_y")
     s = with_utm(s, "centre_lon", "centre_lat", "epsg", "_cx", "_cy")
     return s.select("run_id", "site_order", "aoi_id",
@@ -147,7 +147,7 @@ def sample_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     grids = aoi_grids(t.aois)
     s = (_sites(spark, data_dir).join(t.runs.select("run_id", "aoi_id"), "run_id")
-         .join(broadcast_if_small(grids.select(*GRID_COLS)), "aoi_id"))
+         .join(grids.select(*GRID_COLS), "aoi_id"))
     r, c = cell_of(F.col("centroid_lon"), F.col("centroid_lat"), round_places=4)
     s = s.select("run_id", "site_order", "aoi_id", r.alias("r"), c.alias("c"))
     flags = flagged_cells(t.shots, t.aois, grids).withColumn("_flag", F.lit(1.0))
@@ -188,7 +188,7 @@ def ranking_vs_sites(spark: SparkSession, data_dir: str) -> DataFrame:
         "aoi_id", F.col("_o.run_id").alias("run_id"))
     sites = (_sites(spark, data_dir).where(F.col("centroid_lon").isNotNull())
              .join(latest, "run_id").select("aoi_id", "run_id", "site_order", "centroid_lon", "centroid_lat"))
-    pairs = (entries.join(broadcast_if_small(_zones(t.aois).select("aoi_id", "epsg")), "aoi_id")
+    pairs = (entries.join(_zones(t.aois).select("aoi_id", "epsg"), "aoi_id")
              .join(sites, "aoi_id"))
     pairs = with_utm(with_utm(pairs, "e_lon", "e_lat", "epsg", "_ex", "_ey"),
                      "centroid_lon", "centroid_lat", "epsg", "_sx", "_sy")
@@ -210,7 +210,7 @@ def _baseline_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
         "aoi_id", F.col("_o.run_id").alias("baseline_run_id"))
     others = (ordered.join(base, "aoi_id").where(F.col("run_id") != F.col("baseline_run_id"))
               .select("aoi_id", "run_id", "baseline_run_id")
-              .join(broadcast_if_small(_zones(t.aois).select("aoi_id", "epsg")), "aoi_id"))
+              .join(_zones(t.aois).select("aoi_id", "epsg"), "aoi_id"))
     sites = _sites(spark, data_dir).select("run_id", "site_order", "centroid_lon", "centroid_lat")
     return others, sites
 

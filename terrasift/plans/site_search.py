@@ -26,7 +26,7 @@ from terrasift.config import (CELL_OFFSET, HISTOGRAM_BINS, SITE_EPS_M, SITE_MIN_
 from terrasift.functions.grid import cell_lat, cell_lon, cell_of
 from terrasift.functions.text import wkt_point_full
 from terrasift.functions.utm import aoi_metric_epsg, with_lonlat, with_utm
-from terrasift.operators.aoi import aoi_grids, broadcast_if_small, valid_aois
+from terrasift.operators.aoi import aoi_grids, valid_aois
 from terrasift.operators.canopy import GRID_COLS, canopy_layer, zscore
 from terrasift.operators.dbscan import dbscan
 from terrasift.operators.histogram import equal_width_histogram
@@ -57,8 +57,8 @@ def top_cell_points(score: DataFrame, grids: DataFrame, aois: DataFrame, top_n:
     order = [F.col("value").desc(), F.col("cell_id").desc()]
     top = top_n_per_group(score.where(F.col("value").isNotNull()), ["aoi_id"], order, top_n,
                           salt_col="cell_id")
-    g = broadcast_if_small(grids.select(*GRID_COLS).join(
-        valid_aois(aois).select("aoi_id", aoi_metric_epsg().alias("epsg")), "aoi_id"))
+    g = grids.select(*GRID_COLS).join(
+        valid_aois(aois).select("aoi_id", aoi_metric_epsg().alias("epsg")), "aoi_id")
     pts = top.join(g, "aoi_id").select(
         "aoi_id", "score_rank", "r", "c", "value", "epsg",
         cell_lon(F.col("c"), offset).alias("longitude"), cell_lat(F.col("r"), offset).alias("latitude"))
@@ -87,7 +87,7 @@ def rank_clusters(points: DataFrame, eps: float, min_samples: int, k: int) -> Da
 
 def sample_layer(sites: DataFrame, layer: DataFrame, grids: DataFrame, name: str) -> DataFrame:
     """Add the layer's value at each site centroid (NULL off the grid or where missing)."""
-    g = broadcast_if_small(grids.select(*GRID_COLS))
+    g = grids.select(*GRID_COLS)
     r, c = cell_of(F.col("centroid_lon"), F.col("centroid_lat"), round_places=4)
     located = sites.join(g, "aoi_id").select(*sites.columns, r.alias("_r"), c.alias("_c"))
     vals = layer.select("aoi_id", F.col("r").alias("_r"), F.col("c").alias("_c"),
