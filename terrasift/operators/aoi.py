@@ -18,15 +18,12 @@ from terrasift.functions.grid import valid_box, with_grid
 
 
 def small_table(df: DataFrame) -> DataFrame:
-    """Materialise a small derived lookup (one row per AOI or scene) once.
+    """Keep a small derived lookup (one row per AOI or scene) for reuse.
 
-    The rows are checkpointed to the shared checkpoint folder, which cuts their lineage
-    so later joins neither recompute nor re-plan it; adaptive execution then sees its
-    real size when choosing the join.
+    It is persisted so the several joins that read it compute it once; adaptive
+    execution sees its real size when choosing each join.
     """
-    from terrasift.session import require_checkpoint_dir
-    require_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.persist()
 
 
 BOX_COLS = ["aoi_id", "lon_min", "lat_min", "lon_max", "lat_max"]

@@ -5,6 +5,11 @@ which converge in a logarithmic number of rounds. Node ids may be any orderable
 (numbers or structs); each component is labelled by its smallest node id. Every round
 is checkpointed to the session's shared checkpoint folder, and the driver reads one
 count per round to test convergence.
+
+The rounds stop as soon as every component is a star around its smallest node: no node
+has two smaller neighbours, and no smaller neighbour has a smaller neighbour itself.
+(Then smaller neighbours are local minima, leaves hang on exactly one of them and no two
+minima are adjacent, so each component has a single centre, its minimum.)
 """
 
 from __future__ import annotations
@@ -38,6 +43,16 @@ def _small_star(e: DataFrame, group: str) -> DataFrame:
     return _undirected(spokes.unionByName(centres), group)
 
 
+def _is_star_forest(e: DataFrame, group: str) -> bool:
+    """True when each component is a star centred on its smallest node (one count)."""
+    down = e.where(F.col("dst") < F.col("src"))
+    per_node = down.groupBy(group, "src").agg(F.count(F.lit(1)).alias("_k"), F.min("dst").alias("_m"))
+    has_smaller = per_node.select(group, F.col("src").alias("_m"))
+    bad = (per_node.where(F.col("_k") > 1).select(group).limit(1)
+           .unionByName(per_node.join(has_smaller, [group, "_m"], "left_semi").select(group).limit(1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "aoi_id",
                          max_rounds: int = 100) -> DataFrame:
     """Label every node ``(group, id)`` with the smallest id of its component.
@@ -48,11 +63,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "aoi_i
     require_checkpoint_dir(nodes.sparkSession)
     e = _undirected(edges.select(group, "src", "dst"), group).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e, group), group).checkpoint(eager=True)
-        changed = (nxt.exceptAll(e).limit(1).count() > 0) or (e.exceptAll(nxt).limit(1).count() > 0)
-        e = nxt
-        if not changed:
+        if _is_star_forest(e, group):
             break
+        e = _small_star(_large_star(e, group), group).checkpoint(eager=True)
     else:
         raise RuntimeError("connected components did not converge")
     # After convergence every component is a star around its smallest node.
