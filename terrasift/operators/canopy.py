@@ -103,3 +103,19 @@ def zscore(layer: DataFrame, stats: DataFrame | None = None) -> DataFrame:
          .otherwise((v - F.col("mean")) / F.col("std")))
     others = [c for c in layer.columns if c != "value"]
     return layer.join(s, "aoi_id").select(*others, z.alias("value"))
+
+
+def layer_sum(layers: list[DataFrame]) -> DataFrame:
+    """Cell-wise unweighted sum of layers ``(aoi_id, r, c, cell_id, value)``.
+
+    Missing values (NULL or NaN) count as 0, so a cell missing in every layer sums to 0.
+    The layers are stacked and summed per cell with partial aggregation.
+    """
+    if not layers:
+        raise ValueError("layer_sum needs at least one layer")
+    stacked = layers[0].select("aoi_id", "r", "c", "cell_id", "value")
+    for layer in layers[1:]:
+        stacked = stacked.unionByName(layer.select("aoi_id", "r", "c", "cell_id", "value"))
+    v = F.when(~F.isnan("value"), F.col("value"))
+    return stacked.groupBy("aoi_id", "r", "c", "cell_id").agg(
+        F.coalesce(F.sum(v), F.lit(0.0)).alias("value"))

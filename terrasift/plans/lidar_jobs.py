@@ -96,12 +96,21 @@ def ingest_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    fresh = shots_from_granules(aois, t.granules, t.beams)
-    (fresh.repartition("aoi_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("aoi_id").parquet(store))
+    store_shots(shots_from_granules(aois, t.granules, t.beams), store)
     return spark.read.schema(SHOTS).parquet(store).select(*SHOT_COLS)
 
 
+def store_shots(shots: DataFrame, path: str) -> None:
+    """Write shots partitioned by ``aoi_id``, replacing only the AOIs present.
+
+    Dynamic partition overwrite leaves other AOIs' partitions untouched, and an AOI with
+    no shots writes nothing. Rows are range-partitioned on ``(aoi_id, latitude)`` first,
+    so each AOI lands in few files while a hot AOI is still split over several tasks.
+    """
+    (shots.repartitionByRange("aoi_id", "latitude").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("aoi_id").parquet(path))
+
+
 def shots_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored shots plus the shots ingest would produce, every duplicate kept."""
     t = Tables(spark, data_dir)

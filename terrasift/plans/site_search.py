@@ -27,7 +27,7 @@ from terrasift.functions.grid import cell_lat, cell_lon, cell_of
 from terrasift.functions.text import wkt_point_full
 from terrasift.functions.utm import aoi_metric_epsg, with_lonlat, with_utm
 from terrasift.operators.aoi import aoi_grids, valid_aois
-from terrasift.operators.canopy import GRID_COLS, canopy_layer, zscore
+from terrasift.operators.canopy import GRID_COLS, canopy_layer, layer_sum, zscore
 from terrasift.operators.dbscan import dbscan
 from terrasift.operators.histogram import equal_width_histogram
 from terrasift.operators.ranking import top_n_per_group
@@ -41,14 +41,8 @@ SITE_COLS = ["aoi_id", "site_rank", "cluster_label", "cluster_size", "centroid_x
 
 def combined_score(layers: list[DataFrame]) -> DataFrame:
     """Cell-wise sum of z-scored layers ``(aoi_id, r, c, cell_id, value)``; a missing
-    (NULL) term counts as 0, so a cell with every term missing scores 0."""
-    z = [zscore(layer).select("aoi_id", "r", "c", "cell_id", F.col("value").alias(f"_z{i}"))
-         for i, layer in enumerate(layers)]
-    out = z[0]
-    for other in z[1:]:
-        out = out.join(other, ["aoi_id", "r", "c", "cell_id"], "full")
-    total = sum((F.coalesce(F.col(f"_z{i}"), F.lit(0.0)) for i in range(len(z))), F.lit(0.0))
-    return out.select("aoi_id", "r", "c", "cell_id", total.alias("value"))
+    term counts as 0, so a cell with every term missing scores 0."""
+    return layer_sum([zscore(layer) for layer in layers])
 
 
 def top_cell_points(score: DataFrame, grids: DataFrame, aois: DataFrame, top_n: int,
@@ -147,6 +141,16 @@ def find_sites_lidar_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("aoi_id", "site_rank", "cluster_size", "centroid_lon", "centroid_lat")
 
 
+def anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per AOI cell: the z-scored canopy layer plus the z-scored bilinear soil index,
+    the score the site search ranks cells by."""
+    from terrasift.plans.imagery_jobs import regrid_bilinear_layer
+    t = Tables(spark, data_dir)
+    grids = aoi_grids(t.aois)
+    f1 = canopy_layer(t.shots, t.aois, grids)
+    return combined_score([f1, regrid_bilinear_layer(spark, data_dir)]).select("aoi_id", "r", "c", "value")
+
+
 def manifest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON manifest of ranked sites per AOI (rank, WKT centroid, size, label, f1, f2)."""
     sites = find_sites(spark, data_dir)

@@ -124,3 +124,18 @@ def test_anomaly_and_bilinear_cover_grids(spark):
     assert len(bil) == len(near)
     assert bil["value"].notna().mean() > 0.9
     assert ((bil["value"].dropna() >= -1) & (bil["value"].dropna() <= 1)).all()
+
+
+def test_anomaly_score_is_z1_plus_z2(spark):
+    from pyspark.sql import functions as F
+    from terrasift.operators.canopy import zscore
+    from terrasift.plans import canopy_jobs as cj
+    from terrasift.plans.site_search import anomaly_score
+    d = data_dir("sf0.001")
+    score = anomaly_score(spark, d)
+    z1 = cj.zscore_job(spark, d)
+    z2 = zscore(ij.regrid_bilinear_layer(spark, d)).select("aoi_id", "r", "c", F.col("value").alias("z2"))
+    both = (score.join(z1, ["aoi_id", "r", "c"]).join(z2, ["aoi_id", "r", "c"], "left")
+            .select((F.col("value") - F.col("z") - F.coalesce("z2", F.lit(0.0))).alias("d")).toPandas())
+    assert len(both) == z1.count() == score.count()
+    assert both["d"].abs().max() < 1e-9

@@ -208,3 +208,14 @@ def test_check_determinism_tolerance(spark, tmp_path):
         typed.write.parquet(str(tmp_path / f"{name}.parquet"))
     got = {r["run_id"]: r["passed"] for r in check_determinism(spark, str(tmp_path)).collect()}
     assert got == {2: True, 3: False, 4: False}
+
+
+def test_layer_sum_counts_missing_as_zero(spark):
+    from terrasift.operators.canopy import layer_sum
+    schema = "aoi_id long, r int, c int, cell_id long, value double"
+    a = spark.createDataFrame([(1, 0, 0, 0, 1.0), (1, 0, 1, 1, 1.0), (1, 0, 2, 2, None)], schema)
+    b = spark.createDataFrame([(1, 0, 0, 0, 2.0), (1, 0, 1, 1, float("nan")), (1, 0, 2, 2, None)], schema)
+    got = {r["c"]: r["value"] for r in layer_sum([a, b]).collect()}
+    assert got == {0: 3.0, 1: 1.0, 2: 0.0}
+    with pytest.raises(ValueError):
+        layer_sum([])
