@@ -21,8 +21,8 @@ from terrasift.streaming.sources import stream_table
 def running_counts(shots: DataFrame, aois: DataFrame, threshold: float = LOW_CANOPY_M) -> DataFrame:
     """Per valid AOI: shot rows, good shots and good low-canopy shots (a streaming
     aggregate when ``shots`` is a stream)."""
-    boxes = F.broadcast(valid_aois(aois).select(*BOX_COLS))
-    s = shots.join(boxes, "aoi_id")
+    # The static AOI side is joined by the planner's size rule (broadcast when small).
+    s = shots.join(valid_aois(aois).select(*BOX_COLS), "aoi_id")
     good = (F.col("quality_flag") >= 1) & inside_box()
     rh = F.col("rh95")
     low = good & rh.isNotNull() & ~F.isnan(rh) & (rh < F.lit(float(threshold)))
