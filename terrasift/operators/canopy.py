@@ -23,13 +23,18 @@ CELLS_PER_PARTITION = 2_000_000
 GRID_COLS = ["aoi_id", "x0", "y0", "dx", "dy", "width", "height"]
 
 
-def dense_cells(grids: DataFrame, cells_per_partition: int = CELLS_PER_PARTITION) -> DataFrame:
+def dense_cells(grids: DataFrame, cells_per_partition: int = CELLS_PER_PARTITION,
+                sized_by: DataFrame | None = None) -> DataFrame:
     """Every cell of every grid: ``aoi_id, r, c, cell_id``.
 
     Rows are exploded first and repartitioned into enough partitions for the total
-    cell count before columns are exploded.
+    cell count before columns are exploded. ``sized_by`` is a cheaper grid table whose
+    cell count bounds that of ``grids`` (for instance all AOI grids when ``grids`` is
+    a filtered subset); the count is then read from it, so an expensive filter is not
+    evaluated once just for sizing.
     """
-    total = grids.agg(F.sum(F.col("width").cast("long") * F.col("height"))).first()[0] or 0
+    counted = grids if sized_by is None else sized_by
+    total = counted.agg(F.sum(F.col("width").cast("long") * F.col("height"))).first()[0] or 0
     parts = max(1, math.ceil(total / cells_per_partition))
     rows = (grids.select("aoi_id", "width",
                          F.explode(F.sequence(F.lit(0), F.col("height") - 1)).alias("r"))

@@ -247,8 +247,9 @@ def _stored_aois(spark: SparkSession, path: str) -> DataFrame | None:
 def _targets(spark: SparkSession, data_dir: str, win: DataFrame) -> DataFrame:
     """Cells of AOIs with a chosen scene, with true centres projected to the scene CRS."""
     t = Tables(spark, data_dir)
-    grids = aoi_grids(t.aois).join(win.select("aoi_id"), "aoi_id")
-    cells = dense_cells(grids).join(grids.select(*GRID_COLS), "aoi_id")
+    all_grids = aoi_grids(t.aois)
+    grids = all_grids.join(win.select("aoi_id"), "aoi_id")
+    cells = dense_cells(grids, sized_by=all_grids).join(grids.select(*GRID_COLS), "aoi_id")
     src = win.select("aoi_id", "epsg", "x0", "y0", "pixel_size", "xmin", "xmax",
                                         "ymin", "ymax")
     centred = cells.select("aoi_id", "r", "c", "cell_id", "width", "height",
