@@ -17,6 +17,28 @@ from terrasift.config import GRID_RESOLUTION_DEG, LOW_CANOPY_M
 from terrasift.functions.grid import valid_box, with_grid
 
 
+_SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def broadcast_threshold(spark) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1: disabled)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
+    digits = text.rstrip("abcdefghijklmnopqrstuvwxyz")
+    unit = text[len(digits):] or "b"
+    return int(float(digits) * _SIZE_UNITS.get(unit, 1))
+
+
+def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
+    """``df`` marked for broadcast when ``rows`` rows of about ``row_bytes`` bytes fit
+    under the session's broadcast threshold; otherwise returned as is, so the join
+    that uses it shuffles. ``rows`` must be a counted (not estimated) row count."""
+    limit = broadcast_threshold(df.sparkSession)
+    if limit >= 0 and rows * row_bytes <= limit:
+        return F.broadcast(df)
+    return df
+
+
 def small_table(df: DataFrame) -> DataFrame:
     """Keep a small derived lookup (one row per AOI or scene) for reuse.
 

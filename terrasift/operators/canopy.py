@@ -110,14 +110,19 @@ def zscore(layer: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     return layer.join(s, "aoi_id").select(*others, z.alias("value"))
 
 
-def layer_sum(layers: list[DataFrame]) -> DataFrame:
+def layer_sum(layers: list[DataFrame], one_row_per_cell: bool = False) -> DataFrame:
     """Cell-wise unweighted sum of layers ``(aoi_id, r, c, cell_id, value)``.
 
     Missing values (NULL or NaN) count as 0, so a cell missing in every layer sums to 0.
-    The layers are stacked and summed per cell with partial aggregation.
+    The layers are stacked and summed per cell with partial aggregation. When the
+    caller knows each layer holds one row per cell (``one_row_per_cell``), a single
+    layer needs no grouping, so its cells are not shuffled.
     """
     if not layers:
         raise ValueError("layer_sum needs at least one layer")
+    if one_row_per_cell and len(layers) == 1:
+        v = F.when(~F.isnan("value"), F.col("value"))
+        return layers[0].select("aoi_id", "r", "c", "cell_id", F.coalesce(v, F.lit(0.0)).alias("value"))
     stacked = layers[0].select("aoi_id", "r", "c", "cell_id", "value")
     for layer in layers[1:]:
         stacked = stacked.unionByName(layer.select("aoi_id", "r", "c", "cell_id", "value"))

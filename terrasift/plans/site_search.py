@@ -26,7 +26,7 @@ from terrasift.config import (CELL_OFFSET, HISTOGRAM_BINS, SITE_EPS_M, SITE_MIN_
 from terrasift.functions.grid import cell_lat, cell_lon, cell_of
 from terrasift.functions.text import wkt_point_full
 from terrasift.functions.utm import aoi_metric_epsg, with_lonlat, with_utm
-from terrasift.operators.aoi import aoi_grids, valid_aois
+from terrasift.operators.aoi import aoi_grids, broadcast_if_small, valid_aois
 from terrasift.operators.canopy import GRID_COLS, canopy_layer, layer_sum, zscore
 from terrasift.operators.dbscan import dbscan
 from terrasift.operators.histogram import equal_width_histogram
@@ -41,8 +41,9 @@ SITE_COLS = ["aoi_id", "site_rank", "cluster_label", "cluster_size", "centroid_x
 
 def combined_score(layers: list[DataFrame]) -> DataFrame:
     """Cell-wise sum of z-scored layers ``(aoi_id, r, c, cell_id, value)``; a missing
-    term counts as 0, so a cell with every term missing scores 0."""
-    return layer_sum([zscore(layer) for layer in layers])
+    term counts as 0, so a cell with every term missing scores 0. Each layer is a dense
+    grid layer with one row per cell."""
+    return layer_sum([zscore(layer) for layer in layers], one_row_per_cell=True)
 
 
 def top_cell_points(score: DataFrame, grids: DataFrame, aois: DataFrame, top_n: int,
@@ -79,13 +80,23 @@ def rank_clusters(points: DataFrame, eps: float, min_samples: int, k: int) -> Da
     return with_lonlat(ranked, "centroid_x", "centroid_y", "epsg", "centroid_lon", "centroid_lat")
 
 
-def sample_layer(sites: DataFrame, layer: DataFrame, grids: DataFrame, name: str) -> DataFrame:
-    """Add the layer's value at each site centroid (NULL off the grid or where missing)."""
+def sample_layer(sites: DataFrame, layer: DataFrame, grids: DataFrame, name: str,
+                 site_rows: int) -> DataFrame:
+    """Add the layer's value at each site centroid (NULL off the grid or where missing).
+
+    Only the sampled cells are read from the layer: it is semi-joined on the sites'
+    cells, which are broadcast when ``site_rows`` (the counted number of sites) fits
+    the broadcast threshold, so the dense layer streams through without a shuffle.
+    The few values found then join back to the sites.
+    """
     g = grids.select(*GRID_COLS)
     r, c = cell_of(F.col("centroid_lon"), F.col("centroid_lat"), round_places=4)
     located = sites.join(g, "aoi_id").select(*sites.columns, r.alias("_r"), c.alias("_c"))
-    vals = layer.select("aoi_id", F.col("r").alias("_r"), F.col("c").alias("_c"),
-                        F.col("value").alias(name))
+    wanted = broadcast_if_small(
+        located.select("aoi_id", "_r", "_c").where(F.col("_r").isNotNull()), site_rows, row_bytes=48)
+    vals = (layer.select("aoi_id", F.col("r").alias("_r"), F.col("c").alias("_c"),
+                         F.col("value").alias(name))
+            .join(wanted, ["aoi_id", "_r", "_c"], "left_semi"))
     return located.join(vals, ["aoi_id", "_r", "_c"], "left").drop("_r", "_c")
 
 
@@ -99,10 +110,12 @@ def search_sites(shots: DataFrame, aois: DataFrame, f2: DataFrame | None, *,
     layers = [f1] + ([f2] if f2 is not None else [])
     score = combined_score(layers)
     points = top_cell_points(score, grids, aois, top_n, offset).checkpoint(eager=True)
-    sites = rank_clusters(points, eps, min_samples, k)
-    sites = sample_layer(sites, f1, grids, "f1_value")
+    # At most k sites per AOI: stored once, counted to size the layer lookups.
+    sites = rank_clusters(points, eps, min_samples, k).checkpoint(eager=True)
+    site_rows = sites.count()
+    sites = sample_layer(sites, f1, grids, "f1_value", site_rows)
     if f2 is not None:
-        sites = sample_layer(sites, f2, grids, "f2_value")
+        sites = sample_layer(sites, f2, grids, "f2_value", site_rows)
     else:
         sites = sites.withColumn("f2_value", F.lit(None).cast("double"))
     sites = sites.withColumn("centroid_wkt", wkt_point_full(F.col("centroid_lon"), F.col("centroid_lat")))

@@ -219,3 +219,26 @@ def test_layer_sum_counts_missing_as_zero(spark):
     assert got == {0: 3.0, 1: 1.0, 2: 0.0}
     with pytest.raises(ValueError):
         layer_sum([])
+
+
+def test_layer_sum_single_dense_layer_needs_no_grouping(spark):
+    from terrasift.operators.canopy import layer_sum
+    schema = "aoi_id long, r int, c int, cell_id long, value double"
+    a = spark.createDataFrame([(1, 0, 0, 0, 1.5), (1, 0, 1, 1, float("nan")), (1, 0, 2, 2, None)], schema)
+    fast = {r["c"]: r["value"] for r in layer_sum([a], one_row_per_cell=True).collect()}
+    grouped = {r["c"]: r["value"] for r in layer_sum([a]).collect()}
+    assert fast == grouped == {0: 1.5, 1: 0.0, 2: 0.0}
+    plan = layer_sum([a], one_row_per_cell=True)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_broadcast_only_within_threshold(spark):
+    from terrasift.operators.aoi import broadcast_if_small, broadcast_threshold
+    df = spark.createDataFrame([(1, 2, 3)], "aoi_id long, r int, c int")
+    limit = broadcast_threshold(spark)
+    assert limit > 0
+    ids = spark.range(10).withColumnRenamed("id", "aoi_id")
+    big = ids.join(broadcast_if_small(df, limit, row_bytes=64), "aoi_id")
+    small = ids.join(broadcast_if_small(df, 1, row_bytes=64), "aoi_id")
+    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
