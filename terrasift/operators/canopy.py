@@ -23,6 +23,16 @@ CELLS_PER_PARTITION = 2_000_000
 GRID_COLS = ["aoi_id", "x0", "y0", "dx", "dy", "width", "height"]
 
 
+def _grid_rows(grids: DataFrame, cells_per_partition: int,
+               sized_by: DataFrame | None) -> tuple[DataFrame, int]:
+    """One row per grid row (``aoi_id, width, r``) and the partition count for its cells."""
+    counted = grids if sized_by is None else sized_by
+    total = counted.agg(F.sum(F.col("width").cast("long") * F.col("height"))).first()[0] or 0
+    parts = max(1, math.ceil(total / cells_per_partition))
+    rows = grids.select("aoi_id", "width", F.explode(F.sequence(F.lit(0), F.col("height") - 1)).alias("r"))
+    return rows, parts
+
+
 def dense_cells(grids: DataFrame, cells_per_partition: int = CELLS_PER_PARTITION,
                 sized_by: DataFrame | None = None) -> DataFrame:
     """Every cell of every grid: ``aoi_id, r, c, cell_id``.
@@ -33,12 +43,8 @@ def dense_cells(grids: DataFrame, cells_per_partition: int = CELLS_PER_PARTITION
     a filtered subset); the count is then read from it, so an expensive filter is not
     evaluated once just for sizing.
     """
-    counted = grids if sized_by is None else sized_by
-    total = counted.agg(F.sum(F.col("width").cast("long") * F.col("height"))).first()[0] or 0
-    parts = max(1, math.ceil(total / cells_per_partition))
-    rows = (grids.select("aoi_id", "width",
-                         F.explode(F.sequence(F.lit(0), F.col("height") - 1)).alias("r"))
-            .repartition(parts, "aoi_id", "r"))
+    rows, parts = _grid_rows(grids, cells_per_partition, sized_by)
+    rows = rows.repartition(parts, "aoi_id", "r")
     return (rows.select("aoi_id", "r", "width",
                         F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("c"))
             .select("aoi_id", "r", "c", cell_id(F.col("r"), F.col("c")).alias("cell_id")))
@@ -58,22 +64,41 @@ def flagged_cells(shots: DataFrame, aois: DataFrame, grids: DataFrame,
     Shots are reduced to distinct cells before any shuffle (partial aggregation), so
     the hot AOI's many shots become at most one row per cell per task.
     """
+    return _low_canopy_cells(shots, aois, grids, threshold).distinct()
+
+
+def _low_canopy_cells(shots: DataFrame, aois: DataFrame, grids: DataFrame,
+                      threshold: float) -> DataFrame:
+    """``aoi_id, r, c`` of every good low-canopy shot on its AOI's grid (one per shot)."""
     low = low_canopy(good_shots(shots, aois), threshold).select("aoi_id", "longitude", "latitude")
     located = locate_shots(low, grids)
-    return located.where(F.col("r").isNotNull()).select("aoi_id", "r", "c").distinct()
+    return located.where(F.col("r").isNotNull()).select("aoi_id", "r", "c")
 
 
 def canopy_layer(shots: DataFrame, aois: DataFrame, grids: DataFrame,
-                 threshold: float = LOW_CANOPY_M) -> DataFrame:
+                 threshold: float = LOW_CANOPY_M,
+                 cells_per_partition: int = CELLS_PER_PARTITION) -> DataFrame:
     """f1 over the whole grid: 1.0 where a cell holds a good low-canopy shot, else 0.0.
 
     Presence, not a count. AOIs without such shots get a full grid of 0.
+
+    The flags meet the grid one grid row at a time: flagged columns are gathered per
+    ``(aoi_id, r)`` and joined to the grid rows, and only then is each row exploded
+    into its cells (the flagged columns as 1, the rest of the row as 0). No join or
+    shuffle ever runs on the dense cells, whatever the number of flags.
     """
-    flags = flagged_cells(shots, aois, grids, threshold).withColumn("flag", F.lit(1.0))
-    cells = dense_cells(grids)
-    return (cells.join(flags, ["aoi_id", "r", "c"], "left")
-            .select("aoi_id", "r", "c", "cell_id",
-                    F.coalesce("flag", F.lit(0.0)).alias("value")))
+    # A set per grid row, merged from per-task sets: one shuffle of the flagged cells.
+    flags = (_low_canopy_cells(shots, aois, grids, threshold)
+             .groupBy("aoi_id", "r").agg(F.collect_set("c").alias("_flagged")))
+    rows, parts = _grid_rows(grids, cells_per_partition, None)
+    rows = rows.join(flags, ["aoi_id", "r"], "left").repartition(parts, "aoi_id", "r")
+    flagged = F.coalesce(F.col("_flagged"), F.array().cast("array<int>"))
+    unflagged = F.array_except(F.sequence(F.lit(0), F.col("width") - 1), flagged)
+    cells = F.concat(F.transform(flagged, lambda c: F.struct(c.alias("c"), F.lit(1.0).alias("value"))),
+                     F.transform(unflagged, lambda c: F.struct(c.alias("c"), F.lit(0.0).alias("value"))))
+    return (rows.select("aoi_id", "r", "width", F.explode(cells).alias("_cell"))
+            .select("aoi_id", "r", F.col("_cell.c").alias("c"),
+                    cell_id(F.col("r"), F.col("_cell.c")).alias("cell_id"), F.col("_cell.value").alias("value")))
 
 
 def layer_stats(layer: DataFrame) -> DataFrame:
