@@ -138,13 +138,16 @@ def nearest_source_pixel(targets: DataFrame, x: str, y: str) -> DataFrame:
             .withColumn("src_r", F.floor((F.col("y0") - F.col(y)) / p).cast("int")))
 
 
-def bilinear_taps(targets: DataFrame, x: str, y: str, kx: str, ky: str) -> DataFrame:
+def bilinear_taps(targets: DataFrame, x: str, y: str, kx: str, ky: str,
+                  keep_untapped: bool = False) -> DataFrame:
     """Explode each target into the source pixels under its tent kernel, with weights.
 
     Source pixel ``(r, c)`` weighs ``max(0, 1 - |c + 0.5 - u| / kx) *
     max(0, 1 - |r + 0.5 - v| / ky)`` for ``u = (x - x0)/p``, ``v = (y0 - y)/p``.
     ``kx = ky = 1`` is the four-tap form; larger values widen the kernel when the target
-    grid is coarser than the source.
+    grid is coarser than the source. With ``kx, ky >= 1`` every target has a tap (the
+    pixel under it weighs at least 0.25). With ``keep_untapped`` a target whose kernel
+    cannot be placed (missing position or grid) is kept once with NULL tap columns.
     """
     p = F.col("pixel_size")
     t = (targets.withColumn("_u", (F.col(x) - F.col("x0")) / p)
@@ -153,7 +156,11 @@ def bilinear_taps(targets: DataFrame, x: str, y: str, kx: str, ky: str) -> DataF
                     F.floor(F.col("_u") + F.col(kx) - 0.5).cast("int"))
     rs = F.sequence(F.ceil(F.col("_v") - F.col(ky) - 0.5).cast("int"),
                     F.floor(F.col("_v") + F.col(ky) - 0.5).cast("int"))
-    t = t.withColumn("src_c", F.explode(cs)).withColumn("src_r", F.explode(rs))
+    explode = F.explode_outer if keep_untapped else F.explode
+    t = t.withColumn("src_c", explode(cs)).withColumn("src_r", explode(rs))
     wx = F.greatest(F.lit(0.0), 1 - F.abs(F.col("src_c") + 0.5 - F.col("_u")) / F.col(kx))
     wy = F.greatest(F.lit(0.0), 1 - F.abs(F.col("src_r") + 0.5 - F.col("_v")) / F.col(ky))
-    return t.withColumn("weight", wx * wy).where(F.col("weight") > 0).drop("_u", "_v")
+    keep = F.col("weight") > 0
+    if keep_untapped:
+        keep = keep | F.col("weight").isNull()
+    return t.withColumn("weight", wx * wy).where(keep).drop("_u", "_v")

@@ -284,14 +284,15 @@ def regrid_bilinear_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     size_y = (F.col("ymax") - F.col("ymin")) / F.col("height") / F.col("pixel_size")
     targets = targets.withColumn("_kx", F.greatest(F.lit(1.0), size_x)).withColumn(
         "_ky", F.greatest(F.lit(1.0), size_y))
-    taps = bilinear_taps(targets, "_x", "_y", "_kx", "_ky").select(
+    # Every target keeps at least one tap row, so grouping the taps yields the whole
+    # grid and the dense targets are not joined a second time.
+    taps = bilinear_taps(targets, "_x", "_y", "_kx", "_ky", keep_untapped=True).select(
         "aoi_id", "r", "c", "cell_id", "src_r", "src_c", "weight")
     src = cells.where(F.col("value").isNotNull()).select("aoi_id", "src_r", "src_c", F.col("value").alias("_v"))
-    summed = (taps.join(src, ["aoi_id", "src_r", "src_c"])
-              .groupBy("aoi_id", "r", "c").agg((F.sum(F.col("weight") * F.col("_v")) / F.sum("weight")).alias("_val")))
-    base = targets.select("aoi_id", "r", "c", "cell_id")
-    return base.join(summed, ["aoi_id", "r", "c"], "left").select(
-        "aoi_id", "r", "c", "cell_id", F.col("_val").alias("value"))
+    valid_weight = F.when(F.col("_v").isNotNull(), F.col("weight"))
+    return (taps.join(src, ["aoi_id", "src_r", "src_c"], "left")
+            .groupBy("aoi_id", "r", "c", "cell_id")
+            .agg((F.sum(F.col("weight") * F.col("_v")) / F.sum(valid_weight)).alias("value")))
 
 
 def regrid_bilinear(spark: SparkSession, data_dir: str) -> DataFrame:
