@@ -189,10 +189,13 @@ def clipped_soil_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
                                       "r_top", "c_left")
     meets = ((F.col("r0") <= F.col("r_hi")) & (F.col("r0") + F.col("h") - 1 >= F.col("r_lo"))
              & (F.col("c0") <= F.col("c_hi")) & (F.col("c0") + F.col("w") - 1 >= F.col("c_lo")))
+    bounds = ["r_lo", "r_hi", "c_lo", "c_hi", "r_top", "c_left"]
     hit = (t.band_tiles.where(F.col("band").isin("red", "nir")).join(w, "scene_id").where(meets)
-           .select("aoi_id", "scene_id", "band", "r0", "c0", "h", "w", "pixels"))
-    px = soil_index_pixels(hit, ["aoi_id", "scene_id"])
-    inside = px.join(w, ["aoi_id", "scene_id"]).where(
+           .select("aoi_id", "scene_id", *bounds, "band", "r0", "c0", "h", "w", "pixels"))
+    # The window bounds depend on (aoi_id, scene_id) alone, so they ride along as raster
+    # keys and the pixels are filtered without joining the windows again.
+    px = soil_index_pixels(hit, ["aoi_id", "scene_id", *bounds])
+    inside = px.where(
         F.col("r").between(F.col("r_lo"), F.col("r_hi")) & F.col("c").between(F.col("c_lo"), F.col("c_hi")))
     cells = inside.select("aoi_id", "scene_id", (F.col("r") - F.col("r_top")).alias("r"),
                           (F.col("c") - F.col("c_left")).alias("c"), F.col("r").alias("src_r"),
