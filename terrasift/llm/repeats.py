@@ -29,9 +29,11 @@ from terrasift.llm.text_arrays import (
     sliding_hash, sliding_min,
 )
 
-BLOCK_BYTES = 1 << 20
-#: Packed strings hold about four times the bytes of the texts; a bucket gets about 4 MB.
-BUCKET_BYTES = 1 << 20
+BLOCK_BYTES = 3 << 20
+#: Text per bucket. Its packed strings hold three to five times as many bytes.
+BUCKET_BYTES = 3 << 20
+#: Low bits that hold a unit's place in its block; a block has fewer than 2**31 bytes.
+PLACE = np.uint64(2**31 - 1)
 #: Bits of a minimiser that travel with its strings, to tell minimisers of a bucket apart.
 TAG_MASK = 0xFFFFFF
 LATEST = np.iinfo(np.int64).max
@@ -84,13 +86,17 @@ def _strings(texts: Texts, w: Windows):
     if len(units.start) < w.size:
         return units, *(np.zeros(0, np.int64),) * 2, np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2
     prefix = prefix_hash(unit_hashes(texts, units, w.unit))
-    least = sliding_min(sliding_hash(prefix, w.gram), w.size - w.gram + 1)
+    grams = sliding_hash(prefix, w.gram)
+    # The place of a gram fills the low bits, so the last of equal grams is the minimiser: it
+    # depends on the window alone, and no string outgrows two windows, also in periodic text.
+    ranked = (grams & ~PLACE) | (PLACE - np.arange(len(grams), dtype=np.uint64))
+    place = PLACE - (sliding_min(ranked, w.size - w.gram + 1) & PLACE)
     whole = whole_windows(units, w.size)
-    joined = whole[1:] & whole[:-1] & (least[1:] == least[:-1])
+    joined = whole[1:] & whole[:-1] & (place[1:] == place[:-1])
     first = np.flatnonzero(whole & ~np.concatenate(([False], joined)))
     last = np.flatnonzero(whole & ~np.concatenate((joined, [False])))
     example, number = _distinct(range_hash(prefix, first, last + w.size))
-    return units, first, last, least[first], example, number
+    return units, first, last, grams[place[first]], example, number
 
 
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
