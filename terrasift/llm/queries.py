@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift.llm import suffix_repeats, word_repeats
+from terrasift.llm import bpe, near_copies, suffix_repeats, token_counts, word_repeats
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,26 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = suffix_repeats.drop_repeated_strings(documents(spark, data_dir).select("doc_id", "text"))
     return kept.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
                        _sha256("kept").alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, digests of its token ids and of the text decoded from them."""
+    encoded = bpe.encode_texts(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return bpe.decode_ids(encoded).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                                          F.sha2(ids, 256).alias("ids_sha256"),
+                                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts_per_document(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
+    """Tokens of each document, and whether they exceed a model's context."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    return (token_counts.count_tokens(sized).drop("text")
+            .withColumn("over_limit", F.col("n_tokens") > limit))
+
+
+def near_copies_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-copy group of each document; the smallest id of a group is kept."""
+    return (near_copies.near_copy_groups(documents(spark, data_dir))
+            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
