@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift.llm import bpe, near_copies, suffix_repeats, token_counts, word_repeats
+from terrasift.llm import (
+    bpe, code_search, language_model, near_copies, quality_classifier, quality_rules, source_mix, suffix_repeats,
+    token_counts, word_repeats,
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +54,45 @@ def near_copies_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy group of each document; the smallest id of a group is kept."""
     return (near_copies.near_copy_groups(documents(spark, data_dir))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+
+
+def model_scores(spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
+    """Log-probabilities of all documents under a model that hasn't seen the held-out fold."""
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+    docs = documents(spark, data_dir).select("doc_id", "text").withColumn("held_out", fold == held_out_fold)
+    model = language_model.train(docs.where("not held_out"))
+    return (language_model.score(docs, model).drop("text")
+            .withColumn("train_tokens", F.lit(model.tokens).cast("long")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of each document, and whether the rules keep it."""
+    return quality_rules.judge(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good: of high quality and not toxic."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.expr("quality = 1 and toxic = 0").alias("good"))
+    return quality_classifier.classify(documents(spark, data_dir), labels).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
+    """The nearest binary codes of every 50th embedding, among all embeddings."""
+    codes = code_search.sign_codes(spark.read.parquet(f"{data_dir}/embeddings.parquet")).select("vec_id", "code")
+    return code_search.nearest_codes(codes, codes.where(F.col("vec_id") % every == 0), id_col="vec_id")
+
+
+#: Target weights of the mixture; values not named weigh 1.
+MIX_WEIGHTS = {"domain": {"long form": 3.0, "short form": 2.0}, "lang": {"en": 4.0, "fr": 2.0}, "source": {}}
+LONG_FORM_CHARS = 4000
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    long_form = F.length("text") >= LONG_FORM_CHARS
+    return docs.withColumn("domain", F.when(long_form, "long form").otherwise("short form"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of a training mixture as large as the corpus, read up to four times."""
+    docs = with_domain(documents(spark, data_dir).select("doc_id", "text", "lang", "source"))
+    return source_mix.mix_sources(docs, ["domain", "lang", "source"], MIX_WEIGHTS, 1.0, 4).drop("text")
