@@ -157,7 +157,7 @@ def _compare(table: pa.Table) -> pa.Table:
 
 def _components(edges: DataFrame) -> DataFrame:
     """``id, component`` of every node with an edge."""
-    edges = edges.select(F.lit(0).alias("all"), "src", "dst")
+    edges = edges.select(F.lit(0).alias("all"), "src", "dst").checkpoint()
     nodes = edges.select("all", F.explode(F.array("src", "dst")).alias("id")).distinct()
     return connected_components(nodes, edges, group="all").drop("all")
 
@@ -174,7 +174,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     profiles = texts.mapInArrow(_profiles, _PROFILE).checkpoint()
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = (profiles.where("n_shingles > 0 and doc_id is not null").groupBy(same_set)
-               .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("planes").alias("planes")))
+               .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("planes").alias("planes"))
+               .checkpoint())
     in_bands = classes.select("id", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.min("id").alias("dst"), F.max("id").alias("_max")).where("dst < _max")
     candidates = in_bands.join(shared, "band").where("id > dst").select(F.col("id").alias("src"), "dst").distinct()
