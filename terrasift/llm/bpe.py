@@ -26,7 +26,7 @@ from terrasift.llm.token_counts import default_tokenizer
 
 #: The vocabulary's published split pattern: contractions, letters, numbers, other signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 
 
 class WordEncoder:
