@@ -66,8 +66,8 @@ def current_scenes(scenes: DataFrame) -> DataFrame:
 
 def day_range_bounds(start: str = SCENE_START, end: str = SCENE_END) -> tuple[Column, Column]:
     """Whole-day range: ``start 00:00:00`` to ``end 23:59:59`` UTC, as timestamps."""
-    lo = F.to_timestamp(F.lit(f"{start} 00:00:00"))
-    hi = F.to_timestamp(F.lit(f"{end} 23:59:59"))
+    lo = F.to_timestamp(F.lit(f"{start} 00:00:00+00:00"))
+    hi = F.to_timestamp(F.lit(f"{end} 23:59:59+00:00"))
     return lo, hi
 
 

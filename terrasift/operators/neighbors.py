@@ -71,8 +71,9 @@ def nearest_neighbour(points: DataFrame, key_cols: list[str], x: str, y: str,
     start = extent.select(group, "_diag",
                           F.greatest(F.col("_diag") / F.sqrt(F.greatest(F.col("_n"), F.lit(1))),
                                      F.col("_diag") * F.lit(1e-9), F.lit(1e-12)).alias("_h"))
-    pending = points.select(group, *key_cols, x, y).join(start, group)
-    everyone = points.select(group, *key_cols, x, y)
+    # Stored once: every round reads all points.
+    everyone = points.select(group, *key_cols, x, y).checkpoint()
+    pending = everyone.join(start, group)
     done: DataFrame | None = None
     for _ in range(max_rounds):
         pending = pending.checkpoint(eager=True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ from terrasift.sources.tables import Tables
 SEARCH = dict(collection=SCENE_COLLECTION, start=SCENE_START, end=SCENE_END)
 
 
+def only_aois(aois: DataFrame, aoi_ids: Sequence[int] | None) -> DataFrame:
+    return aois if aoi_ids is None else aois.where(F.col("aoi_id").isin(*aoi_ids))
+
+
 # ---------------------------------------------------------------- catalog
 
 
@@ -158,10 +164,14 @@ def project_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected_envelopes(cands.join(boxes, "aoi_id"))
 
 
-def soil_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clip window of each AOI's chosen scene (assets with red and nir), with its grid."""
+def soil_windows(spark: SparkSession, data_dir: str, aoi_ids: Sequence[int] | None = None,
+                 **search: str) -> DataFrame:
+    """Clip window of each AOI's chosen scene (assets with red and nir), with its grid.
+
+    ``aoi_ids`` limits the AOIs; ``search`` may replace the collection, start or end date.
+    """
     t = Tables(spark, data_dir)
-    chosen = chosen_scenes(t.aois, t.scenes, **SEARCH).select("aoi_id", "scene_id", "epsg")
+    chosen = chosen_scenes(only_aois(t.aois, aoi_ids), t.scenes, **SEARCH | search).select("aoi_id", "scene_id", "epsg")
     boxes = t.aois.select("aoi_id", "lon_min", "lat_min", "lon_max", "lat_max")
     env = projected_envelopes(chosen.join(boxes, "aoi_id"))
     grid = (scene_grids(t.band_tiles).where(F.col("band") == "red")
@@ -177,15 +187,19 @@ def raster_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     return clip_tiles(tiles, win).select("aoi_id", "band", "r", "c", "value")
 
 
-def clipped_soil_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def clipped_soil_index(spark: SparkSession, data_dir: str, aoi_ids: Sequence[int] | None = None,
+                       stored: DataFrame | None = None, **search: str) -> tuple[DataFrame, DataFrame]:
     """Soil index of each AOI's chosen scene inside its clip window, and the windows.
 
+    AOIs in ``stored`` have windows but are not read again.
+
     Rows: ``aoi_id, scene_id, r, c`` (window-relative), ``src_r, src_c`` (scene pixel)
     and ``value``.
     """
     t = Tables(spark, data_dir)
-    win = soil_windows(spark, data_dir)
-    w = win.select("aoi_id", "scene_id", "r_lo", "r_hi", "c_lo", "c_hi",
+    win = soil_windows(spark, data_dir, aoi_ids, **search)
+    todo = win if stored is None else win.join(stored, "aoi_id", "left_anti")
+    w = todo.select("aoi_id", "scene_id", "r_lo", "r_hi", "c_lo", "c_hi",
                                       "r_top", "c_left")
     meets = ((F.col("r0") <= F.col("r_hi")) & (F.col("r0") + F.col("h") - 1 >= F.col("r_lo"))
              & (F.col("c0") <= F.col("c_hi")) & (F.col("c0") + F.col("w") - 1 >= F.col("c_lo")))
@@ -214,13 +228,10 @@ def ingest_soil_index(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_root(spark, "ingest_soil_index", data_dir)
     grids_path, tiles_path = root + "/grids", root + "/tiles"
     stored = _stored_aois(spark, grids_path)
-    cells, win = clipped_soil_index(spark, data_dir)
-    todo = win.select("aoi_id").distinct()
-    if stored is not None:
-        todo = todo.join(stored, "aoi_id", "left_anti")
-    todo = todo
-    grid_rows = win.join(todo, "aoi_id").select("aoi_id", "scene_id", "epsg", "wx0", "wy0", "pixel_size")
-    tiles = cells_to_tiles(cells.join(todo, "aoi_id").select("aoi_id", "scene_id", "r", "c", "value"),
+    cells, win = clipped_soil_index(spark, data_dir, stored=stored)
+    todo = win if stored is None else win.join(stored, "aoi_id", "left_anti")
+    grid_rows = todo.select("aoi_id", "scene_id", "epsg", "wx0", "wy0", "pixel_size")
+    tiles = cells_to_tiles(cells.select("aoi_id", "scene_id", "r", "c", "value"),
                            ["aoi_id", "scene_id"])
     # Tiles first, then the grid rows that mark an AOI as stored.
     tiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -274,14 +285,15 @@ def regrid_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return regrid_nearest_layer(spark, data_dir).select("aoi_id", "r", "c", "value")
 
 
-def regrid_bilinear_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def regrid_bilinear_layer(spark: SparkSession, data_dir: str, aoi_ids: Sequence[int] | None = None,
+                          **search: str) -> DataFrame:
     """Soil index on each AOI grid by bilinear (tent-kernel) resampling.
 
     The kernel half-width in source pixels is ``max(1, target cell size / pixel size)``
     per axis, so downsampling averages every source pixel under a target cell. Weights
     are renormalised over the source pixels that hold a value.
     """
-    cells, win = clipped_soil_index(spark, data_dir)
+    cells, win = clipped_soil_index(spark, data_dir, aoi_ids, **search)
     targets = _targets(spark, data_dir, win)
     size_x = (F.col("xmax") - F.col("xmin")) / F.col("width") / F.col("pixel_size")
     size_y = (F.col("ymax") - F.col("ymin")) / F.col("height") / F.col("pixel_size")
@@ -307,7 +319,7 @@ def anomaly_score_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per AOI cell: z-scored canopy layer plus z-scored nearest-pixel soil index."""
     t = Tables(spark, data_dir)
     f2 = regrid_nearest_layer(spark, data_dir)
-    grids = aoi_grids(t.aois).join(f2.select("aoi_id").distinct(), "aoi_id")
+    grids = aoi_grids(t.aois).join(soil_windows(spark, data_dir).select("aoi_id"), "aoi_id")
     z1 = zscore(canopy_layer(t.shots, t.aois, grids)).select("aoi_id", "r", "c", F.col("value").alias("z1"))
     z2 = zscore(f2).select("aoi_id", "r", "c", F.col("value").alias("z2"))
     return z1.join(z2, ["aoi_id", "r", "c"], "full").select(

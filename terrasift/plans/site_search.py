@@ -18,10 +18,12 @@ Steps, all as one Spark plan per stage:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrasift.config import (CELL_OFFSET, HISTOGRAM_BINS, SITE_EPS_M, SITE_MIN_SAMPLES,
+from terrasift.config import (CELL_OFFSET, HISTOGRAM_BINS, SCENE_END, SCENE_START, SITE_EPS_M, SITE_MIN_SAMPLES,
                               TOP_K_SITES, TOP_N_CELLS)
 from terrasift.functions.grid import cell_lat, cell_lon, cell_of
 from terrasift.functions.text import wkt_point_full
@@ -137,13 +139,21 @@ def write_results(spark: SparkSession, sites: DataFrame, points: DataFrame, root
     return sites
 
 
-def find_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: candidate sites per AOI from combined canopy and soil anomalies."""
-    from terrasift.plans.imagery_jobs import regrid_bilinear_layer
+def find_sites(spark: SparkSession, data_dir: str, aoi_ids: Sequence[int] | None = None, *,
+               start: str = SCENE_START, end: str = SCENE_END, **parameters: float) -> DataFrame:
+    """Flagship: candidate sites per AOI from combined canopy and soil anomalies.
+
+    ``aoi_ids`` limits the search to some AOIs, ``start`` and ``end`` (whole days) the scenes;
+    ``parameters`` go to ``search_sites``. A limited search is stored apart from the full one.
+    """
+    from terrasift.plans.imagery_jobs import only_aois, regrid_bilinear_layer
     t = Tables(spark, data_dir)
-    f2 = regrid_bilinear_layer(spark, data_dir).persist()
-    sites, points = search_sites(t.shots, t.aois, f2)
-    return write_results(spark, sites, points, output_root(spark, "find_sites", data_dir))
+    f2 = regrid_bilinear_layer(spark, data_dir, aoi_ids, start=start, end=end).persist()
+    sites, points = search_sites(t.shots, only_aois(t.aois, aoi_ids), f2, **parameters)
+    job = "find_sites" if aoi_ids is None else "find_sites_of_some_aois"
+    found = write_results(spark, sites, points, output_root(spark, job, data_dir))
+    f2.unpersist()  # the sites are stored
+    return found
 
 
 def find_sites_lidar_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,20 @@ def output_root(spark: SparkSession, job: str, data_dir: str) -> str:
         base = require_checkpoint_dir(spark).rstrip("/") + "/terrasift-output"
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{job}/{tag}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark reads."""
+    files, where = _file_system(spark, path)
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none when it doesn't exist."""
+    files, where = _file_system(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(where)] if files.exists(where) else []

@@ -34,9 +34,27 @@ MANIFEST = T.StructType([
 SITES_KEY = "identified_anomaly_footprints_details"
 
 
-def valid_json(text: Column) -> Column:
-    """True when ``text`` is one complete JSON value."""
-    return F.get_json_object(text, "$").isNotNull()
+def json_value(text: Column) -> Column:
+    """``text`` as a variant when it is one complete JSON value, else NULL.
+
+    Parsed as the only element of an array: what follows the first value then makes the
+    text invalid instead of being passed over.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(only, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(only, "$[0]", "variant"))
+
+
+def json_kind(value: Column) -> Column:
+    """Type of a variant as its schema names it, such as ``OBJECT<...>`` or ``STRING``."""
+    return F.schema_of_variant(value)
+
+
+def holds_sites(body: Column) -> Column:
+    """True when a manifest is a whole JSON object with an array of sites."""
+    value = json_value(body)
+    return (json_kind(value).startswith("OBJECT")
+            & json_kind(F.try_variant_get(value, "$." + SITES_KEY, "variant")).startswith("ARRAY"))
 
 
 def manifest_sites(manifests: DataFrame) -> DataFrame:
@@ -47,7 +65,7 @@ def manifest_sites(manifests: DataFrame) -> DataFrame:
     covers one manifest's sites only.
     """
     parsed = manifests.select("run_id", F.from_json("body", MANIFEST).alias("_m"),
-                              valid_json(F.col("body")).alias("_ok"))
+                              holds_sites(F.col("body")).alias("_ok"))
     valid = parsed.where(F.col("_ok") & F.col("_m." + SITES_KEY).isNotNull())
     sites = valid.select("run_id", F.posexplode("_m." + SITES_KEY).alias("pos", "_s"))
     w = Window.partitionBy("run_id").orderBy(F.col("_s.rank_in_script").asc_nulls_last(), "pos")
@@ -67,7 +85,7 @@ def manifest_sites(manifests: DataFrame) -> DataFrame:
 def valid_runs(manifests: DataFrame) -> DataFrame:
     """``run_id`` of every manifest that is valid (possibly with no sites)."""
     parsed = manifests.select("run_id", F.from_json("body", MANIFEST).alias("_m"),
-                              valid_json(F.col("body")).alias("_ok"))
+                              holds_sites(F.col("body")).alias("_ok"))
     return parsed.where(F.col("_ok") & F.col("_m." + SITES_KEY).isNotNull()).select("run_id")
 
 

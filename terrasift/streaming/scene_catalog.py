@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from terrasift.config import SCENE_COLLECTION, SCENE_END, SCENE_START
 from terrasift.operators.catalog import has_bands, least_cloudy, scene_candidates
 from terrasift.plans.imagery_jobs import CURRENT_SCENES_CTE
-from terrasift.session import output_root
+from terrasift.session import names_in, output_root
 from terrasift.sources.tables import SCENES, Tables
 from terrasift.streaming.sources import stream_table
 
@@ -36,30 +36,26 @@ def merge_revisions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merged.select("scene_id", "_r.*", "seen")
 
 
-def _latest_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        row = spark.read.parquet(root).agg(F.max("version")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-            return None
-        raise
-    return None if row is None or row[0] is None else int(row[0])
+def _versions(spark: SparkSession, root: str) -> tuple[int | None, int]:
+    """The latest complete version, and the first number not taken by any."""
+    numbers = [int(n.removeprefix("version-")) for n in names_in(spark, root) if n.startswith("version-")]
+    whole = [n for n in numbers if "_SUCCESS" in names_in(spark, f"{root}/version-{n}")]
+    return max(whole, default=None), max(numbers, default=-1) + 1
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame | None:
-    v = _latest_version(spark, root)
-    if v is None:
-        return None
-    return spark.read.parquet(root).where(F.col("version") == v).drop("version")
+    latest, _ = _versions(spark, root)
+    return None if latest is None else spark.read.parquet(f"{root}/version-{latest}")
 
 
 def upsert(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the catalog stored under ``root`` and return the new one."""
-    v = _latest_version(spark, root)
-    stored = None if v is None else spark.read.parquet(root).where(F.col("version") == v).drop("version")
-    merged = merge_revisions(stored, batch)
-    nxt = 0 if v is None else v + 1
-    merged.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(root)
+    """Merge ``batch`` into the catalog stored under ``root`` and return the new one.
+
+    A version counts once its writer has marked it complete, so a merge that stops midway
+    leaves the version before it in force.
+    """
+    merged = merge_revisions(read_catalog(spark, root), batch)
+    merged.write.parquet(f"{root}/version-{_versions(spark, root)[1]}")
     return read_catalog(spark, root)
 
 

@@ -43,3 +43,27 @@ def test_upsert_is_order_and_split_independent(spark, tmp_path):
     counts = scenes.groupBy("scene_id").agg(F.count_distinct("updated_at").alias("n")).collect()
     rev = dict(zip(whole.scene_id, whole.revisions))
     assert all(rev[r["scene_id"]] == r["n"] for r in counts)
+
+
+def test_stream_reads_a_folder_of_parts(spark, tmp_path):
+    from terrasift.sources.tables import read_table
+    source, folder = data_dir("sf0.001"), str(tmp_path)
+    read_table(spark, source, "aois").write.parquet(f"{folder}/aois.parquet")
+    shots = read_table(spark, source, "shots")
+    shots.repartition(3).write.parquet(f"{folder}/shots.parquet")
+    shots.limit(50).write.parquet(f"{folder}/shots_old.parquet")
+    assert_matches_sql(shot_counts_stream(spark, folder), SHOT_COUNTS_SQL, source, ["aoi_id"])
+    before = {r.aoi_id: r.shots for r in shot_counts_stream(spark, folder).collect()}
+    shots.coalesce(1).write.mode("append").parquet(f"{folder}/shots.parquet")
+    after = {r.aoi_id: r.shots for r in shot_counts_stream(spark, folder).collect()}
+    assert after == {aoi: 2 * n for aoi, n in before.items()}
+
+
+def test_a_version_left_unfinished_loses_nothing(spark, tmp_path):
+    from terrasift.sources.tables import read_table
+    scenes, root = read_table(spark, data_dir("odd"), "scenes"), str(tmp_path / "catalog")
+    whole = sc.upsert(spark, root, scenes).count()
+    sc.read_catalog(spark, root).limit(2).write.parquet(f"{root}/version-1")
+    (tmp_path / "catalog" / "version-1" / "_SUCCESS").unlink()
+    assert sc.read_catalog(spark, root).count() == whole
+    assert sc.upsert(spark, root, scenes.limit(1)).count() == whole
