@@ -31,7 +31,7 @@ from terrasift.llm.text_arrays import (
 
 BLOCK_BYTES = 3 << 20
 #: Text per bucket. Its packed strings hold three to five times as many bytes.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 8 << 20
 #: Low bits that hold a unit's place in its block; a block has fewer than 2**31 bytes.
 PLACE = np.uint64(2**31 - 1)
 #: Bits of a minimiser that travel with its strings, to tell minimisers of a bucket apart.
@@ -140,7 +140,7 @@ def repeated(values: np.ndarray) -> np.ndarray:
 
 def _packer(w: Windows, id_col: str, text_col: str, buckets: int):
     def pack(table: pa.Table) -> pa.Table:
-        codec = pa.Codec("zstd", 1)
+        codec = pa.Codec("zstd", 6)
         block = table[BLOCK][0].as_py()
         table, ids = _in_order(table, id_col)
         texts = flat_texts(table[text_col])

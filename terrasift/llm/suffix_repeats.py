@@ -18,7 +18,8 @@ from terrasift.llm.text_arrays import Texts, byte_values, powers, prefix_hash, s
 from terrasift.llm.word_repeats import group_minimum
 
 WINDOW_BYTES = 50
-GRAM_BYTES = 16
+#: Shorter grams make longer runs with one minimiser, so less text travels twice.
+GRAM_BYTES = 8
 
 
 class SuffixOrder:
