@@ -19,7 +19,7 @@ from terrasift.llm.word_repeats import group_minimum
 
 WINDOW_BYTES = 50
 #: Shorter grams make longer runs with one minimiser, so less text travels twice.
-GRAM_BYTES = 8
+GRAM_BYTES = 10
 
 
 class SuffixOrder:
