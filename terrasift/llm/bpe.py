@@ -27,6 +27,8 @@ from terrasift.llm.token_counts import default_tokenizer
 #: The vocabulary's published split pattern: contractions, letters, numbers, other signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_BYTES = 1 << 20
+#: Words given to the tokenizer together. Its results take about a kilobyte per word until read.
+WORDS_AT_ONCE = 10_000
 
 
 class WordEncoder:
@@ -53,9 +55,13 @@ class WordEncoder:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words one after another, and how many each has."""
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(count.sum())), count
+        flat, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for lo in range(0, len(words), WORDS_AT_ONCE):
+            batch = self.tokenizer.encode_batch(words[lo : lo + WORDS_AT_ONCE], add_special_tokens=False)
+            found = [e.ids for e in batch]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            flat.append(np.fromiter((i for ids in found for i in ids), np.int32, int(counts[-1].sum())))
+        return np.concatenate(flat), np.concatenate(counts)
 
     def piece_bytes(self) -> list[bytes]:
         """The bytes each id stands for."""
