@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_BYTES = 1 << 20
 #: Words given to the tokenizer together. Its results take about a kilobyte per word until read.
 WORDS_AT_ONCE = 10_000
+#: Texts decoded together.
+ROWS_AT_ONCE = 1_000
 
 
 class WordEncoder:
@@ -78,10 +80,12 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 
 
 def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent hashes of each word; the first finds it, the second confirms it."""
+    """Two independent hashes of each word, of 64 and 32 bits; the first finds it, the second
+    confirms it."""
     texts = flat_texts(words)
-    return tuple(range_hash(prefix_hash(byte_values(texts.data, check=c)), texts.offsets[:-1], texts.offsets[1:])
-                 for c in (False, True))
+    keys, check = (range_hash(prefix_hash(byte_values(texts.data, check=c)), texts.offsets[:-1], texts.offsets[1:])
+                   for c in (False, True))
+    return keys, check.astype(np.uint32)
 
 
 def _pieces(batch: pa.RecordBatch, column: int) -> Iterator[pa.Array]:
@@ -122,8 +126,11 @@ def word_table(docs: DataFrame, tokenizer_json: str, text_col: str) -> tuple[str
         order = np.lexsort((check, keys))
         flat, count = _encoder(tokenizer_json).encode(words.take(order).to_pylist())
         part = table["part"][0].as_py()
+        # Every worker maps the whole table, so its numbers are as narrow as they can be.
+        if len(flat) and flat.max() < 2**16:
+            flat = flat.astype(np.uint16)
         tables.save(folder, part, key=keys[order], check=check[order], flat=flat,
-                    start=np.concatenate(([0], np.cumsum(count))))
+                    start=np.concatenate(([0], np.cumsum(count))).astype(np.uint32))
         return pa.table({"words": [len(words)]})
 
     (docs.select(text_col).mapInArrow(distinct, "part long, words binary")
@@ -210,7 +217,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None, ids_col: s
     names = encoded.columns
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(lo, ROWS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, ROWS_AT_ONCE)):
             texts = [b"".join([pieces.get(i, b"") for i in ids.values.to_numpy(zero_copy_only=False).tolist()]
                               if ids.is_valid else ()).decode("utf-8", "replace")
                      for ids in batch.column(names.index(ids_col))]
