@@ -29,7 +29,10 @@ def sign_codes(rows: DataFrame, vector_col: str = "embedding") -> DataFrame:
     null or shorter than 64 numbers count as filled up with zeros; further numbers don't count."""
     bits = F.transform(F.sequence(F.lit(0), F.lit(CODE_BITS - 1)),
                        lambda i: F.when(F.get(vector_col, i) > 0, F.expr("1L")).otherwise(F.expr("0L")))
-    return rows.withColumn("code", F.aggregate(bits, F.expr("0L"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit)))
+    code = F.aggregate(bits, F.expr("0L"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
+    # As a generated column, the code isn't tied to the vector: Spark would keep "code equals this
+    # expression" with checkpoints of the codes, and unions of those fail without the vector.
+    return rows.drop("code").select("*", F.explode(F.array(code)).alias("code"))
 
 
 def _first(rows: DataFrame, group: str, k: int, *order: str) -> DataFrame:
