@@ -15,33 +15,37 @@ Both reads of the documents share one shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrasift.llm.text_arrays import (
-    Texts, Words, byte_values, find_words, flat_texts, hash_words, prefix_hash, range_hash,
+    Texts, Words, byte_values, find_words, hash_words, prefix_hash, range_hash,
     sliding_hash, sliding_min,
 )
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 #: Text per bucket. Its packed strings hold three to five times as many bytes.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 2 << 20
 #: Low bits that hold a unit's place in its block; a block has fewer than 2**31 bytes.
 PLACE = np.uint64(2**31 - 1)
 #: Bits of a minimiser that travel with its strings, to tell minimisers of a bucket apart.
 TAG_MASK = 0xFFFFFF
 LATEST = np.iinfo(np.int64).max
+#: Texts, and characters of each, that the compression dictionary is made from.
+DICTIONARY_TEXTS, DICTIONARY_CHARS = 1000, 4096
+DICTIONARY_BYTES = 110 << 10
 BLOCK, BUCKET = "repeat_block", "repeat_bucket"
 
 _PACKED = T.StructType([
     T.StructField(BUCKET, T.LongType()), T.StructField(BLOCK, T.LongType()),
-    T.StructField("n", T.IntegerType()), T.StructField("raw_bytes", T.LongType()),
+    T.StructField("n", T.IntegerType()), T.StructField("head", T.BinaryType()),
     T.StructField("packed", T.BinaryType()),
 ])
 _FOUND = T.StructType([T.StructField(BLOCK, T.LongType()), T.StructField("runs", T.BinaryType())])
@@ -66,8 +70,9 @@ def units_of(texts: Texts, unit: str) -> Words:
     """Byte ranges of the units of the texts."""
     if unit == "word":
         return find_words(texts)
-    at, sizes = np.arange(len(texts.data)), np.diff(texts.offsets)
-    return Words(at, at + 1, np.repeat(np.arange(len(texts)), sizes), sizes)
+    # Half the memory of the usual 64 bits, which counts with one unit for each byte.
+    at, sizes = np.arange(len(texts.data), dtype=np.int32), np.diff(texts.offsets)
+    return Words(at, at + 1, np.repeat(np.arange(len(texts), dtype=np.int32), sizes), sizes)
 
 
 def unit_hashes(texts: Texts, units: Words, unit: str, check: bool = False) -> np.ndarray:
@@ -120,12 +125,59 @@ def _in_order(table: pa.Table, id_col: str) -> tuple[pa.Table, np.ndarray]:
     return table.take(order), ids[order]
 
 
-def _steps(head: np.ndarray) -> np.ndarray:
-    """Numbers and ids ascend within a bucket: their steps are small and compress well."""
+def _dictionary(docs: DataFrame, text_col: str) -> bytes:
+    """A compression dictionary from some of the texts. The more blocks there are, the shorter
+    is what one sends to a bucket, and short pieces compress badly alone. Which texts it comes
+    from changes only the size of the pieces."""
+    some = docs.where(F.length(text_col) > 0).select(F.substring(text_col, 1, DICTIONARY_CHARS)).limit(DICTIONARY_TEXTS)
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [r[0].encode() for r in some.collect()], k=200, d=8).as_bytes()
+    except zstandard.ZstdError:  # too few or too similar texts
+        return b""
+
+
+def _with_dictionary(dictionary: bytes) -> dict:
+    return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
+
+
+def _compressed(docs: DataFrame, text_col: str, dictionary: bytes) -> DataFrame:
+    """The documents with their texts compressed, as both reads of the blocks get them."""
+    names = docs.columns
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = zstandard.ZstdCompressor(level=3, **_with_dictionary(dictionary))
+        for batch in batches:
+            texts = batch.column(names.index(text_col)).cast(pa.large_binary())
+            packed = pa.array([codec.compress(t.as_buffer()) if t.is_valid else None for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([packed if n == text_col else c for n, c in zip(names, batch.columns)], names)
+
+    return docs.mapInArrow(compress, T.StructType(
+        [T.StructField(text_col, T.BinaryType()) if f.name == text_col else f for f in docs.schema]))
+
+
+def _texts(table: pa.Table, text_col: str, dictionary: bytes) -> Texts:
+    codec = zstandard.ZstdDecompressor(**_with_dictionary(dictionary))
+    texts = [codec.decompress(t) if t else b"" for t in table[text_col].to_pylist()]
+    return Texts(np.frombuffer(b"".join(texts), np.uint8),
+                 np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64))))
+
+
+def _pack_head(head: np.ndarray, tag: np.ndarray) -> bytes:
+    """Numbers and ids ascend within a bucket, so their steps are small. Bytes of equal weight
+    lie together, which leaves long runs of zeros."""
     head = head.copy()
     for row in (0, 2):
         head[row, 1:] -= head[row, :-1].copy()
-    return head
+    return (head.view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1).tobytes()
+            + tag.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack_head(raw: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(raw, np.uint8)
+    head = planes[: 32 * n].reshape(4, 8, n).transpose(0, 2, 1).copy().view(np.int64)[..., 0]
+    for row in (0, 2):
+        head[row] = np.cumsum(head[row])
+    return head, planes[32 * n :].reshape(4, n).T.copy().view(np.uint32)[:, 0]
 
 
 def repeated(values: np.ndarray) -> np.ndarray:
@@ -138,12 +190,13 @@ def repeated(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _packer(w: Windows, id_col: str, text_col: str, buckets: int):
+def _packer(w: Windows, id_col: str, text_col: str, buckets: int, dictionary: bytes):
     def pack(table: pa.Table) -> pa.Table:
-        codec = pa.Codec("zstd", 6)
+        plain = zstandard.ZstdCompressor(level=3)
+        codec = zstandard.ZstdCompressor(level=6, **_with_dictionary(dictionary))
         block = table[BLOCK][0].as_py()
         table, ids = _in_order(table, id_col)
-        texts = flat_texts(table[text_col])
+        texts = _texts(table, text_col, dictionary)
         units, first, last, least, example, number = _strings(texts, w)
         rows: dict[str, list] = {f.name: [] for f in _PACKED}
         if len(example):
@@ -161,27 +214,27 @@ def _packer(w: Windows, id_col: str, text_col: str, buckets: int):
             to, tag = to[order], tag[order]
             cuts = np.flatnonzero(np.diff(to, prepend=-1)).tolist() + [len(to)]
             for a, b in zip(cuts, cuts[1:]):
-                raw = _steps(head[:, a:b]).tobytes() + tag[a:b].tobytes() + b"".join(parts[a:b])
-                for name, value in zip(rows, (to[a], block, b - a, len(raw), codec.compress(raw, asbytes=True))):
+                row = (to[a], block, b - a, plain.compress(_pack_head(head[:, a:b], tag[a:b])),
+                       codec.compress(b"".join(parts[a:b])))
+                for name, value in zip(rows, row):
                     rows[name].append(value)
         return pa.table(rows, schema=pa.schema([
-            (BUCKET, pa.int64()), (BLOCK, pa.int64()), ("n", pa.int32()), ("raw_bytes", pa.int64()),
+            (BUCKET, pa.int64()), (BLOCK, pa.int64()), ("n", pa.int32()), ("head", pa.binary()),
             ("packed", pa.binary())]))
 
     return pack
 
 
-def _unpack(table: pa.Table):
+def _unpack(table: pa.Table, dictionary: bytes):
     """The bucket's strings that can hold a repeat: bytes, number, smallest and largest id and
     row of each."""
-    codec = pa.Codec("zstd", 1)
+    plain, codec = zstandard.ZstdDecompressor(), zstandard.ZstdDecompressor(**_with_dictionary(dictionary))
     heads, tags, strings = [], [], []
-    for n, size, packed in zip(*(table[c].to_pylist() for c in ("n", "raw_bytes", "packed"))):
-        raw = codec.decompress(packed, size, asbytes=True)
-        steps = np.frombuffer(raw, np.int64, 4 * n).reshape(4, n)
-        heads.append(np.stack([np.cumsum(steps[0]), steps[1], np.cumsum(steps[2]), steps[3]]))
-        tags.append(np.frombuffer(raw, np.uint32, n, steps.nbytes))
-        strings.append(raw[steps.nbytes + tags[-1].nbytes :])
+    for n, head, packed in zip(*(table[c].to_pylist() for c in ("n", "head", "packed"))):
+        head, tag = _unpack_head(plain.decompress(head), n)
+        heads.append(head)
+        tags.append(tag)
+        strings.append(codec.decompress(packed))
     # A minimiser that came with one string of one document holds no repeat.
     shared = repeated(np.concatenate(tags))
     found, row, at = [], [], 0
@@ -218,9 +271,9 @@ def _runs(string: np.ndarray, window: np.ndarray, earliest: np.ndarray) -> np.nd
     return runs
 
 
-def _finder(w: Windows):
+def _finder(w: Windows, dictionary: bytes):
     def find(table: pa.Table) -> pa.Table:
-        strings, number, low, high, row = _unpack(table)
+        strings, number, low, high, row = _unpack(table, dictionary)
         # Copies of one string count once; all its windows start where its first copy does.
         seen: dict[bytes, int] = {}
         copy_of = np.array([seen.setdefault(s, len(seen)) for s in strings], np.int64)
@@ -261,10 +314,10 @@ def _covered(texts: Texts, ids: np.ndarray, runs: np.ndarray, w: Windows) -> tup
     return units, np.cumsum(change[:-1]) > 0
 
 
-def _cutter(w: Windows, id_col: str, text_col: str, result: list[str]):
+def _cutter(w: Windows, id_col: str, text_col: str, result: list[str], dictionary: bytes):
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         table, ids = _in_order(table, id_col)
-        texts = flat_texts(table[text_col])
+        texts = _texts(table, text_col, dictionary)
         runs = np.frombuffer(b"".join(found["runs"].to_pylist()), _RUN)
         units, removed = _covered(texts, ids, runs, w)
         ends = np.cumsum(units.per_text)
@@ -305,11 +358,12 @@ def drop_repeats(docs: DataFrame, w: Windows, id_col: str = "doc_id", text_col:
     docs = docs.drop(*result)
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
     blocks, buckets = size // BLOCK_BYTES + 1, size // BUCKET_BYTES + 1
-    docs = docs.withColumn(BLOCK, F.pmod(F.xxhash64(id_col), F.lit(blocks)))
-    found = (docs.groupBy(BLOCK).applyInArrow(_packer(w, id_col, text_col, buckets), _PACKED)
-             .groupBy(BUCKET).applyInArrow(_finder(w), _FOUND))
+    dictionary = _dictionary(docs, text_col)
+    docs = _compressed(docs.withColumn(BLOCK, F.pmod(F.xxhash64(id_col), F.lit(blocks))), text_col, dictionary)
+    found = (docs.groupBy(BLOCK).applyInArrow(_packer(w, id_col, text_col, buckets, dictionary), _PACKED)
+             .groupBy(BUCKET).applyInArrow(_finder(w, dictionary), _FOUND))
     schema = T.StructType([f for f in docs.schema if f.name not in (text_col, BLOCK)]
                           + [T.StructField(n, T.LongType()) for n in result[:3]]
                           + [T.StructField("kept", T.BinaryType())])
     return (docs.groupBy(BLOCK).cogroup(found.groupBy(BLOCK))
-            .applyInArrow(_cutter(w, id_col, text_col, result), schema))
+            .applyInArrow(_cutter(w, id_col, text_col, result, dictionary), schema))

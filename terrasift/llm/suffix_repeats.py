@@ -28,6 +28,7 @@ class SuffixOrder:
     def __init__(self, data: np.ndarray, depth: int):
         self.data, self.depth = data, depth
         self.prefix = prefix_hash(byte_values(data))
+        self.whole = sliding_hash(self.prefix, depth)
         # The first eight bytes as one number settle most comparisons.
         self.lead = np.zeros(len(data), np.uint64)
         for i in range(min(8, depth)):
@@ -53,17 +54,19 @@ class SuffixOrder:
         x, y = self.lead[a], self.lead[b]
         out = (x > y).astype(np.int8) - (x < y)
         tied = np.flatnonzero(out == 0)
-        if len(tied) and self.depth > 8:
+        # Most of these are equal to the full depth, which one comparison of hashes tells.
+        tied = tied[self.whole[a[tied]] != self.whole[b[tied]]]
+        if len(tied):
             a, b = a[tied], b[tied]
             length = self.common_extension(a, b)
-            open_ = length < self.depth
-            tied, a, b = tied[open_], a[open_] + length[open_], b[open_] + length[open_]
-            out[tied] = np.sign(self.data[a].astype(np.int16) - self.data[b])
+            out[tied] = np.sign(self.data[a + length].astype(np.int16) - self.data[b + length])
         return out
 
     def mergesort(self, at: np.ndarray) -> np.ndarray:
         """Sort suffix positions. All pairs of runs of one level are merged at once: each
-        suffix finds its place in the sibling run by binary search."""
+        suffix finds its place in the sibling run by binary search. Starting in the order of
+        the first bytes, most runs just follow each other, which the first probe tells."""
+        at = at[np.argsort(self.lead[at], kind="stable")]
         n, run = len(at), 1
         place = np.arange(n)
         while run < n:
@@ -73,14 +76,15 @@ class SuffixOrder:
             right = (own & 1).astype(bool)
             begin = low.copy()
             active = np.flatnonzero(low < high)
+            middle = np.where(right, high - 1, low)[active]
             while len(active):
-                middle = (low[active] + high[active]) >> 1
                 order = self.before(at[active], at[middle])
                 # Equal suffixes keep their order: those of the left run come first.
                 up = (order > 0) | ((order == 0) & right[active])
                 low[active[up]] = middle[up] + 1
                 high[active[~up]] = middle[~up]
                 active = active[low[active] < high[active]]
+                middle = (low[active] + high[active]) >> 1
             target = (own & ~1) * run + (place - own * run) + (low - begin)
             merged = np.empty_like(at)
             merged[target] = at
@@ -96,7 +100,7 @@ def match_suffixes(texts: Texts, low: np.ndarray, w: Windows):
     units = units_of(texts, w.unit)
     at = np.flatnonzero(whole_windows(units, w.size))
     order = SuffixOrder(texts.data, w.size)
-    at = order.mergesort(at[repeated(sliding_hash(order.prefix, w.size)[at])])
+    at = order.mergesort(at[repeated(order.whole[at])])
     same = order.common_extension(at[1:], at[:-1]) == w.size
     for i in range(w.size):  # verify the bytes themselves
         same &= texts.data[at[1:] + i] == texts.data[at[:-1] + i]
