@@ -15,10 +15,8 @@ F1_MISSING = "GEDI data N/A"
 F1_OTHER = "Unknown"
 F2_MISSING = "N/A"
 
-# Column headers and widths of the site table handed to reviewers.
-BRIEF_HEADER = "| Centroid (WKT)                     | Canopy Feature (f1) | Soil Index (f2) |"
-BRIEF_RULE = "|------------------------------------|---------------------|-----------------|"
-BRIEF_WIDTHS = (34, 19, 15)
+# Columns of the site table handed to reviewers, with the width each is padded to.
+BRIEF_COLUMNS = {"Site": 4, "Location": 34, "Cells": 7, "Canopy": 15, "Soil index": 10}
 
 
 def fixed_decimals_exact(x: Column, places: int) -> Column:
@@ -70,3 +68,15 @@ def f2_label(f2: Column, places: int = 4) -> Column:
 def pad_right(s: Column, width: int) -> Column:
     """Pad with spaces to ``width``; longer text is kept whole, never cut."""
     return F.rpad(s, F.greatest(F.length(s), F.lit(width)), " ")
+
+
+def table_line(cells: list[Column]) -> Column:
+    """One line of the site table, its cells in the order of ``BRIEF_COLUMNS``."""
+    padded = [pad_right(F.coalesce(c, F.lit("")), width) for c, width in zip(cells, BRIEF_COLUMNS.values())]
+    return F.concat(F.lit("| "), F.concat_ws(" | ", *padded), F.lit(" |"))
+
+
+def table_head() -> str:
+    """Header and rule of the site table."""
+    names = " | ".join(name.ljust(width) for name, width in BRIEF_COLUMNS.items())
+    return f"| {names} |\n|" + "|".join("-" * (width + 2) for width in BRIEF_COLUMNS.values()) + "|"

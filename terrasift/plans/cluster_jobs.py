@@ -139,7 +139,12 @@ def nearest_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nn_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, exact median, min and max of nearest-neighbour distances per AOI."""
-    d = nearest_neighbor(spark, data_dir).where(F.col("nn_deg").isNotNull())
+    return distance_stats(nearest_neighbor(spark, data_dir))
+
+
+def distance_stats(distances: DataFrame) -> DataFrame:
+    """Per AOI, statistics of ``nn_deg``; points without a neighbour are left out."""
+    d = distances.where(F.col("nn_deg").isNotNull())
     basic = d.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n"), F.avg("nn_deg").alias("mean_deg"),
                                     F.min("nn_deg").alias("min_deg"), F.max("nn_deg").alias("max_deg"))
     ranked = rank_within_groups(d.select("aoi_id", "nn_deg"), ["aoi_id"], [F.col("nn_deg").asc()])

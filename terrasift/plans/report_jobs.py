@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from terrasift.config import DRIFT_TOLERANCE_M, NO_GIT_SHA, TOP_K_SITES
 from terrasift.functions.grid import cell_of
-from terrasift.functions.text import (BRIEF_HEADER, BRIEF_RULE, BRIEF_WIDTHS, bbox_key,
-                                      f1_label, f2_label, fixed_decimals_exact, pad_right,
-                                      parse_wkt_point, wkt_point)
+from terrasift.functions.text import (bbox_key, f1_label, f2_label, fixed_decimals_exact, parse_wkt_point,
+                                      table_head, table_line, wkt_point)
 from terrasift.functions.utm import aoi_metric_epsg, with_utm
 from terrasift.operators.aoi import aoi_grids, valid_aois
 from terrasift.operators.canopy import GRID_COLS, flagged_cells
@@ -81,19 +80,19 @@ def site_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                                           f2_label(F.col("f2")).alias("f2_label"))
 
 
+def brief_of(sites: DataFrame, group: str) -> DataFrame:
+    """One markdown table of sites per ``group``. ``sites`` has ``site_order, centroid_wkt,
+    cluster_size, f1, f2``; a group has few sites, so they are gathered into one text."""
+    line = table_line([F.col("site_order").cast("string"), F.col("centroid_wkt"), F.col("cluster_size").cast("string"),
+                       f1_label(F.col("f1")), f2_label(F.col("f2"))])
+    lines = sites.groupBy(group).agg(F.array_sort(F.collect_list(F.struct("site_order", line.alias("line")))).alias("_l"))
+    return lines.select(group, F.size("_l").cast("int").alias("sites"),
+                        F.concat_ws("\n", F.lit(table_head()), F.col("_l.line")).alias("brief"))
+
+
 def site_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """One padded markdown table of sites per run, for a reviewer or ranking service."""
-    s = _sites(spark, data_dir)
-    w_wkt, w_f1, w_f2 = BRIEF_WIDTHS
-    wkt = F.coalesce(F.col("centroid_wkt"), F.lit(""))
-    line = F.concat(F.lit("| "), pad_right(wkt, w_wkt), F.lit(" | "),
-                    pad_right(f1_label(F.col("f1")), w_f1), F.lit(" | "),
-                    pad_right(f2_label(F.col("f2")), w_f2), F.lit(" |"))
-    lines = s.groupBy("run_id").agg(
-        F.array_sort(F.collect_list(F.struct("site_order", line.alias("line")))).alias("_l"))
-    body = F.concat_ws("\n", F.lit(BRIEF_HEADER), F.lit(BRIEF_RULE),
-                       F.array_join(F.transform("_l", lambda x: x["line"]), "\n"))
-    return lines.select("run_id", F.size("_l").cast("int").alias("sites"), body.alias("brief"))
+    return brief_of(_sites(spark, data_dir), "run_id")
 
 
 # ---------------------------------------------------------------- AOI reports

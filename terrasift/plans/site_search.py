@@ -32,7 +32,9 @@ from terrasift.operators.aoi import aoi_grids, broadcast_if_small, valid_aois
 from terrasift.operators.canopy import GRID_COLS, canopy_layer, layer_sum, zscore
 from terrasift.operators.dbscan import dbscan
 from terrasift.operators.histogram import equal_width_histogram
+from terrasift.operators.neighbors import group_diagonals, nearest_neighbour
 from terrasift.operators.ranking import top_n_per_group
+from terrasift.plans.cluster_jobs import distance_stats
 from terrasift.session import output_root
 from terrasift.sources.manifests import site_document
 from terrasift.sources.tables import Tables
@@ -181,3 +183,16 @@ def manifest_json(spark: SparkSession, data_dir: str) -> DataFrame:
         "aoi_id", F.col("site_rank").alias("rank_in_script"),
         F.col("centroid_wkt").alias("centroid_wkt_epsg4326"), "cluster_size", "cluster_label",
         "f1_value", "f2_value"), "aoi_id")
+
+
+def nn_stats_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spacing of the top cells that the search clusters: statistics of each one's distance in
+    degrees to the nearest other, per AOI. Tells whether the clustering radius suits them."""
+    from terrasift.plans.imagery_jobs import regrid_bilinear_layer
+    t = Tables(spark, data_dir)
+    grids = aoi_grids(t.aois)
+    score = combined_score([canopy_layer(t.shots, t.aois, grids), regrid_bilinear_layer(spark, data_dir)])
+    points = top_cell_points(score, grids, t.aois, TOP_N_CELLS, CELL_OFFSET).checkpoint()
+    nearest = nearest_neighbour(points, ["score_rank"], "longitude", "latitude",
+                                group_diagonals(points, "longitude", "latitude"))
+    return distance_stats(nearest.withColumnRenamed("nn", "nn_deg"))

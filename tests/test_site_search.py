@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+from statistics import median
 
+import numpy as np
 import pytest
 
-from terrasift.plans.site_search import find_sites, manifest_json, search_sites
+from terrasift.config import TOP_N_CELLS
+from terrasift.operators.aoi import aoi_grids
+from terrasift.plans.site_search import anomaly_score, find_sites, manifest_json, nn_stats_points, search_sites
 from terrasift.sources.tables import SCHEMAS, read_table
 from tests.conftest import data_dir
 
@@ -53,3 +57,21 @@ def test_finds_a_planted_patch(spark):
     (site,) = sites.collect()
     assert site.cluster_size == 16
     assert (site.centroid_lon, site.centroid_lat) == pytest.approx((-62.97955, -7.98955), abs=3e-4)
+
+
+def test_spacing_of_top_cells(spark):
+    aoi = {r.aoi_id: r for r in nn_stats_points(spark, data_dir("sf0.001")).collect()}
+    cells = anomaly_score(spark, data_dir("sf0.001")).toPandas()
+    steps = {g.aoi_id: (g.dy, g.dx) for g in aoi_grids(read_table(spark, data_dir("sf0.001"), "aois")).collect()}
+    assert aoi
+    for aoi_id, got in aoi.items():
+        top = cells[cells.aoi_id == aoi_id].sort_values(["value", "r", "c"], ascending=False)[:TOP_N_CELLS]
+        at = top[["r", "c"]].to_numpy() * steps[aoi_id]
+        nearest = []
+        for i, p in enumerate(at):
+            apart = np.hypot(*(at - p).T)
+            apart[i] = np.inf
+            nearest.append(apart.min())
+        assert got.n == len(top)
+        assert (got.mean_deg, got.median_deg, got.min_deg, got.max_deg) == pytest.approx(
+            (np.mean(nearest), median(nearest), min(nearest), max(nearest)), rel=1e-6)
