@@ -102,8 +102,9 @@ def match_suffixes(texts: Texts, low: np.ndarray, w: Windows):
     order = SuffixOrder(texts.data, w.size)
     at = order.mergesort(at[repeated(order.whole[at])])
     same = order.common_extension(at[1:], at[:-1]) == w.size
-    for i in range(w.size):  # verify the bytes themselves
-        same &= texts.data[at[1:] + i] == texts.data[at[:-1] + i]
+    for i in (*range(0, w.size - 8, 8), max(w.size - 8, 0)):  # verify the bytes themselves, eight at a time
+        lead = order.lead[at + i]
+        same &= lead[1:] == lead[:-1]
     return group_minimum(at, same, units, low)
 
 
