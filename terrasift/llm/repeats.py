@@ -6,7 +6,7 @@ smallest hash among its grams of ``gram`` units, so equal windows share their mi
 Consecutive windows with one minimiser travel as one packed string to the bucket of that
 minimiser, where the caller's matcher finds the equal windows.
 
-Documents are dealt into blocks by id. A block sends each distinct string once, with the
+Documents are dealt into blocks by id and text. A block sends each distinct string once, with the
 smallest and largest id that hold it, however often it occurs: a passage found in every
 document costs a bucket one string per block. A bucket answers with the runs of windows
 that start in an earlier document, and the block applies them to all its occurrences.
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,12 +120,22 @@ def _ids(table: pa.Table, id_col: str) -> np.ndarray:
     return table[id_col].cast(pa.int64()).fill_null(LATEST).to_numpy()
 
 
-def _in_order(table: pa.Table, id_col: str) -> tuple[pa.Table, np.ndarray]:
+def _in_order(table: pa.Table, id_col: str, text_col: str) -> tuple[pa.Table, np.ndarray]:
+    """The rows by id, those that share one by text: strings are numbered in this order, which
+    must not depend on the order of arrival."""
     ids = _ids(table, id_col)
-    order = np.argsort(ids, kind="stable")
+    order = pc.sort_indices(pa.table({"id": ids, "text": table[text_col]}),
+                            sort_keys=[("id", "ascending"), ("text", "ascending")]).to_numpy()
     return table.take(order), ids[order]
 
 
+def in_blocks(docs: DataFrame, blocks: int, id_col: str, text_col: str) -> DataFrame:
+    """Deal the documents into blocks. Rows without an id, or with the same one, spread by their
+    text, and copies of one such row by the partition they come from."""
+    key = F.xxhash64(id_col, text_col, F.spark_partition_id())
+    return docs.withColumn(BLOCK, F.pmod(key, F.lit(blocks)))
+
+
 def _dictionary(docs: DataFrame, text_col: str) -> bytes:
     """A compression dictionary from some of the texts. The more blocks there are, the shorter
     is what one sends to a bucket, and short pieces compress badly alone. Which texts it comes
@@ -195,7 +206,7 @@ def _packer(w: Windows, id_col: str, text_col: str, buckets: int, dictionary: by
         plain = zstandard.ZstdCompressor(level=3)
         codec = zstandard.ZstdCompressor(level=6, **_with_dictionary(dictionary))
         block = table[BLOCK][0].as_py()
-        table, ids = _in_order(table, id_col)
+        table, ids = _in_order(table, id_col, text_col)
         texts = _texts(table, text_col, dictionary)
         units, first, last, least, example, number = _strings(texts, w)
         rows: dict[str, list] = {f.name: [] for f in _PACKED}
@@ -316,7 +327,7 @@ def _covered(texts: Texts, ids: np.ndarray, runs: np.ndarray, w: Windows) -> tup
 
 def _cutter(w: Windows, id_col: str, text_col: str, result: list[str], dictionary: bytes):
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
-        table, ids = _in_order(table, id_col)
+        table, ids = _in_order(table, id_col, text_col)
         texts = _texts(table, text_col, dictionary)
         runs = np.frombuffer(b"".join(found["runs"].to_pylist()), _RUN)
         units, removed = _covered(texts, ids, runs, w)
@@ -359,7 +370,7 @@ def drop_repeats(docs: DataFrame, w: Windows, id_col: str = "doc_id", text_col:
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
     blocks, buckets = size // BLOCK_BYTES + 1, size // BUCKET_BYTES + 1
     dictionary = _dictionary(docs, text_col)
-    docs = _compressed(docs.withColumn(BLOCK, F.pmod(F.xxhash64(id_col), F.lit(blocks))), text_col, dictionary)
+    docs = _compressed(in_blocks(docs, blocks, id_col, text_col), text_col, dictionary)
     found = (docs.groupBy(BLOCK).applyInArrow(_packer(w, id_col, text_col, buckets, dictionary), _PACKED)
              .groupBy(BUCKET).applyInArrow(_finder(w, dictionary), _FOUND))
     schema = T.StructType([f for f in docs.schema if f.name not in (text_col, BLOCK)]

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from terrasift.llm import repeats
 from terrasift.llm.suffix_repeats import SuffixOrder, drop_repeated_strings
-from terrasift.llm.word_repeats import drop_repeated_passages
+from terrasift.llm.word_repeats import drop_repeated_passages, match_sorted
 
 
 def brute_force(rows, size, unit):
@@ -50,6 +52,34 @@ def test_odd_rows_and_clashing_columns(spark):
     assert drop_repeated_strings(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_that_share_an_id_spread_over_blocks(spark, doc_id):
+    docs = spark.createDataFrame([(doc_id, f"text {i}") for i in range(400)], "doc_id long, text string")
+    sizes = [r["count"] for r in repeats.in_blocks(docs, 8, "doc_id", "text").groupBy(repeats.BLOCK).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 100
+    copies = docs.withColumn("text", docs.doc_id.cast("string")).repartition(40)
+    assert repeats.in_blocks(copies, 8, "doc_id", "text").select(repeats.BLOCK).distinct().count() > 3
+
+
+def test_order_of_arrival_does_not_matter():
+    """Rows without an id reach the two reads of a block in different orders."""
+    w = repeats.Windows("word", 3, 2, match_sorted)
+    texts = ["a b c d e", "p q r s t", "u v w x y z", "k l m n"]
+    codec = repeats.zstandard.ZstdCompressor()
+
+    def block(number, doc_id, texts):
+        return pa.table({"doc_id": pa.array([doc_id] * len(texts), pa.int64()),
+                         "text": pa.array([codec.compress(t.encode()) for t in texts], pa.binary()),
+                         repeats.BLOCK: pa.array([number] * len(texts), pa.int64())})
+
+    pack = repeats._packer(w, "doc_id", "text", 1, b"")
+    found = repeats._finder(w, b"")(pa.concat_tables([pack(block(0, 1, texts[:1])), pack(block(1, None, texts))]))
+    found = found.filter(pc.equal(found[repeats.BLOCK], 1))
+    cut = repeats._cutter(w, "doc_id", "text", ["n_units", "n_removed", "n_spans", "kept"], b"")
+    for arrived in (texts, texts[::-1]):
+        assert sorted(cut(block(1, None, arrived), found)["kept"].to_pylist()) == [b"", *(t.encode() for t in sorted(texts[1:]))]
+
+
 def test_suffix_order():
     data = np.frombuffer(b"abracadabra abracadabra banana" * 3, np.uint8)
     at = np.arange(len(data) - 12)
