@@ -5,9 +5,12 @@ class and go on as one. Bands of MinHash minima propose which classes may be sim
 low bits of all minima, packed into bit planes, estimate their similarity by bit counts
 corrected for chance; and pairs that could reach the threshold are compared set by set.
 
-Classes that bands connect form a family, and links lie within families. A family larger
-than ``FAMILY_BLOCK`` is dealt into blocks, each pair of blocks a unit of work, so no task
-holds a whole large family. A unit reports a star per linked group instead of its pairs.
+Classes that bands connect form a family, and links lie within families. A family of up to
+``FAMILY_BLOCK`` classes is compared as a whole. A larger one is dealt into blocks, and a part
+of each block meets again in fewer blocks until one is left, which joins most of the family
+while each text travels about once. Classes outside the family's largest group then meet all
+others by their bit planes alone; texts follow only for those that may link two groups. A unit
+of work reports a star per linked group instead of its pairs.
 """
 
 from __future__ import annotations
@@ -33,8 +36,12 @@ KEPT_BITS = 4
 #: Pairs whose estimate is this far below the threshold (five standard errors) aren't compared.
 ESTIMATE_MARGIN = 0.2
 FAMILY_BLOCK = 2000
+#: One class in so many of a large family meets others of its kind in the next round of blocks.
+GATHERED = 50
 #: Shingles that one task of the comparison handles, about.
 UNIT_SHINGLES = 500_000
+#: Bit planes that one task handles, about.
+UNIT_PLANES = 50_000
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**31, size=(2, MINIMA), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -155,6 +162,66 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"src": np.concatenate(src), "dst": np.concatenate(dst)})
 
 
+def _may_link(table: pa.Table) -> pa.Table:
+    """The rows whose estimate allows a link with another group of their pair of blocks."""
+    table = table.sort_by([("family", "ascending"), ("pair", "ascending")])
+    planes = np.frombuffer(b"".join(table["planes"].to_pylist()), np.uint64).reshape(len(table), -1)
+    family, pair, group = (table[c].to_numpy() for c in ("family", "pair", "group"))
+    cuts = np.flatnonzero(np.concatenate(([True], (np.diff(family) != 0) | (np.diff(pair) != 0), [True])))
+    wanted = np.zeros(len(table), bool)
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        for i in range(a + 1, b):
+            near = estimated_similarity(planes[i], planes[a:i]) >= SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
+            near &= group[a:i] != group[i]
+            wanted[a:i] |= near
+            wanted[i] |= near.any()
+    return table.select(["id", "family", "pair"]).filter(pa.array(wanted))
+
+
+def _in_units(rows: DataFrame, units: int) -> DataFrame:
+    return rows.withColumn("unit", F.pmod(F.xxhash64("family", "pair"), F.lit(units))).groupBy("unit")
+
+
+def _links(sent: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the classes of each ``family, pair`` in tasks sized by the shingles sent."""
+    sent = sent.join(classes.select("id", "n_shingles", "planes"), "id")
+    shingles = sent.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    return (_in_units(sent.drop("n_shingles").join(texts, "id"), shingles // UNIT_SHINGLES + 1)
+            .applyInArrow(_compare, "src long, dst long"))
+
+
+def blocks_of_families(families: DataFrame) -> DataFrame:
+    """``id, family, pair``: the blocks in which each class meets others first."""
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
+    rounds = F.expr(f"sequence(0, greatest(0, int(ceil(log({GATHERED}, n / {FAMILY_BLOCK})))))")
+    blocks = F.expr(f"bigint(ceil(n / (pow({GATHERED}, round) * {FAMILY_BLOCK})))")
+    return (families.join(sizes, "family").withColumn("round", F.explode(rounds))
+            .where(F.expr(f"pmod(xxhash64(id), bigint(pow({GATHERED}, round))) = 0"))
+            .select("id", "family", (F.pmod(F.xxhash64("id", "round"), blocks) * 64 + F.col("round")).alias("pair")))
+
+
+def _between_groups(families: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame | None:
+    """``id, family, pair`` of classes in large families that may link groups not joined yet."""
+    large = families.groupBy("family").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > FAMILY_BLOCK)
+    if large.isEmpty():
+        return None
+    members = (families.join(large, "family").join(_components(links), "id", "left")
+               .select("id", "family", "n", F.coalesce("component", "id").alias("group")).checkpoint())
+    main = (members.groupBy("family", "n", "group").agg(F.count(F.lit(1)).alias("size")).groupBy("family", "n")
+            .agg(F.max(F.struct("size", "group")).alias("main"))
+            .select("family", F.col("main.group").alias("main"), (F.col("n") - F.col("main.size")).alias("others"),
+                    F.ceil(F.col("n") / FAMILY_BLOCK).alias("b"),
+                    F.ceil((F.col("n") - F.col("main.size")) / FAMILY_BLOCK).alias("a")).where("others > 0"))
+    # Each block of the others meets each block of the whole family.
+    pairs = F.expr("""array_union(
+        transform(sequence(0L, a - 1), i -> i * b + pmod(xxhash64(id), b)),
+        if(group = main, array(), transform(sequence(0L, b - 1), i -> pmod(xxhash64(id), a) * b + i)))""")
+    met = members.join(main, "family").select("id", "family", "group", F.explode(pairs).alias("pair"))
+    planes = met.count()
+    return (_in_units(met.join(classes.select("id", "planes"), "id"), planes // UNIT_PLANES + 1)
+            .applyInArrow(_may_link, "id long, family long, pair long").checkpoint())
+
+
 def _components(edges: DataFrame) -> DataFrame:
     """``id, component`` of every node with an edge."""
     edges = edges.select(F.lit(0).alias("all"), "src", "dst").checkpoint()
@@ -181,16 +248,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     candidates = in_bands.join(shared, "band").where("id > dst").select(F.col("id").alias("src"), "dst").distinct()
     families = _components(candidates).withColumnRenamed("component", "family")
 
-    blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).cast("long").alias("blocks"))
-    block, other = F.pmod(F.xxhash64("id"), "blocks"), F.col("other")
-    units = (families.join(blocks, "family")
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("pair", F.least(block, other) * F.col("blocks") + F.greatest(block, other)))
-    shingles = profiles.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    units = units.select("id", "family", "pair", F.pmod(F.xxhash64("family", "pair"),
-                                                        F.lit(shingles // UNIT_SHINGLES + 1)).alias("unit"))
-    links = (units.join(classes.select("id", "planes"), "id").join(texts, "id")
-             .groupBy("unit").applyInArrow(_compare, "src long, dst long"))
+    links = _links(blocks_of_families(families), classes, texts).checkpoint()
+    rest = _between_groups(families, links, classes)
+    if rest is not None:
+        links = links.union(_links(rest, classes, texts))
 
     groups = _components(links)
     of_class = (classes.select(*same_set, "id").join(groups, "id", "left")

@@ -54,6 +54,13 @@ def test_groups_match_all_pairs(spark, edited_copies, monkeypatch, family_block)
     assert got == all_pairs(edited_copies)
 
 
+def test_large_families_send_each_text_about_once(spark):
+    families = spark.range(100_000).selectExpr("id", "7L as family")
+    sent = near_copies.blocks_of_families(families).groupBy("pair").count().collect()
+    assert sum(r["count"] for r in sent) < 1.05 * 100_000
+    assert max(r["count"] for r in sent) < 1.2 * near_copies.FAMILY_BLOCK
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(None, text, 1), (4, text, 2), (4, text, 3), (2, text.upper(), 4)],
