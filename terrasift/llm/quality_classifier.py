@@ -7,7 +7,7 @@ other view learns from them. At the end the calibrated log-odds of both views ad
 score of every document.
 
 Fitting uses samples of about ``SAMPLE_ROWS`` labelled and as many unlabelled documents,
-drawn by a hash of the id; scoring covers all documents.
+drawn by a hash of id and text; scoring covers all documents.
 """
 
 from __future__ import annotations
@@ -173,10 +173,11 @@ def _flat(rows: list, column: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.int64), *(np.asarray(r[column], np.int64) for r in rows)]), count
 
 
-def _draw(rows: DataFrame, id_col: str, size: int) -> DataFrame:
-    """About ``size`` rows, chosen by a hash of the id; all rows where there are fewer."""
+def _draw(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """About ``size`` rows, chosen by a hash of the keys; all rows where there are fewer. Rows
+    with equal keys count once, so that a common key can't fill the sample."""
     share = int(1_000_000 * size / max(rows.count(), size))
-    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share)
+    return rows.where(F.pmod(F.xxhash64(*keys), F.lit(1_000_000)) < share).dropDuplicates(keys)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -185,9 +186,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     has the id and ``good``; rows where either is null are ignored. Returns the views and the
     log-odds of a good document among the labels."""
     labels = labels.select(id_col, "good").dropna().dropDuplicates([id_col])
-    sample = _draw(docs.drop("good"), id_col, 2 * sample_rows).join(labels, id_col, "left").where("good is null")
-    known = docs.drop("good").join(_draw(labels, id_col, sample_rows), id_col)
-    rows = [r for part in (known, sample) for r in _featured(part, text_col).select("good", "page", "words").collect()]
+    sample = _draw(docs.drop("good"), [id_col, text_col], 2 * sample_rows).join(labels, id_col, "left").where("good is null")
+    known = docs.drop("good").join(_draw(labels, [id_col], sample_rows), id_col).dropDuplicates([id_col])
+    place = F.xxhash64(id_col, text_col).alias("place")  # rows arrive in any order
+    rows = [r for part in (known, sample) for r in sorted(
+        _featured(part, text_col).select("good", "page", "words", place).collect(), key=lambda r: r["place"])]
     labelled = np.array([r["good"] is not None for r in rows], bool)
     good = np.array([bool(r["good"]) for r in rows], bool)
     n, n_good = int(labelled.sum()), int(good.sum())

@@ -65,3 +65,13 @@ def test_classifier_odd_rows(spark):
     none = spark.createDataFrame([], "doc_id long, good boolean")
     assert [r.quality for r in quality_classifier.classify(docs, none).collect()] == [0.5] * 3
     assert quality_classifier.classify(docs.limit(0), none).count() == 0
+
+
+@pytest.mark.parametrize("doc_id", [None, 0])
+def test_rows_that_share_an_id_do_not_fill_the_sample(spark, monkeypatch, doc_id):
+    fitted_on, co_train = [], quality_classifier.co_train
+    monkeypatch.setattr(quality_classifier, "co_train", lambda views, good, labelled: fitted_on.append(len(good)) or co_train(views, good, labelled))
+    rows = [(doc_id, f"text {i}") for i in range(2000)] + [(doc_id, None)] * 1000
+    labels = spark.createDataFrame([(0, True), (1, False)], "doc_id long, good boolean")
+    quality_classifier.fit(spark.createDataFrame(rows, "doc_id long, text string"), labels, sample_rows=20)
+    assert fitted_on[0] < 100
