@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 
 from terrasift.llm.mapped_tables import take_lists
 from terrasift.llm.quality_rules import MEASURES, with_measures
-from terrasift.llm.text_arrays import Texts, Words, find_words, flat_texts, hash_words, mix
+from terrasift.llm.text_arrays import (
+    Texts, Words, byte_values, find_words, flat_texts, hash_words, mix, prefix_hash, range_hash,
+)
 
 SAMPLE_ROWS = 6000
 ROUNDS = 3
@@ -35,12 +37,16 @@ PAGE_BUCKETS = 1 << 12
 SIGNIFICANT = 3.0
 MOST_FEATURES = 600
 CALIBRATION_SHARE = 0.25
+#: So many first letters of a longer word are features of their own: forms and compounds of one
+#: word, each too rare to count alone, share them.
+BEGINNINGS = (4, 5, 6)
 IS_MARK = np.array([chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" for b in range(256)])
 
 
 def text_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of each text's distinct words, marks at their ends cut off and counted on their
-    own; all buckets one after another, and how many each text has."""
+    """Buckets of each text's distinct words and of the beginnings of longer ones, marks at their
+    ends cut off and counted on their own; all buckets one after another, and how many each
+    text has."""
     words = find_words(texts)
     stop = words.stop.copy()
     for _ in range(4):
@@ -49,8 +55,17 @@ def text_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     core = hash_words(texts, bare, fold_case=True)
     marked = stop < words.stop
     marks = hash_words(texts, Words(stop[marked], words.stop[marked], words.text[marked], words.per_text))
-    text = np.concatenate((words.text, words.text[marked]))
-    bucket = np.concatenate((core, mix(marks))) % np.uint64(TEXT_BUCKETS)
+    text, bucket = [words.text, words.text[marked]], [core, mix(marks)]
+    prefix = prefix_hash(byte_values(texts.data, fold_case=True))
+    letter = np.flatnonzero((texts.data & 0xC0) != 0x80)  # first bytes of characters
+    first = np.searchsorted(letter, words.start)
+    letter = np.append(letter, np.full(max(BEGINNINGS), len(texts.data)))
+    for size in BEGINNINGS:
+        after = letter[first + size]
+        longer = after < stop
+        text.append(words.text[longer])
+        bucket.append(mix(range_hash(prefix, words.start[longer], after[longer]) + np.uint64(1)))
+    text, bucket = np.concatenate(text), np.concatenate(bucket) % np.uint64(TEXT_BUCKETS)
     both = np.unique(text.astype(np.int64) * TEXT_BUCKETS + bucket.astype(np.int64))
     return both % TEXT_BUCKETS, np.bincount(both // TEXT_BUCKETS, minlength=len(texts))
 

@@ -6,11 +6,14 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from terrasift.llm import queries, quality_classifier
 from terrasift.llm.quality_rules import judge
+from terrasift.llm.text_arrays import flat_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -75,3 +78,19 @@ def test_rows_that_share_an_id_do_not_fill_the_sample(spark, monkeypatch, doc_id
     labels = spark.createDataFrame([(0, True), (1, False)], "doc_id long, good boolean")
     quality_classifier.fit(spark.createDataFrame(rows, "doc_id long, text string"), labels, sample_rows=20)
     assert fitted_on[0] < 100
+
+
+def test_forms_of_a_word_share_features():
+    # Made-up words with a common beginning.
+    flat, count = quality_classifier.text_features(flat_texts(pa.array(["morkalo", "morkater", "lomi"])))
+    one, two, other = (set(part.tolist()) for part in np.split(flat, np.cumsum(count)[:-1]))
+    assert one & two and not one & other
+
+
+def test_toxic_documents_are_caught_in_each_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "check_s")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("good", F.expr("quality = 1 and toxic = 0"))
+    scored = quality_classifier.classify(queries.documents(spark, folder), labels.where("doc_id % 5 != 0"))
+    toxic = scored.select("doc_id", "lang", "kept").join(labels.where("doc_id % 5 = 0 and toxic = 1"), "doc_id")
+    caught = {r.lang: r.caught for r in toxic.groupBy("lang").agg(F.avg((~F.col("kept")).cast("int")).alias("caught")).collect()}
+    assert len(caught) == 4 and min(caught.values()) > 0.75, caught
