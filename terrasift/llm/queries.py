@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.llm import (
-    bpe, code_search, language_model, near_copies, quality_classifier, quality_rules, source_mix, suffix_repeats,
-    token_counts, word_repeats,
+    bpe, code_search, language_model, near_copies, quality_classifier, quality_rules, secret_scan, source_mix,
+    suffix_repeats, token_counts, whitening, word_repeats,
 )
 
 
@@ -96,3 +96,29 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents of a training mixture as large as the corpus, read up to four times."""
     docs = with_domain(documents(spark, data_dir).select("doc_id", "text", "lang", "source"))
     return source_mix.mix_sources(docs, ["domain", "lang", "source"], MIX_WEIGHTS, 1.0, 4).drop("text")
+
+
+def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each common kind, and where all of them are."""
+    found = secret_scan.find_secrets(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    common = ["assign", "access", "hex"]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
+              for kind in common]
+    return found.select("doc_id", *counts, F.sha2(listed(F.filter("secrets", lambda s: s.kind.isin(common))), 256)
+                        .alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the four leading components, one row per component."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+    white, model = whitening.whiten(vectors)
+    explained = [] if model is None else [float(v) / model.total_variance for v in model.variances]
+    return (white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else None).cast("long").alias("n"),
+                    "deviation", "whitened",
+                    F.get(F.lit(explained).cast("array<double>"), F.col("place")).alias("explained"),
+                    F.lit(model.identity_error if model else None).cast("double").alias("identity_error")))
