@@ -106,10 +106,11 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
-              for kind in common]
-    return found.select("doc_id", *counts, F.sha2(listed(F.filter("secrets", lambda s: s.kind.isin(common))), 256)
-                        .alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
+    return found.select("doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in common),
+                        F.sha2(listed(of_kind(*common)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
