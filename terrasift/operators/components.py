@@ -10,11 +10,16 @@ The rounds stop as soon as every component is a star around its smallest node: n
 has two smaller neighbours, and no smaller neighbour has a smaller neighbour itself.
 (Then smaller neighbours are local minima, leaves hang on exactly one of them and no two
 minima are adjacent, so each component has a single centre, its minimum.)
+
+Graphs between squares of a plane need fewer rounds: ``connected_squares`` first joins up what
+lies within one tile, then within one larger tile, and leaves the rounds to what still crosses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.session import require_checkpoint_dir
@@ -72,3 +77,63 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "aoi_i
     centre = e.groupBy(group, F.col("src").alias("id")).agg(F.min("dst").alias("_m"))
     return (nodes.select(group, "id").join(centre, [group, "id"], "left")
             .select(group, "id", F.least(F.coalesce("_m", "id"), "id").alias("component")))
+
+
+#: Squares along the side of the tiles that are joined up one after the other. A task holds the
+#: squares of a small tile, then the links along the borders of the small tiles in a large one.
+TILES = (256, 4096)
+
+
+def _join_up(links: pa.Table) -> pa.Table:
+    """The smallest square of each linked one's component, within a task."""
+    ends = np.vstack([np.column_stack([links[f"{s}{c}"].to_numpy() for c in "xy"]) for s in "ab"])
+    squares, at = np.unique(ends, axis=0, return_inverse=True)
+    a, b = at.reshape(2, -1)
+    root, before = np.arange(len(squares)), None
+    while before is None or not np.array_equal(root, before):
+        before = root.copy()
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], least)
+        np.minimum.at(root, root[b], least)
+        root = root[root]
+    group = links[0].combine_chunks().take(pa.array(np.zeros(len(squares), int)))
+    return pa.table([group, *(pa.array(c) for c in (*squares.T, *squares[root].T))], [links.column_names[0], "x", "y", "rx", "ry"])
+
+
+def _moved(squares: DataFrame, roots: DataFrame, x: str, y: str, group: str) -> DataFrame:
+    """Replace squares by their roots; a square without links is its own."""
+    named = roots.select(group, F.col("x").alias(x), F.col("y").alias(y), "rx", "ry")
+    return squares.join(named, [group, x, y], "left").withColumns(
+        {x: F.coalesce("rx", x), y: F.coalesce("ry", y)}).drop("rx", "ry")
+
+
+def connected_squares(squares: DataFrame, links: DataFrame, group: str = "aoi_id") -> DataFrame:
+    """Add ``rx, ry``, one square of each component, to ``squares`` (``group, x, y``).
+
+    ``links`` (``group, ax, ay, bx, by``) lead from square to square in either direction; both ends
+    are among ``squares``.
+    """
+    def within(tile: int) -> Column:
+        return (F.floor(F.col("ax") / tile) == F.floor(F.col("bx") / tile)) & (F.floor(F.col("ay") / tile) == F.floor(F.col("by") / tile))
+
+    kind = squares.schema[group].dataType.simpleString()
+    steps, links = [], links.select(group, "ax", "ay", "bx", "by").distinct().checkpoint()
+    for tile in TILES:
+        if links.isEmpty():
+            break
+        here = F.struct(F.floor(F.col("ax") / tile), F.floor(F.col("ay") / tile)).alias("tile")
+        roots = (links.where(within(tile)).groupBy(group, here)
+                 .applyInArrow(_join_up, f"{group} {kind}, x long, y long, rx long, ry long").checkpoint())
+        steps.append(roots)
+        crossing = _moved(_moved(links.where(~within(tile)), roots, "ax", "ay", group), roots, "bx", "by", group)
+        links = crossing.select(group, "ax", "ay", "bx", "by").distinct().checkpoint()
+    if not links.isEmpty():
+        ends = [links.select(group, F.struct(F.col(f"{s}x").alias("x"), F.col(f"{s}y").alias("y")).alias("id")) for s in "ab"]
+        edges = links.select(group, F.struct(F.col("ax").alias("x"), F.col("ay").alias("y")).alias("src"),
+                             F.struct(F.col("bx").alias("x"), F.col("by").alias("y")).alias("dst"))
+        last = connected_components(ends[0].union(ends[1]).distinct(), edges, group)
+        steps.append(last.select(group, "id.x", "id.y", F.col("component.x").alias("rx"), F.col("component.y").alias("ry")))
+    found = squares.select(group, "x", "y", F.col("x").alias("_x"), F.col("y").alias("_y"))
+    for roots in steps:
+        found = _moved(found, roots, "_x", "_y", group)
+    return found.withColumnsRenamed({"_x": "rx", "_y": "ry"})

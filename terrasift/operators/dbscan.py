@@ -13,25 +13,25 @@ Distribution (after Gan and Tao, SIGMOD 2015): points are put in square cells of
 * A cell holding at least ``min_samples`` points makes all of them core with no pair
   comparison at all. Only points of sparser cells count their neighbours in the 5 x 5
   surrounding cells, so each dense cell is probed by a bounded number of points.
-* Core points of one cell are one graph node. Edges come from core pairs in
-  *different* cells (half of the 24 neighbour offsets, as edges are undirected), so the
-  pairs inside dense cells are never formed.
-* Components of the cell graph are found with large-star / small-star rounds.
+* Core points of one cell are one graph node. Whether two neighbouring cells are linked is
+  decided from the corners of squares within them, and points are compared only where
+  those leave it open (see ``squares``), so pairs don't grow with the square of density.
+* Components of the cell graph are joined up tile by tile.
 * Border points are the non-core points, which all lie in sparse cells.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrasift.operators.components import connected_components
+from terrasift.operators.components import connected_squares
 from terrasift.operators.neighbors import within_distance_pairs
+from terrasift.operators.squares import in_squares, linked_cells
 
 _RING = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if (dx, dy) != (0, 0)]
-_HALF_RING = [(dx, dy) for dx, dy in _RING if dx > 0 or (dx == 0 and dy > 0)]
 
 
 def _explode_offsets(offsets: list[tuple[int, int]]):
@@ -53,11 +53,10 @@ def dbscan(points: DataFrame, key_cols: list[str], name_cols: list[str], eps: fl
     Returns the input columns plus ``is_core`` and ``cluster``, a struct of
     ``name_cols`` naming the cluster (NULL for noise).
     """
-    side = eps / math.sqrt(2.0) * (1 - 1e-12)
     eps2 = F.lit(float(eps) * float(eps))
-    pts = (points
-           .withColumn("_gx", F.floor(F.col(x) / side))
-           .withColumn("_gy", F.floor(F.col(y) / side))
+    pts = (in_squares(points, eps, x, y, group)
+           .withColumn("_gx", F.floor("_qx"))
+           .withColumn("_gy", F.floor("_qy"))
            .withColumn("_id", F.struct(*[F.col(c) for c in name_cols])))
     per_cell = pts.groupBy(group, "_gx", "_gy").agg(F.count(F.lit(1)).alias("_cn"))
     pts = pts.join(per_cell, [group, "_gx", "_gy"]).checkpoint(eager=True)
@@ -75,20 +74,14 @@ def dbscan(points: DataFrame, key_cols: list[str], name_cols: list[str], eps: fl
                             | (F.col("_cn") + F.coalesce("_near", F.lit(0)) >= min_samples))
                 .drop("_near").checkpoint(eager=True))
 
-    # One graph node per cell with core points, named by its smallest core point.
-    cores = labelled.where("is_core").select(group, *key_cols, x, y, "_gx", "_gy", "_id")
-    nodes = cores.groupBy(group, "_gx", "_gy").agg(F.min("_id").alias("_node"))
-    cores = cores.join(nodes, [group, "_gx", "_gy"])
-    cross = _neighbour_cells(cores.select(group, "_gx", "_gy", "_node", x, y), _HALF_RING)
-    targets = cores.select(group, F.col("_gx").alias("_nx"), F.col("_gy").alias("_ny"),
-                           F.col("_node").alias("_other"), F.col(x).alias("_ox"), F.col(y).alias("_oy"))
-    edges = (cross.join(targets, [group, "_nx", "_ny"])
-             .where((F.col(x) - F.col("_ox")) ** 2 + (F.col(y) - F.col("_oy")) ** 2 <= eps2)
-             .select(group, F.col("_node").alias("src"), F.col("_other").alias("dst")).distinct())
-    comp = connected_components(nodes.select(group, F.col("_node").alias("id")), edges, group)
-    core_labels = (cores.join(comp.select(group, F.col("id").alias("_node"), "component"), [group, "_node"])
-                   .select(group, *key_cols, x, y, F.col("component").alias("cluster"))
-                   .checkpoint(eager=True))
+    # One graph node per cell with core points; a cluster is named by its smallest core point.
+    cores = labelled.where("is_core")
+    cells = cores.groupBy(group, F.col("_gx").alias("x"), F.col("_gy").alias("y")).agg(F.min("_id").alias("_name"))
+    links = reduce(DataFrame.unionByName, linked_cells(cores.select(group, x, y, "_qx", "_qy"), eps, x, y, group))
+    joined = connected_squares(cells.select(group, "x", "y"), links, group).join(cells, [group, "x", "y"]).checkpoint()
+    names = joined.groupBy(group, "rx", "ry").agg(F.min("_name").alias("cluster"))
+    named = joined.join(names, [group, "rx", "ry"]).select(group, F.col("x").alias("_gx"), F.col("y").alias("_gy"), "cluster")
+    core_labels = (cores.join(named, [group, "_gx", "_gy"]).select(group, *key_cols, x, y, "cluster").checkpoint(eager=True))
 
     # Border points: the smallest cluster name among core neighbours within eps.
     non_core = labelled.where(~F.col("is_core")).select(group, *key_cols, x, y)
@@ -98,4 +91,4 @@ def dbscan(points: DataFrame, key_cols: list[str], name_cols: list[str], eps: fl
     return (labelled.join(core_labels.select(group, *key_cols, "cluster"), [group, *key_cols], "left")
             .join(border, [group, *key_cols], "left")
             .withColumn("cluster", F.coalesce("cluster", "_border"))
-            .drop("_border", "_gx", "_gy", "_id", "_cn"))
+            .drop("_border", "_gx", "_gy", "_qx", "_qy", "_id", "_cn"))

@@ -49,17 +49,6 @@ def within_distance_pairs(left: DataFrame, right: DataFrame, radius: float,
             .where(F.col("distance") <= F.lit(side)))
 
 
-def neighbour_counts(points: DataFrame, key_cols: list[str], radius: float,
-                     x: str = "x", y: str = "y", group: str = "aoi_id") -> DataFrame:
-    """Points of the same group within ``radius`` of each point, itself included."""
-    pts = points.select(group, *key_cols, x, y)
-    pairs = within_distance_pairs(pts, pts.select(group, x, y), radius, x, y, group)
-    counts = pairs.groupBy(group, *[F.col("l_" + k).alias(k) for k in key_cols]).agg(
-        F.count(F.lit(1)).alias("neighbors"))
-    return points.join(counts, [group, *key_cols], "left").withColumn(
-        "neighbors", F.coalesce("neighbors", F.lit(0)).cast("long"))
-
-
 def nearest_neighbour(points: DataFrame, key_cols: list[str], x: str, y: str,
                       extent: DataFrame, group: str = "aoi_id", max_rounds: int = 64) -> DataFrame:
     """Distance from each point to its nearest other point of the same group.

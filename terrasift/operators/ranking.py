@@ -5,6 +5,9 @@ within ``(group, salt)`` sub-groups, then within the group over the survivors. T
 planner pushes each ``row_number() <= N`` limit below its shuffle, so a hot group
 sends at most N rows per sub-group and task.
 
+``above_cut`` comes before either where few of many rows are wanted: it counts rows per bucket
+of values and drops those that can't be among the first, so only the others are sorted.
+
 ``rank_within_groups`` gives every row its exact 1-based rank in its group. Rows are
 range-partitioned on ``(group, order)``, which splits a large group across tasks;
 each task ranks its slice, and per-slice counts give the offsets.
@@ -12,12 +15,53 @@ each task ranks its slice, and per-slice counts give the offsets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasift.session import require_checkpoint_dir
 
 DEFAULT_SALTS = 16
+#: Ids per bucket when equal values are told apart by id.
+IDS_PER_BUCKET = 4096
+
+
+def _value_bucket(value: Column) -> Column:
+    """A number that never falls as ``value`` rises: a thousandth of its size apart, on any scale."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1e9) * 1000)
+
+
+def _cut(counts: DataFrame, group: str, wanted: Column) -> DataFrame:
+    """Per group the lowest bucket that the ``wanted`` highest rows reach into, and what lies above."""
+    order = Window.partitionBy(group).orderBy(F.desc("bucket"))
+    counts = counts.withColumns({"wanted": wanted, "above": F.sum("n").over(order) - F.col("n")})
+    return counts.where("above < wanted").groupBy(group).agg(
+        F.min("bucket").alias("cut"), F.max("wanted").alias("wanted"), F.max("above").alias("above"),
+        F.min_by("equal", "bucket").alias("equal"))
+
+
+def above_cut(df: DataFrame, wanted: Callable[[Column], Column], value: str = "value", id_col: str = "cell_id",
+              group: str = "aoi_id") -> DataFrame:
+    """Rows that may be among the first of their group, by falling value and then falling id.
+
+    ``wanted`` gives the number of first rows from a group's number of rows. All of them are
+    kept, with few others: those in the last value's bucket, or where all values in it are equal
+    those with neighbouring ids. ``wanted`` is added as a column. Ids are whole numbers and values not null.
+    """
+    placed = df.withColumns({"_bucket": _value_bucket(F.col(value)), "_ids": F.floor(F.col(id_col) / IDS_PER_BUCKET)})
+    counts = placed.groupBy(group, F.col("_bucket").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), (F.min(value) == F.max(value)).alias("equal"))
+    total = F.sum("n").over(Window.partitionBy(group))
+    cut = _cut(counts, group, wanted(total)).withColumnsRenamed({"cut": "_cut", "above": "_above", "equal": "_equal"})
+    tied = placed.join(cut, group).where("_equal and _bucket = _cut")
+    ids = tied.groupBy(group, F.col("_ids").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("wanted") - F.col("_above")).alias("left"), F.lit(True).alias("equal"))
+    last = _cut(ids, group, F.col("left")).select(group, F.col("cut").alias("_last"))
+    limits = cut.join(last, group, "left").select(group, "wanted", "_cut", "_last")
+    return (placed.join(limits, group)
+            .where("_bucket > _cut or (_bucket = _cut and (_last is null or _ids >= _last))")
+            .drop("_bucket", "_ids", "_cut", "_last"))
 
 
 def top_n_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], n: int,

@@ -16,7 +16,7 @@ from terrasift.operators.aoi import (aoi_grids, good_shots, low_canopy,
                                      shot_counts, shot_status)
 from terrasift.operators.canopy import (GRID_COLS, canopy_layer, dense_cells, flagged_cells,
                                         layer_stats, locate_shots, zscore)
-from terrasift.operators.ranking import rank_within_groups, top_n_per_group
+from terrasift.operators.ranking import above_cut, rank_within_groups, top_n_per_group
 from terrasift.session import output_root
 from terrasift.sources.raster import cells_to_tiles
 from terrasift.sources.tables import Tables
@@ -147,8 +147,8 @@ def top_n_cells(spark: SparkSession, data_dir: str, n: int = TOP_N_CELLS,
                 offset: float = CELL_OFFSET) -> DataFrame:
     """The ``min(n, cells)`` highest-scoring cells of each AOI's z-scored f1."""
     scored, grids = scored_canopy(spark, data_dir)
-    valid = scored.where(F.col("value").isNotNull())
-    ranked = top_n_per_group(valid, ["aoi_id"], score_order(), n, salt_col="cell_id")
+    best = above_cut(scored.where(F.col("value").isNotNull()), lambda cells: F.lit(n))
+    ranked = top_n_per_group(best, ["aoi_id"], score_order(), n)
     return with_cell_coords(ranked, grids, offset)
 
 
@@ -165,11 +165,9 @@ def top_fraction_cells(spark: SparkSession, data_dir: str, p: float = 0.01,
     """The first ``floor(cells * p)`` cells of each AOI in score order (maybe none)."""
     scored, grids = scored_canopy(spark, data_dir)
     valid = scored.where(F.col("value").isNotNull())
-    keep = (valid.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("_cells"))
-            .select("aoi_id", F.floor(F.col("_cells") * F.lit(float(p))).alias("_keep")))
-    ranked = rank_within_groups(valid, ["aoi_id"], score_order(), rank_col="score_rank")
-    kept = (ranked.join(keep, "aoi_id")
-            .where(F.col("score_rank") <= F.col("_keep")).drop("_keep"))
+    best = above_cut(valid, lambda cells: F.floor(cells * F.lit(float(p))))
+    ranked = rank_within_groups(best, ["aoi_id"], score_order(), rank_col="score_rank")
+    kept = ranked.where("score_rank <= wanted")
     return with_cell_coords(kept, grids, offset)
 
 

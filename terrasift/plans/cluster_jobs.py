@@ -16,8 +16,9 @@ from terrasift.functions.utm import aoi_metric_epsg, with_lonlat, with_utm
 from terrasift.operators.aoi import low_canopy_points, valid_aois
 from terrasift.operators.dbscan import dbscan
 from terrasift.operators.histogram import equal_width_histogram
-from terrasift.operators.neighbors import group_diagonals, nearest_neighbour, neighbour_counts
+from terrasift.operators.neighbors import group_diagonals, nearest_neighbour
 from terrasift.operators.ranking import rank_within_groups
+from terrasift.operators.squares import neighbour_counts
 from terrasift.sources.tables import Tables
 
 POINT_KEYS = ["longitude", "latitude"]

@@ -33,7 +33,7 @@ from terrasift.operators.canopy import GRID_COLS, canopy_layer, layer_sum, zscor
 from terrasift.operators.dbscan import dbscan
 from terrasift.operators.histogram import equal_width_histogram
 from terrasift.operators.neighbors import group_diagonals, nearest_neighbour
-from terrasift.operators.ranking import top_n_per_group
+from terrasift.operators.ranking import above_cut, top_n_per_group
 from terrasift.plans.cluster_jobs import distance_stats
 from terrasift.session import output_root
 from terrasift.sources.manifests import site_document
@@ -52,10 +52,11 @@ def combined_score(layers: list[DataFrame]) -> DataFrame:
 
 def top_cell_points(score: DataFrame, grids: DataFrame, aois: DataFrame, top_n: int,
                     offset: float) -> DataFrame:
-    """Top cells per AOI as points: ``score_rank``, lon/lat at ``offset``, UTM x/y."""
+    """Top cells per AOI as points: ``score_rank``, lon/lat at ``offset``, UTM x/y. ``score`` is read
+    three times."""
     order = [F.col("value").desc(), F.col("cell_id").desc()]
-    top = top_n_per_group(score.where(F.col("value").isNotNull()), ["aoi_id"], order, top_n,
-                          salt_col="cell_id")
+    best = above_cut(score.where(F.col("value").isNotNull()), lambda cells: F.lit(top_n))
+    top = top_n_per_group(best, ["aoi_id"], order, top_n)
     g = grids.select(*GRID_COLS).join(
         valid_aois(aois).select("aoi_id", aoi_metric_epsg().alias("epsg")), "aoi_id")
     pts = top.join(g, "aoi_id").select(
@@ -112,8 +113,9 @@ def search_sites(shots: DataFrame, aois: DataFrame, f2: DataFrame | None, *,
     grids = aoi_grids(aois)
     f1 = canopy_layer(shots, aois, grids).persist()
     layers = [f1] + ([f2] if f2 is not None else [])
-    score = combined_score(layers)
+    score = combined_score(layers).persist()
     points = top_cell_points(score, grids, aois, top_n, offset).checkpoint(eager=True)
+    score.unpersist()
     # At most k sites per AOI: stored once, counted to size the layer lookups.
     sites = rank_clusters(points, eps, min_samples, k).checkpoint(eager=True)
     site_rows = sites.count()
@@ -191,8 +193,9 @@ def nn_stats_points(spark: SparkSession, data_dir: str) -> DataFrame:
     from terrasift.plans.imagery_jobs import regrid_bilinear_layer
     t = Tables(spark, data_dir)
     grids = aoi_grids(t.aois)
-    score = combined_score([canopy_layer(t.shots, t.aois, grids), regrid_bilinear_layer(spark, data_dir)])
+    score = combined_score([canopy_layer(t.shots, t.aois, grids), regrid_bilinear_layer(spark, data_dir)]).persist()
     points = top_cell_points(score, grids, t.aois, TOP_N_CELLS, CELL_OFFSET).checkpoint()
+    score.unpersist()
     nearest = nearest_neighbour(points, ["score_rank"], "longitude", "latitude",
                                 group_diagonals(points, "longitude", "latitude"))
     return distance_stats(nearest.withColumnRenamed("nn", "nn_deg"))

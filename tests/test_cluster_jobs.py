@@ -140,3 +140,74 @@ def test_nearest_neighbor_matches_brute_force(spark):
         totals[r["aoi_id"]] += r["count"]
     for aoi, s in stats.items():
         assert totals[aoi] == s["n"]
+
+
+@pytest.mark.parametrize("few", [1, 40])
+def test_squares_equal_all_pairs_on_uneven_ground(spark, monkeypatch, few):
+    from terrasift.operators import squares
+    from terrasift.operators.dbscan import dbscan
+
+    # Few pairs at a time force many cuts, as very dense ground does.
+    monkeypatch.setattr(squares, "FEW_PAIRS", few)
+    rng = np.random.default_rng(few)
+    xy = np.vstack((rng.normal(0, 3, (150, 2)), rng.normal((13, 2), 2, (80, 2)), rng.uniform(-40, 40, (120, 2)),
+                    np.repeat([[20.0, 20.0]], 30, 0), np.repeat([[25.0, 20.0], [25.0, 25.5]], 6, 0),
+                    np.column_stack((np.arange(-300.0, 0, 4), np.full(75, -60.0)))))
+    names = list(range(len(xy)))
+    points = spark.createDataFrame([(1, i, float(x), float(y)) for i, (x, y) in zip(names, xy)], "aoi_id int, k int, x double, y double")
+    near = np.sqrt(((xy[:, None] - xy[None]) ** 2).sum(-1)) <= 5.0
+    counts = {r.k: r.neighbors for r in squares.neighbour_counts(points, ["k"], 5.0).collect()}
+    assert counts == dict(enumerate(near.sum(1)))
+    core, labels = dbscan_labels(xy, names, 5.0, 4)
+    found = {r.k: (r.is_core, r.cluster and r.cluster.k) for r in dbscan(points, ["k"], ["k"], 5.0, 4).collect()}
+    assert found == {k: (bool(c), n) for k, c, n in zip(names, core, labels)}
+
+
+def test_dense_ground_compares_few_pairs(spark):
+    """Sixteen times the points on one patch give far less than 256 times the work."""
+    from terrasift.operators import squares
+
+    def looked_at(n):
+        rng = np.random.default_rng(1)
+        rows = [(1, float(x), float(y)) for x, y in rng.uniform(0, 150, (n, 2))]
+        placed = squares.in_squares(spark.createDataFrame(rows, "aoi_id int, x double, y double"), 100.0, "x", "y", "aoi_id").cache()
+        around = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
+        judged = squares.judged_squares(placed, 0, 100.0, "x", "y", "aoi_id", around)
+        pairs, level = 0, 0
+        while True:
+            open_pairs = judged.where("not inside").checkpoint()
+            pairs += open_pairs.where("a_n * b_n <= 64").selectExpr("coalesce(sum(a_n * b_n), 0)").first()[0]
+            open_pairs = open_pairs.where("a_n * b_n > 64")
+            if open_pairs.isEmpty():
+                return pairs
+            level += 1
+            judged = squares.judged_squares(placed, level, 100.0, "x", "y", "aoi_id", around, open_pairs)
+
+    assert looked_at(8000) < 100 * looked_at(500)
+
+
+def test_components_across_tiles(spark, monkeypatch):
+    from terrasift.operators import components
+
+    monkeypatch.setattr(components, "TILES", (2, 5))
+    rng = np.random.default_rng(4)
+    cells = [(g, x, y) for g in (1, 2) for x in range(-9, 9) for y in range(-9, 9) if rng.random() < 0.62]
+    have = set(cells)
+    links = [(g, x, y, x + dx, y + dy) for g, x, y in cells for dx, dy in ((1, 0), (0, 1)) if (g, x + dx, y + dy) in have]
+    out = components.connected_squares(spark.createDataFrame(cells, "aoi_id int, x long, y long"),
+                                       spark.createDataFrame(links, "aoi_id int, ax long, ay long, bx long, by long"))
+    found = defaultdict(set)
+    for r in out.collect():
+        found[r.aoi_id, r.rx, r.ry].add((r.aoi_id, r.x, r.y))
+    expected, left = [], set(have)
+    while left:
+        part, todo = set(), [left.pop()]
+        while todo:
+            g, x, y = cell = todo.pop()
+            part.add(cell)
+            for near in ((g, x + 1, y), (g, x - 1, y), (g, x, y + 1), (g, x, y - 1)):
+                if near in left:
+                    left.remove(near)
+                    todo.append(near)
+        expected.append(part)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

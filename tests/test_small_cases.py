@@ -242,3 +242,23 @@ def test_broadcast_only_within_threshold(spark):
     small = ids.join(broadcast_if_small(df, 1, row_bytes=64), "aoi_id")
     assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+
+
+@pytest.mark.parametrize("share", [0.0, 0.004, 0.3, 1.0])
+def test_cut_keeps_the_first_rows_and_few_others(spark, monkeypatch, share):
+    import random
+
+    from terrasift.operators import ranking
+
+    monkeypatch.setattr(ranking, "IDS_PER_BUCKET", 8)
+    rng = random.Random(3)
+    rows = [(g, i, v) for g, values in enumerate((
+        [0.0] * 900 + [2.5] * 40, [rng.gauss(0, 1) for _ in range(500)], [-1.0] * 30, [rng.choice((-2e-9, 5.0, 1e12)) for _ in range(300)]))
+        for i, v in enumerate(rng.sample(values, len(values)))]
+    frame = spark.createDataFrame(rows, "aoi_id int, cell_id long, value double")
+    kept = {(r.aoi_id, r.cell_id, r.value) for r in ranking.above_cut(frame, lambda n: F.floor(n * share)).collect()}
+    for g in range(4):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], -r[1]))
+        first = ordered[:math.floor(len(ordered) * share)]
+        assert set(first) <= kept
+        assert len([r for r in kept if r[0] == g]) <= len(first) + 8
