@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,17 +102,20 @@ def with_lonlat(df: DataFrame, x: str, y: str, epsg: str, lon_out: str, lat_out:
             .drop("_xi", "_eta", "_xi1", "_eta1", "_chi"))
 
 
-def project_point(lon: float, lat: float, epsg: int) -> tuple[float, float]:
-    """The same projection for one point in plain Python (for checks and small lookups)."""
-    zone = epsg % 100
-    phi = math.radians(lat)
-    dl = math.radians(lon) - math.radians(6.0 * zone - 183.0)
-    t = math.sinh(math.atanh(math.sin(phi)) - _E * math.atanh(_E * math.sin(phi)))
-    xi = math.atan2(t, math.cos(dl))
-    eta = math.atanh(math.sin(dl) / math.sqrt(1 + t * t))
-    x = eta + sum(a * math.cos(2 * j * xi) * math.sinh(2 * j * eta)
-                  for j, a in enumerate(_ALPHA, start=1))
-    y = xi + sum(a * math.sin(2 * j * xi) * math.cosh(2 * j * eta)
-                 for j, a in enumerate(_ALPHA, start=1))
+def project_points(lon: np.ndarray, lat: np.ndarray, epsg: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same projection for arrays of points, for use within tasks."""
+    phi = np.radians(lat)
+    dl = np.radians(lon) - math.radians(6.0 * (epsg % 100) - 183.0)
+    t = np.sinh(np.arctanh(np.sin(phi)) - _E * np.arctanh(_E * np.sin(phi)))
+    xi = np.arctan2(t, np.cos(dl))
+    eta = np.arctanh(np.sin(dl) / np.sqrt(1 + t * t))
+    x = eta + sum(a * np.cos(2 * j * xi) * np.sinh(2 * j * eta) for j, a in enumerate(_ALPHA, start=1))
+    y = xi + sum(a * np.sin(2 * j * xi) * np.cosh(2 * j * eta) for j, a in enumerate(_ALPHA, start=1))
     north0 = FALSE_NORTHING_SOUTH if epsg >= 32700 else 0.0
     return FALSE_EASTING + _K * x, north0 + _K * y
+
+
+def project_point(lon: float, lat: float, epsg: int) -> tuple[float, float]:
+    """The same projection for one point."""
+    x, y = project_points(lon, lat, epsg)
+    return float(x), float(y)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terrasift.config import EDGE_POINTS
 from terrasift.functions.utm import with_utm
-from terrasift.sources.raster import scan_tiles
+from terrasift.sources.raster import cells_to_tiles, read_tiles_back, scan_tiles
 
 SCENE_GRID = ["scene_id", "epsg", "x0", "y0", "pixel_size"]
 
@@ -25,30 +25,33 @@ def index_value(red: Column, nir: Column) -> Column:
     return F.when((r + n) != 0, (r - n) / (r + n))
 
 
-def soil_index_pixels(tiles: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``*keys, r, c, value`` for every pixel present in both the red and nir band.
+def soil_index_tiles(tiles: DataFrame, keys: list[str] | None = None, nodata: int | None = None) -> DataFrame:
+    """Soil index as tiles: ``*keys, r0, c0, h, w, pixels``.
 
-    ``keys`` (default ``scene_id``) identify one raster. Tiles of the two bands that
-    share an origin and size are combined array by array, without exploding them before
-    the join; any other tiles fall back to a pixel join.
+    ``pixels`` is NULL where red and near infrared add up to 0 or one of them is ``nodata``, and
+    NaN where a band lacks the pixel. ``keys`` (default ``scene_id``) identify one raster. The bands
+    are read once and gathered per tile; only tiles that lie differently in the two bands are
+    taken apart into pixels.
     """
     keys = keys or ["scene_id"]
     key = [*keys, "r0", "c0", "h", "w"]
-    red = tiles.where(F.col("band") == "red").select(*key, F.col("pixels").alias("red"))
-    nir = tiles.where(F.col("band") == "nir").select(*key, F.col("pixels").alias("nir"))
-    paired = red.join(nir, key)
-    aligned = (paired.select(*key, F.zip_with("red", "nir", lambda a, b: index_value(a, b)).alias("pixels"))
-               .select(*keys, "r0", "c0", "w", F.posexplode("pixels").alias("_p", "value"))
-               .select(*keys,
-                       (F.col("r0") + F.floor(F.col("_p") / F.col("w"))).cast("int").alias("r"),
-                       (F.col("c0") + F.col("_p") % F.col("w")).cast("int").alias("c"), "value"))
-    red_rest = red.join(nir.select(*key), key, "left_anti").withColumnRenamed("red", "pixels")
-    nir_rest = nir.join(red.select(*key), key, "left_anti").withColumnRenamed("nir", "pixels")
-    rp = scan_tiles(red_rest, keys).withColumnRenamed("value", "red")
-    npx = scan_tiles(nir_rest, keys).withColumnRenamed("value", "nir")
-    loose = rp.join(npx, [*keys, "r", "c"]).select(
-        *keys, "r", "c", index_value(F.col("red"), F.col("nir")).alias("value"))
-    return aligned.unionByName(loose)
+    bands = [F.first(F.when(F.col("band") == band, F.col("pixels")), ignorenulls=True).alias(band) for band in ("red", "nir")]
+    both = tiles.where(F.col("band").isin("red", "nir")).groupBy(*key).agg(*bands)
+
+    def index(red: Column, nir: Column) -> Column:
+        value = index_value(red, nir)
+        return value if nodata is None else F.when((red != nodata) & (nir != nodata), value)
+
+    aligned = both.where("red is not null and nir is not null").select(*key, F.zip_with("red", "nir", index).alias("pixels"))
+    red = scan_tiles(both.where("nir is null").withColumnRenamed("red", "pixels"), keys).withColumnRenamed("value", "red")
+    nir = scan_tiles(both.where("red is null").withColumnRenamed("nir", "pixels"), keys).withColumnRenamed("value", "nir")
+    loose = red.join(nir, [*keys, "r", "c"]).select(*keys, "r", "c", index(F.col("red"), F.col("nir")).alias("value"))
+    return aligned.unionByName(cells_to_tiles(loose, keys))
+
+
+def soil_index_pixels(tiles: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``*keys, r, c, value`` for every pixel present in both the red and nir band."""
+    return read_tiles_back(soil_index_tiles(tiles, keys), keys or ["scene_id"])
 
 
 def scene_grids(tiles: DataFrame) -> DataFrame:
@@ -136,31 +139,3 @@ def nearest_source_pixel(targets: DataFrame, x: str, y: str) -> DataFrame:
     p = F.col("pixel_size")
     return (targets.withColumn("src_c", F.floor((F.col(x) - F.col("x0")) / p).cast("int"))
             .withColumn("src_r", F.floor((F.col("y0") - F.col(y)) / p).cast("int")))
-
-
-def bilinear_taps(targets: DataFrame, x: str, y: str, kx: str, ky: str,
-                  keep_untapped: bool = False) -> DataFrame:
-    """Explode each target into the source pixels under its tent kernel, with weights.
-
-    Source pixel ``(r, c)`` weighs ``max(0, 1 - |c + 0.5 - u| / kx) *
-    max(0, 1 - |r + 0.5 - v| / ky)`` for ``u = (x - x0)/p``, ``v = (y0 - y)/p``.
-    ``kx = ky = 1`` is the four-tap form; larger values widen the kernel when the target
-    grid is coarser than the source. With ``kx, ky >= 1`` every target has a tap (the
-    pixel under it weighs at least 0.25). With ``keep_untapped`` a target whose kernel
-    cannot be placed (missing position or grid) is kept once with NULL tap columns.
-    """
-    p = F.col("pixel_size")
-    t = (targets.withColumn("_u", (F.col(x) - F.col("x0")) / p)
-         .withColumn("_v", (F.col("y0") - F.col(y)) / p))
-    cs = F.sequence(F.ceil(F.col("_u") - F.col(kx) - 0.5).cast("int"),
-                    F.floor(F.col("_u") + F.col(kx) - 0.5).cast("int"))
-    rs = F.sequence(F.ceil(F.col("_v") - F.col(ky) - 0.5).cast("int"),
-                    F.floor(F.col("_v") + F.col(ky) - 0.5).cast("int"))
-    explode = F.explode_outer if keep_untapped else F.explode
-    t = t.withColumn("src_c", explode(cs)).withColumn("src_r", explode(rs))
-    wx = F.greatest(F.lit(0.0), 1 - F.abs(F.col("src_c") + 0.5 - F.col("_u")) / F.col(kx))
-    wy = F.greatest(F.lit(0.0), 1 - F.abs(F.col("src_r") + 0.5 - F.col("_v")) / F.col(ky))
-    keep = F.col("weight") > 0
-    if keep_untapped:
-        keep = keep | F.col("weight").isNull()
-    return t.withColumn("weight", wx * wy).where(keep).drop("_u", "_v")

@@ -17,9 +17,10 @@ from terrasift.operators.aoi import aoi_grids, small_table
 from terrasift.operators.canopy import GRID_COLS, canopy_layer, dense_cells, zscore
 from terrasift.operators.catalog import (band_hrefs, chosen_scenes, current_scenes, in_day_range,
                                          least_cloudy, scene_candidates)
-from terrasift.operators.imagery import (bilinear_taps, clip_tiles, clip_windows,
-                                         nearest_source_pixel, projected_envelopes, scene_grids,
-                                         soil_index_pixels)
+from terrasift.operators.imagery import (clip_tiles, clip_windows, nearest_source_pixel, projected_envelopes,
+                                         scene_grids, soil_index_pixels, soil_index_tiles)
+from terrasift.operators.resample import (bilinear, block_cells, grid_blocks, median_cells, median_of_blocks, nearest,
+                                          resample)
 from terrasift.session import output_root
 from terrasift.sources.raster import cells_to_tiles, read_tiles_back, scan_tiles
 from terrasift.sources.tables import Tables
@@ -293,21 +294,14 @@ def regrid_bilinear_layer(spark: SparkSession, data_dir: str, aoi_ids: Sequence[
     per axis, so downsampling averages every source pixel under a target cell. Weights
     are renormalised over the source pixels that hold a value.
     """
-    cells, win = clipped_soil_index(spark, data_dir, aoi_ids, **search)
-    targets = _targets(spark, data_dir, win)
-    size_x = (F.col("xmax") - F.col("xmin")) / F.col("width") / F.col("pixel_size")
-    size_y = (F.col("ymax") - F.col("ymin")) / F.col("height") / F.col("pixel_size")
-    targets = targets.withColumn("_kx", F.greatest(F.lit(1.0), size_x)).withColumn(
-        "_ky", F.greatest(F.lit(1.0), size_y))
-    # Every target keeps at least one tap row, so grouping the taps yields the whole
-    # grid and the dense targets are not joined a second time.
-    taps = bilinear_taps(targets, "_x", "_y", "_kx", "_ky", keep_untapped=True).select(
-        "aoi_id", "r", "c", "cell_id", "src_r", "src_c", "weight")
-    src = cells.where(F.col("value").isNotNull()).select("aoi_id", "src_r", "src_c", F.col("value").alias("_v"))
-    valid_weight = F.when(F.col("_v").isNotNull(), F.col("weight"))
-    return (taps.join(src, ["aoi_id", "src_r", "src_c"], "left")
-            .groupBy("aoi_id", "r", "c", "cell_id")
-            .agg((F.sum(F.col("weight") * F.col("_v")) / F.sum(valid_weight)).alias("value")))
+    t = Tables(spark, data_dir)
+    win = soil_windows(spark, data_dir, aoi_ids, **search)
+    wide = (F.col("xmax") - F.col("xmin")) / F.col("width") / F.col("pixel_size")
+    high = (F.col("ymax") - F.col("ymin")) / F.col("height") / F.col("pixel_size")
+    blocks = grid_blocks(aoi_grids(t.aois)).join(win, "aoi_id").withColumns(
+        {"kx": F.greatest(F.lit(1.0), wide), "ky": F.greatest(F.lit(1.0), high)})
+    tiles = t.band_tiles.join(win.select("scene_id").distinct(), "scene_id", "left_semi")
+    return block_cells(resample(blocks, soil_index_tiles(tiles), bilinear))
 
 
 def regrid_bilinear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +309,34 @@ def regrid_bilinear(spark: SparkSession, data_dir: str) -> DataFrame:
     return regrid_bilinear_layer(spark, data_dir).select("aoi_id", "r", "c", "value")
 
 
+def soil_index_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median soil index of all summer scenes per AOI cell, so that clouds in one don't decide.
+
+    Each scene gives a cell the index of its pixel under the cell's centre, unless a band lacks the
+    pixel or has no data there. scenes counts the indices. The composite is also stored as tiles
+    beside its grid table. Only AOIs with a scene that has both bands are covered.
+    """
+    t = Tables(spark, data_dir)
+    matches = scene_candidates(t.aois, t.scenes, **SEARCH).where("assets['red'] is not null and assets['nir'] is not null")
+    matches = matches.select("aoi_id", "scene_id", "epsg").distinct()
+    pixels = (scene_grids(t.band_tiles).where("band = 'red'")
+              .select("scene_id", "x0", "y0", "pixel_size", (F.col("height") - 1).alias("r_hi"), (F.col("width") - 1).alias("c_hi")))
+    zero, one = F.lit(0), F.lit(1.0)
+    sources = matches.join(pixels, "scene_id").withColumns({"r_lo": zero, "c_lo": zero, "kx": one, "ky": one})
+    grids = aoi_grids(t.aois).join(matches.select("aoi_id").distinct(), "aoi_id", "left_semi")
+    blocks = grid_blocks(grids)
+    tiles = soil_index_tiles(t.band_tiles.join(matches, "scene_id", "left_semi"), nodata=BAND_NODATA)
+    per_scene = resample(blocks.join(sources, "aoi_id"), tiles, nearest)
+    found = median_of_blocks(blocks.join(per_scene.select("aoi_id", "br", "bc", "cells"), ["aoi_id", "br", "bc"], "left"))
+
+    root = output_root(spark, "soil_index_composite", data_dir)
+    found.write.mode("overwrite").parquet(root + "/blocks")
+    composite = median_cells(spark.read.parquet(root + "/blocks"))
+    cells_to_tiles(composite, ["aoi_id"]).write.mode("overwrite").parquet(root + "/tiles")
+    grids.select(*GRID_COLS).withColumn("epsg", F.lit(4326)).write.mode("overwrite").parquet(root + "/grids")
+    return composite
+
+
 def anomaly_score_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per AOI cell: z-scored canopy layer plus z-scored nearest-pixel soil index."""
     t = Tables(spark, data_dir)

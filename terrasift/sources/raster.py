@@ -34,7 +34,8 @@ def cells_to_tiles(cells: DataFrame, key_cols: list[str], tile: int = TILE_SIZE,
     """Group cells ``(*key_cols, r, c, value)`` into tiles of at most ``tile`` pixels a side.
 
     Tile ``(r div tile, c div tile)`` starts at ``(tile*tile_r, tile*tile_c)`` and extends
-    to the last pixel present; absent pixels and NULL values are NULL in ``pixels``.
+    to the last pixel present. In ``pixels`` NULL values are NULL and absent pixels are NaN, so a
+    NaN value counts as absent.
     """
     t = F.lit(tile)
     tagged = cells.select(*key_cols, "r", "c", F.col("value").cast(value_type).alias("value"),
@@ -54,14 +55,14 @@ def cells_to_tiles(cells: DataFrame, key_cols: list[str], tile: int = TILE_SIZE,
                 ((x["r"] - F.col("r0")) * F.col("w") + (x["c"] - F.col("c0"))).alias("p"),
                 x["value"].alias("v")))))
     size = F.col("h") * F.col("w")
-    dense = F.transform("_px", lambda x: x["v"])
-    lookup = F.map_from_entries(F.transform("_px", lambda x: F.struct(x["p"], x["v"])))
-    sparse = F.transform(F.sequence(F.lit(0), size - 1), lambda p: F.try_element_at(lookup, p))
-    pixels = F.when(F.col("_n") == size, dense).otherwise(sparse)
+    absent = F.array_except(F.sequence(F.lit(0), size - 1), F.transform("_px", lambda x: x["p"]))
+    filled = F.array_sort(F.concat("_px", F.transform(absent, lambda p: F.struct(
+        p.alias("p"), F.lit("NaN").cast(value_type).alias("v")))))
+    pixels = F.transform(F.when(F.col("_n") == size, F.col("_px")).otherwise(filled), lambda x: x["v"])
     return with_pos.select(*key_cols, "r0", "c0", F.col("h").cast("int").alias("h"),
                            F.col("w").cast("int").alias("w"), pixels.alias("pixels"))
 
 
 def read_tiles_back(tiles: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Inverse of ``cells_to_tiles``: every position of every tile, NULLs kept."""
-    return scan_tiles(tiles, key_cols, value_type="double")
+    """Inverse of ``cells_to_tiles``: the pixels that were stored, NULL values included."""
+    return scan_tiles(tiles, key_cols, value_type="double").where("value is null or not isnan(value)")

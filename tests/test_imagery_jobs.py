@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
-from terrasift.functions.utm import project_point
+from terrasift.functions.utm import project_point, project_points
 from terrasift.plans import imagery_jobs as ij
 from tests.conftest import data_dir
 from tests.frames import assert_matches_sql, duck_views
@@ -139,3 +140,63 @@ def test_anomaly_score_is_z1_plus_z2(spark):
             .select((F.col("value") - F.col("z") - F.coalesce("z2", F.lit(0.0))).alias("d")).toPandas())
     assert len(both) == z1.count() == score.count()
     assert both["d"].abs().max() < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_composite_is_the_median_of_all_scenes(spark, folder):
+    d = data_dir(folder)
+    con = duck_views(d)
+    rasters = {}
+    for scene, band, r0, c0, h, w, pixels in con.execute(
+            "select scene_id, band, r0, c0, h, w, pixels from band_tiles").fetchall():
+        laid = rasters.setdefault((scene, band), np.zeros((500, 500)))
+        laid[r0:r0 + h, c0:c0 + w] = np.reshape(pixels, (h, w))
+    grids = {s: g for s, *g in con.execute("select distinct scene_id, x0, y0, pixel_size from band_tiles where band = 'red'").fetchall()}
+    boxes = {a: b for a, *b in con.execute("select aoi_id, lon_min, lat_min, lon_max, lat_max from aois").fetchall()}
+    current = {s: (a, e) for s, a, e in con.execute(
+        "select scene_id, assets, epsg from scenes qualify row_number() over (partition by scene_id order by updated_at desc) = 1").fetchall()}
+    per_aoi = {}
+    for r in ij.scene_search(spark, d).collect():
+        assets, epsg = current[r.scene_id]
+        if dict(assets).get("red") and dict(assets).get("nir"):
+            per_aoi.setdefault(r.aoi_id, []).append((r.scene_id, epsg))
+    found = ij.soil_index_composite(spark, d).toPandas()
+    assert set(found.aoi_id) == set(per_aoi)
+    for aoi, scenes in per_aoi.items():
+        lo0, la0, lo1, la1 = boxes[aoi]
+        width, height = math.ceil((lo1 - lo0) / 0.00027), math.ceil((la1 - la0) / 0.00027)
+        lat, lon = np.meshgrid(la1 - (np.arange(height) + 0.5) * ((la1 - la0) / height),
+                               lo0 + (np.arange(width) + 0.5) * ((lo1 - lo0) / width), indexing="ij")
+        layers = []
+        for scene, epsg in scenes:
+            if scene not in grids:
+                continue
+            x0, y0, size = grids[scene]
+            x, y = project_points(lon, lat, epsg)
+            r, c = np.floor((y0 - y) / size).astype(int), np.floor((x - x0) / size).astype(int)
+            inside = (r >= 0) & (r < 500) & (c >= 0) & (c < 500)
+            red, nir = (np.where(inside, rasters[scene, b][r * inside, c * inside], 0) for b in ("red", "nir"))
+            ok = (red != 0) & (nir != 0) & (red + nir != 0)
+            layers.append(np.where(ok, (red - nir) / np.where(ok, red + nir, 1), np.nan))
+        mine = found[found.aoi_id == aoi].sort_values(["r", "c"])
+        assert len(mine) == width * height
+        stack = np.array(layers or [np.full((height, width), np.nan)])
+        assert (mine.scenes.to_numpy().reshape(height, width) == (~np.isnan(stack)).sum(0)).all()
+        import warnings
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            assert np.allclose(mine.value.to_numpy(float).reshape(height, width), np.nanmedian(stack, 0), rtol=1e-12, equal_nan=True)
+
+
+def test_bands_that_cover_different_ground(spark, tmp_path):
+    """Made-up tiles: pixels that one band lacks are NaN when stored and absent when read back."""
+    from terrasift.sources.raster import cells_to_tiles, read_tiles_back
+    from terrasift.operators.imagery import soil_index_pixels
+
+    tiles = spark.createDataFrame([("s", "red", 0, 0, 2, 2, [3, 0, 3, 3]), ("s", "nir", 0, 0, 1, 2, [1, 0]), ("s", "nir", 1, 1, 1, 1, [1])],
+                                  "scene_id string, band string, r0 int, c0 int, h int, w int, pixels array<smallint>")
+    index = soil_index_pixels(tiles)
+    stored = cells_to_tiles(index, ["scene_id"])
+    (row,) = stored.collect()
+    assert (row.h, row.w) == (2, 2) and row.pixels[:2] == [0.5, None] and math.isnan(row.pixels[2]) and row.pixels[3] == 0.5
+    assert sorted(map(tuple, read_tiles_back(stored, ["scene_id"]).collect())) == sorted(map(tuple, index.collect()))

@@ -6,6 +6,7 @@ import json
 import math
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from terrasift.operators.aoi import good_shots, low_canopy
 from terrasift.operators.canopy import zscore
 from terrasift.operators.catalog import least_cloudy, overlapping_boxes
 from terrasift.operators.histogram import equal_width_histogram
-from terrasift.operators.imagery import bilinear_taps, soil_index_pixels
+from terrasift.operators.imagery import soil_index_pixels
+from terrasift.operators.resample import bilinear
 from terrasift.operators.neighbors import group_diagonals, nearest_neighbour
 from terrasift.operators.ranking import rank_within_groups, top_n_per_group
 from terrasift.sources.lidar import flatten_beams, profile_rh95
@@ -142,23 +144,19 @@ def test_tiles_round_trip(spark):
     assert len([k for k, v in got.items() if v is None]) >= len([1 for *_, v in cells if v is None])
 
 
-def test_bilinear_midpoint_is_average(spark):
-    src = {(0, 0): 0.0, (0, 1): 10.0, (1, 0): 20.0, (1, 1): 30.0}
-    t = spark.createDataFrame([(1, 10.0, -10.0, 0.0, 0.0, 10.0, 1.0, 1.0)],
-                              "id int, x double, y double, x0 double, y0 double, pixel_size double, kx double, ky double")
-    taps = bilinear_taps(t, "x", "y", "kx", "ky").collect()
-    total = sum(r["weight"] * src[(r["src_r"], r["src_c"])] for r in taps if (r["src_r"], r["src_c"]) in src)
-    weight = sum(r["weight"] for r in taps if (r["src_r"], r["src_c"]) in src)
-    assert abs(total / weight - 15.0) < 1e-12
+def test_bilinear_midpoint_is_average():
+    laid = np.array([[0.0, 10.0], [20.0, 30.0]])
+    assert np.allclose(bilinear(laid, np.array([1.0]), np.array([1.0]), 1.0, 1.0), 15.0)
+    # A pixel without a value doesn't count.
+    laid[0, 0] = np.nan
+    assert np.allclose(bilinear(laid, np.array([1.0]), np.array([1.0]), 1.0, 1.0), 20.0)
+    assert np.isnan(bilinear(laid, np.array([9.0]), np.array([1.0]), 1.0, 1.0)).all()
 
 
-def test_downsample_tent_weights(spark):
-    t = spark.createDataFrame([(1, 15.0, -15.0, 0.0, 0.0, 10.0, 3.0, 3.0)],
-                              "id int, x double, y double, x0 double, y0 double, pixel_size double, kx double, ky double")
-    taps = bilinear_taps(t, "x", "y", "kx", "ky").where("src_r = 1").orderBy("src_c").collect()
-    w = [r["weight"] for r in taps]
-    s = sum(w)
-    assert [round(v / s, 12) for v in w] == [round(v, 12) for v in (1 / 9, 2 / 9, 3 / 9, 2 / 9, 1 / 9)]
+def test_downsample_tent_weights():
+    places = np.full(5, 4.5), np.full(5, 4.5)
+    weights = [bilinear(np.eye(9)[[i] * 9], *places, 3.0, 3.0)[0] for i in range(2, 7)]
+    assert np.allclose(weights, [1 / 9, 2 / 9, 3 / 9, 2 / 9, 1 / 9])
 
 
 def test_beam_profiles(spark):
