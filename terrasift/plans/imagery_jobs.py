@@ -287,12 +287,13 @@ def regrid_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regrid_bilinear_layer(spark: SparkSession, data_dir: str, aoi_ids: Sequence[int] | None = None,
-                          **search: str) -> DataFrame:
+                          store: str | None = None, **search: str) -> DataFrame:
     """Soil index on each AOI grid by bilinear (tent-kernel) resampling.
 
     The kernel half-width in source pixels is ``max(1, target cell size / pixel size)``
     per axis, so downsampling averages every source pixel under a target cell. Weights
-    are renormalised over the source pixels that hold a value.
+    are renormalised over the source pixels that hold a value. With ``store`` the soil index of the
+    chosen scenes is kept there as tiles of their own pixels.
     """
     t = Tables(spark, data_dir)
     win = soil_windows(spark, data_dir, aoi_ids, **search)
@@ -300,8 +301,11 @@ def regrid_bilinear_layer(spark: SparkSession, data_dir: str, aoi_ids: Sequence[
     high = (F.col("ymax") - F.col("ymin")) / F.col("height") / F.col("pixel_size")
     blocks = grid_blocks(aoi_grids(t.aois)).join(win, "aoi_id").withColumns(
         {"kx": F.greatest(F.lit(1.0), wide), "ky": F.greatest(F.lit(1.0), high)})
-    tiles = t.band_tiles.join(win.select("scene_id").distinct(), "scene_id", "left_semi")
-    return block_cells(resample(blocks, soil_index_tiles(tiles), bilinear))
+    tiles = soil_index_tiles(t.band_tiles.join(win.select("scene_id").distinct(), "scene_id", "left_semi"))
+    if store:
+        tiles.write.mode("overwrite").parquet(store)
+        tiles = spark.read.parquet(store)
+    return block_cells(resample(blocks, tiles, bilinear))
 
 
 def regrid_bilinear(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,20 @@ ranking replies, run-to-run drift checks and small AOI catalog reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.config import DRIFT_TOLERANCE_M, NO_GIT_SHA, TOP_K_SITES
 from terrasift.functions.grid import cell_of
 from terrasift.functions.text import (bbox_key, f1_label, f2_label, fixed_decimals_exact, parse_wkt_point,
                                       table_head, table_line, wkt_point)
-from terrasift.functions.utm import aoi_metric_epsg, with_utm
+from terrasift.functions.utm import aoi_metric_epsg, with_lonlat, with_utm
 from terrasift.operators.aoi import aoi_grids, valid_aois
 from terrasift.operators.canopy import GRID_COLS, flagged_cells
+from terrasift.operators.dbscan import dbscan
+from terrasift.operators.neighbors import within_distance_pairs
 from terrasift.session import output_root
-from terrasift.sources.manifests import SITES_KEY, manifest_sites, valid_runs
+from terrasift.sources.manifests import manifest_sites, provenance_document, valid_runs
 from terrasift.sources.rankings import parse_replies
 from terrasift.sources.tables import Tables
 
@@ -43,35 +45,18 @@ def manifest_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = t.runs.select("run_id", F.coalesce("git_sha", F.lit(NO_GIT_SHA)).alias("git_sha"),
                          F.col("seed").alias("seed_used"), "shots_path", "index_path",
                          "anomaly_path", "ranking_path")
-    f2 = F.when(F.col("f2").isNotNull(), fixed_decimals_exact(F.col("f2"), 5).cast("double"))
-    rows = (_sites(spark, data_dir).join(runs, "run_id")
-            .select("run_id", "pos", "git_sha", "seed_used", "shots_path", "index_path",
-                    "anomaly_path", "ranking_path", F.col("rank").alias("site_rank"),
-                    "centroid_wkt", "cluster_label", "cluster_size", "f1", f2.alias("f2")))
-    rows = rows.persist()
-    entry = F.struct(F.col("pos"), F.struct(
-        F.col("site_rank").alias("rank_in_script"),
-        F.col("centroid_wkt").alias("centroid_wkt_epsg4326"),
-        F.col("cluster_label").alias("cluster_label_from_dbscan"),
-        F.col("cluster_size").alias("cluster_size_in_pixels"),
-        F.col("f1").alias("feature_f1_canopy_depression_flag"),
-        F.col("f2").alias("feature_f2_soil_index_value")).alias("site"))
-    docs = rows.groupBy("run_id", "git_sha", "seed_used", "shots_path", "index_path",
-                        "anomaly_path", "ranking_path").agg(
-        F.array_sort(F.collect_list(entry)).alias("_sites"))
-    body = F.to_json(F.struct(
-        "git_sha", "seed_used",
-        F.struct(F.col("shots_path").alias("gedi_l2a_processed_shots_file"),
-                 F.col("index_path").alias("sentinel2_derived_soil_index_file_original_res"))
-        .alias("input_data_sources"),
-        F.struct(F.col("anomaly_path").alias("anomaly_raster_30m_epsg4326"),
-                 F.col("ranking_path").alias("gpt_site_ranking_output_json"))
-        .alias("derived_data_products"),
-        F.transform("_sites", lambda e: e["site"]).alias(SITES_KEY)), {"ignoreNullFields": "false"})
+    details = (_sites(spark, data_dir).join(runs, "run_id").withColumn("f2", five_decimals(F.col("f2")))
+               .select("run_id", "pos", "git_sha", "seed_used", "shots_path", "index_path", "anomaly_path", "ranking_path",
+                       "rank", "centroid_wkt", "cluster_label", "cluster_size", "f1", "f2")).persist()
     out = output_root(spark, "manifest_provenance", data_dir) + "/documents"
-    (docs.select("run_id", body.alias("value")).repartition("run_id")
+    (provenance_document(details, "run_id").select("run_id", F.col("manifest").alias("value")).repartition("run_id")
      .write.mode("overwrite").partitionBy("run_id").text(out))
-    return rows
+    return details.withColumnRenamed("rank", "site_rank")
+
+
+def five_decimals(f2: Column) -> Column:
+    """A soil index as provenance documents state it."""
+    return F.when(f2.isNotNull(), fixed_decimals_exact(f2, 5).cast("double"))
 
 
 def site_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +213,41 @@ def _drifts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return both.withColumn("drift_m", drift), others
 
 
+def site_register(spark: SparkSession, data_dir: str, apart_m: float = DRIFT_TOLERANCE_M) -> DataFrame:
+    """The sites of all saved runs merged into one register per AOI.
+
+    Sightings at most ``apart_m`` apart are one site, also through a chain of others. A site is
+    named by its first sighting (``lead_run_id, lead_order``); it also has the number and mean
+    confidence of the ranking entries near any of its sightings.
+    """
+    t = Tables(spark, data_dir)
+    zones = valid_aois(t.aois).select("aoi_id", aoi_metric_epsg().alias("epsg"))
+    seen = (_sites(spark, data_dir).where("centroid_lon is not null").join(t.runs.select("run_id", "aoi_id"), "run_id")
+            .join(zones, "aoi_id").select("aoi_id", "run_id", "site_order", "rank", "epsg", "centroid_lon", "centroid_lat"))
+    seen = with_utm(seen, "centroid_lon", "centroid_lat", "epsg", "x", "y")
+    # With one point enough for a cluster, clusters are the chains.
+    key = ["run_id", "site_order"]
+    chained = dbscan(seen, key, key, apart_m, 1).checkpoint()
+
+    lon, lat = parse_wkt_point(F.col("centroid_wkt"))
+    entries = (parse_replies(t.ranking_replies).join(zones, "aoi_id")
+               .select("aoi_id", "reply_id", "pos", "confidence", "epsg", lon.alias("lon"), lat.alias("lat")).where("lon is not null"))
+    entries = with_utm(entries, "lon", "lat", "epsg", "x", "y").select("aoi_id", "reply_id", "pos", "confidence", "x", "y")
+    near = within_distance_pairs(entries, chained.select("aoi_id", "cluster", "x", "y"), apart_m)
+    ranked = (near.select("aoi_id", F.col("r_cluster").alias("cluster"), "l_reply_id", "l_pos", "l_confidence").distinct()
+              .groupBy("aoi_id", "cluster").agg(F.count(F.lit(1)).alias("entries"), F.avg("l_confidence").alias("confidence")))
+
+    sites = chained.groupBy("aoi_id", "cluster", "epsg").agg(
+        F.count(F.lit(1)).alias("sightings"), F.count_distinct("run_id").alias("runs"), F.min("rank").alias("best_rank"),
+        F.avg("x").alias("_x"), F.avg("y").alias("_y"))
+    runs = chained.groupBy("aoi_id").agg(F.count_distinct("run_id").alias("aoi_runs"))
+    merged = with_lonlat(sites, "_x", "_y", "epsg", "centroid_lon", "centroid_lat").join(runs, "aoi_id")
+    return merged.join(ranked, ["aoi_id", "cluster"], "left").select(
+        "aoi_id", F.col("cluster.run_id").alias("lead_run_id"), F.col("cluster.site_order").alias("lead_order"),
+        *(F.col(c).cast("int") for c in ("sightings", "runs", "aoi_runs", "best_rank")), "centroid_lon", "centroid_lat",
+        F.coalesce("entries", F.lit(0)).cast("int").alias("entries"), "confidence")
+
+
 def run_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift in metres between each run's sites and its AOI's baseline run, by rank position."""
     d, _ = _drifts(spark, data_dir)

@@ -108,12 +108,19 @@ def sample_layer(sites: DataFrame, layer: DataFrame, grids: DataFrame, name: str
 def search_sites(shots: DataFrame, aois: DataFrame, f2: DataFrame | None, *,
                  top_n: int = TOP_N_CELLS, eps: float = SITE_EPS_M,
                  min_samples: int = SITE_MIN_SAMPLES, k: int = TOP_K_SITES,
-                 offset: float = CELL_OFFSET) -> tuple[DataFrame, DataFrame]:
-    """Ranked sites per AOI and the scored top-cell points they came from."""
+                 offset: float = CELL_OFFSET, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Ranked sites per AOI and the scored top-cell points they came from.
+
+    With ``store`` the score of every cell is kept there.
+    """
     grids = aoi_grids(aois)
     f1 = canopy_layer(shots, aois, grids).persist()
     layers = [f1] + ([f2] if f2 is not None else [])
-    score = combined_score(layers).persist()
+    score = combined_score(layers)
+    if store:
+        score.write.mode("overwrite").parquet(store)
+        score = score.sparkSession.read.parquet(store)
+    score = score.persist()
     points = top_cell_points(score, grids, aois, top_n, offset).checkpoint(eager=True)
     score.unpersist()
     # At most k sites per AOI: stored once, counted to size the layer lookups.

@@ -8,6 +8,8 @@ array.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,12 +39,13 @@ SITES_KEY = "identified_anomaly_footprints_details"
 def json_value(text: Column) -> Column:
     """``text`` as a variant when it is one complete JSON value, else NULL.
 
-    Parsed as the only element of an array: what follows the first value then makes the
-    text invalid instead of being passed over.
+    Parsed as the first element of an array whose second is a random mark: whatever ends the value
+    early, or follows it, keeps the mark from being the second element.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(only, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(only, "$[0]", "variant"))
+    mark = uuid.uuid4().hex
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_kind(value: Column) -> Column:
@@ -101,3 +104,26 @@ def site_document(sites: DataFrame, group_col: str) -> DataFrame:
     docs = sites.groupBy(group_col).agg(F.array_sort(F.collect_list(entry)).alias("_sites"))
     body = F.to_json(F.struct(F.col("_sites").alias(SITES_KEY)), {"ignoreNullFields": "false"})
     return docs.select(group_col, body.alias("manifest"))
+
+
+def provenance_document(details: DataFrame, group: str) -> DataFrame:
+    """One document in the provenance layout per ``group``, as ``manifest``.
+
+    ``details`` has one row per site with ``pos``, its place in the document, the fields ``rank,
+    centroid_wkt, cluster_label, cluster_size, f1, f2``, and what the group's search used and made:
+    ``git_sha, seed_used, shots_path, index_path, anomaly_path, ranking_path``.
+    """
+    source = ["git_sha", "seed_used", "shots_path", "index_path", "anomaly_path", "ranking_path"]
+    entry = F.struct("pos", F.struct(
+        F.col("rank").alias("rank_in_script"), F.col("centroid_wkt").alias("centroid_wkt_epsg4326"),
+        F.col("cluster_label").alias("cluster_label_from_dbscan"), F.col("cluster_size").alias("cluster_size_in_pixels"),
+        F.col("f1").alias("feature_f1_canopy_depression_flag"), F.col("f2").alias("feature_f2_soil_index_value")).alias("site"))
+    docs = details.groupBy(group, *source).agg(F.array_sort(F.collect_list(entry)).alias("_sites"))
+    body = F.to_json(F.struct(
+        "git_sha", "seed_used",
+        F.struct(F.col("shots_path").alias("gedi_l2a_processed_shots_file"),
+                 F.col("index_path").alias("sentinel2_derived_soil_index_file_original_res")).alias("input_data_sources"),
+        F.struct(F.col("anomaly_path").alias("anomaly_raster_30m_epsg4326"),
+                 F.col("ranking_path").alias("gpt_site_ranking_output_json")).alias("derived_data_products"),
+        F.transform("_sites", lambda e: e["site"]).alias(SITES_KEY)), {"ignoreNullFields": "false"})
+    return docs.select(group, body.alias("manifest"))

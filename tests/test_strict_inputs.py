@@ -28,7 +28,7 @@ def test_ranking_replies(spark):
     valid = {0: f"[{entry}]", 1: f' {{"results": [{entry}]}}\n', 2: "[]",
              3: '[{"rank": "1", "centroid_wkt": 5, "confidence": "NaN", "rationale": null}]'}
     invalid = [f"[{entry}] as asked", "[{'rank': 1}]", '["{a"]', f"[{entry}", f"```json\n[{entry}]\n```", '{"results": 3}',
-               f"[{entry}],[{entry}]", "", "7", '{"other": []}']
+               f"[{entry}],[{entry}]", f"[{entry}]]", f'{{"results": [{entry}]}}] trailing', "", "7", '{"other": []}']
     replies = [*valid.values(), *invalid]
     got = {}
     for r in parse_replies(spark.createDataFrame([(i, 1, t) for i, t in enumerate(replies)],
@@ -43,8 +43,8 @@ def test_ranking_replies(spark):
 def test_manifests(spark):
     # Made-up manifests.
     whole = f'{{"{SITES_KEY}": [{{"rank_in_script": 2}}]}}'
-    bodies = [whole, whole + " and more", whole.replace('"', "'"), f"{whole},{whole}", f"[{whole}]", f'{{"{SITES_KEY}": []}}',
-              f'{{"{SITES_KEY}": {{}}}}', "{}"]
+    bodies = [whole, whole + "] x", whole.replace('"', "'"), f"{whole},{whole}", f"[{whole}]", f'{{"{SITES_KEY}": []}}',
+              f'{{"{SITES_KEY}": {{}}}}', "{}", whole + " and more"]
     manifests = spark.createDataFrame(list(enumerate(bodies)), "run_id long, body string")
     assert [(r.run_id, r.rank) for r in manifest_sites(manifests).collect()] == [(0, 2)]
     assert sorted(r.run_id for r in valid_runs(manifests).collect()) == [0, 5]
