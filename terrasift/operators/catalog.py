@@ -1,9 +1,11 @@
 """Catalog lookups: current scene revisions, box-overlap search and scene choice.
 
-Matching AOIs to catalog footprints is a spatial join. Both sides are cut into coarse
-grid cells (``cell_deg`` on a side); pairs meet by an equi-join on the cell and keep
-only the closed-box overlap test. Each pair is reported once, by the cell holding the
-lower-left corner of the boxes' intersection, so no de-duplication shuffle is needed.
+Matching AOIs to catalog footprints is a spatial join on grids of several levels, each with
+cells twice as wide as the one before. A box lies on the level whose cells are just as
+wide as it, so it touches four of them at most, and two boxes meet on the level of the larger
+one: small AOIs don't meet all footprints of a wide cell, nor do wide footprints fill many
+narrow ones. Each pair is reported once, by the cell holding the lower-left corner of the
+boxes' intersection, so no de-duplication shuffle is needed.
 """
 
 from __future__ import annotations
@@ -18,30 +20,44 @@ from terrasift.operators.aoi import valid_aois
 BOX = ["lon_min", "lat_min", "lon_max", "lat_max"]
 
 
-def _cells(df: DataFrame, prefix: str, cell_deg: float) -> DataFrame:
-    cell = F.lit(float(cell_deg))
-    return (df
-            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col(prefix + "lon_min") / cell),
-                                                   F.floor(F.col(prefix + "lon_max") / cell))))
-            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col(prefix + "lat_min") / cell),
-                                                   F.floor(F.col(prefix + "lat_max") / cell)))))
+#: Cells are ``2 ** level`` degrees wide.
+LEVELS = (-12, 9)
 
 
-def overlapping_boxes(left: DataFrame, right: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+def _own_level(prefix: str) -> Column:
+    wide = F.greatest(*(F.col(f"{prefix}{c}_max") - F.col(f"{prefix}{c}_min") for c in ("lon", "lat")), F.lit(2.0 ** LEVELS[0]))
+    return F.least(F.ceil(F.log2(wide)), F.lit(LEVELS[1])).cast("int")
+
+
+def _cells(df: DataFrame, prefix: str, top: Column, mark: str) -> DataFrame:
+    """Each box on its own level and those up to ``top``, one row per cell: level, cell, and whether
+    the level is its own."""
+    level, x, y, own = (f"_{mark}{c}" for c in ("level", "x", "y", "own"))
+    df = df.withColumn(own, _own_level(prefix)).withColumn(level, F.explode(F.sequence(own, F.greatest(own, top))))
+
+    def touched(axis: str) -> Column:
+        return F.explode(F.sequence(*(F.floor(F.col(f"{prefix}{axis}_{end}") / F.pow(F.lit(2.0), level)) for end in ("min", "max"))))
+
+    return df.withColumn(x, touched("lon")).withColumn(y, touched("lat")).withColumn(own, F.col(own) == F.col(level))
+
+
+def overlapping_boxes(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of rows whose closed boxes meet (touching counts).
 
     ``left`` has box columns prefixed ``a_`` and ``right`` prefixed ``b_``; other columns
-    pass through and must not clash. Boxes must not be inverted.
+    pass through and must not clash. Boxes must not be inverted. ``left`` is the smaller table: it
+    is read twice, and its boxes stand on every level above their own.
     """
-    cell = F.lit(float(cell_deg))
-    lc = _cells(left, "a_", cell_deg)
-    rc = _cells(right, "b_", cell_deg).withColumnRenamed("_cx", "_rcx").withColumnRenamed("_cy", "_rcy")
-    joined = lc.join(rc, (lc["_cx"] == rc["_rcx"]) & (lc["_cy"] == rc["_rcy"]))
+    widest = left.agg(F.max(_own_level("a_"))).scalar()
+    lc, rc = _cells(left, "a_", F.lit(LEVELS[1]), "a"), _cells(right, "b_", F.coalesce(widest, F.lit(LEVELS[0])), "b")
+    joined = lc.join(rc, (F.col("_alevel") == F.col("_blevel")) & (F.col("_ax") == F.col("_bx")) & (F.col("_ay") == F.col("_by")))
     meets = ((F.col("b_lon_min") <= F.col("a_lon_max")) & (F.col("b_lon_max") >= F.col("a_lon_min"))
              & (F.col("b_lat_min") <= F.col("a_lat_max")) & (F.col("b_lat_max") >= F.col("a_lat_min")))
-    owner = ((F.floor(F.greatest("a_lon_min", "b_lon_min") / cell) == F.col("_cx"))
-             & (F.floor(F.greatest("a_lat_min", "b_lat_min") / cell) == F.col("_cy")))
-    return joined.where(meets & owner).drop("_cx", "_cy", "_rcx", "_rcy")
+    cell = F.pow(F.lit(2.0), "_alevel")
+    owner = ((F.floor(F.greatest("a_lon_min", "b_lon_min") / cell) == F.col("_ax"))
+             & (F.floor(F.greatest("a_lat_min", "b_lat_min") / cell) == F.col("_ay")))
+    return (joined.where((F.col("_aown") | F.col("_bown")) & meets & owner)
+            .drop(*(f"_{mark}{c}" for mark in "ab" for c in ("level", "x", "y", "own"))))
 
 
 def aoi_boxes(aois: DataFrame) -> DataFrame:
@@ -77,8 +93,7 @@ def in_day_range(ts: Column, start: str = SCENE_START, end: str = SCENE_END) ->
 
 
 def scene_candidates(aois: DataFrame, scenes: DataFrame, collection: str = SCENE_COLLECTION,
-                     start: str = SCENE_START, end: str = SCENE_END,
-                     cell_deg: float = 1.0) -> DataFrame:
+                     start: str = SCENE_START, end: str = SCENE_END) -> DataFrame:
     """Per valid AOI, current scenes of ``collection`` in the date range meeting its box.
 
     Returns ``aoi_id`` and all scene columns. No cap on the number of scenes.
@@ -87,7 +102,7 @@ def scene_candidates(aois: DataFrame, scenes: DataFrame, collection: str = SCENE
         (F.col("collection") == collection) & in_day_range(F.col("ts"), start, end))
     right = current.select(*[F.col(c).alias("b_" + c) if c in BOX else F.col(c)
                              for c in current.columns])
-    pairs = overlapping_boxes(aoi_boxes(aois), right, cell_deg)
+    pairs = overlapping_boxes(aoi_boxes(aois), right)
     return pairs.select("aoi_id", *[F.col("b_" + c).alias(c) if c in BOX else F.col(c)
                                     for c in current.columns])
 
@@ -136,8 +151,8 @@ def lidar_granules(granules: DataFrame, product: str, version: str,
             .dropDuplicates(["granule_id"]))
 
 
-def granules_for_aois(aois: DataFrame, granules: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+def granules_for_aois(aois: DataFrame, granules: DataFrame) -> DataFrame:
     """Per valid AOI, the granules whose footprint meets its box."""
     right = granules.select(*[F.col(c).alias("b_" + c) if c in BOX else F.col(c)
                               for c in granules.columns])
-    return overlapping_boxes(aoi_boxes(aois), right, cell_deg)
+    return overlapping_boxes(aoi_boxes(aois), right)

@@ -15,7 +15,7 @@ from terrasift.functions.grid import cell_lat, cell_lon
 from terrasift.functions.utm import with_utm
 from terrasift.operators.aoi import aoi_grids, small_table
 from terrasift.operators.canopy import GRID_COLS, canopy_layer, dense_cells, zscore
-from terrasift.operators.catalog import (band_hrefs, chosen_scenes, current_scenes, in_day_range,
+from terrasift.operators.catalog import (band_hrefs, chosen_scenes, current_scenes, has_bands, in_day_range,
                                          least_cloudy, scene_candidates)
 from terrasift.operators.imagery import (clip_tiles, clip_windows, nearest_source_pixel, projected_envelopes,
                                          scene_grids, soil_index_pixels, soil_index_tiles)
@@ -321,7 +321,7 @@ def soil_index_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     beside its grid table. Only AOIs with a scene that has both bands are covered.
     """
     t = Tables(spark, data_dir)
-    matches = scene_candidates(t.aois, t.scenes, **SEARCH).where("assets['red'] is not null and assets['nir'] is not null")
+    matches = scene_candidates(t.aois, t.scenes, **SEARCH).where(has_bands())
     matches = matches.select("aoi_id", "scene_id", "epsg").distinct()
     pixels = (scene_grids(t.band_tiles).where("band = 'red'")
               .select("scene_id", "x0", "y0", "pixel_size", (F.col("height") - 1).alias("r_hi"), (F.col("width") - 1).alias("c_hi")))

@@ -260,3 +260,20 @@ def test_cut_keeps_the_first_rows_and_few_others(spark, monkeypatch, share):
         first = ordered[:math.floor(len(ordered) * share)]
         assert set(first) <= kept
         assert len([r for r in kept if r[0] == g]) <= len(first) + 8
+
+
+def test_boxes_of_all_sizes_meet(spark):
+    rng = random.Random(8)
+
+    def boxes(n, sizes):
+        for i in range(n):
+            size, x, y = rng.choice(sizes), rng.choice([rng.uniform(-20, 20), float(rng.randint(-9, 9))]), rng.uniform(-20, 20)
+            yield i, x, y, x + size, y + size * rng.choice([1.0, 0.25])
+
+    names = ("lon_min", "lat_min", "lon_max", "lat_max")
+    a, b = list(boxes(150, [0.001, 0.03, 1.0, 4.0, 30.0])), list(boxes(250, [0.0, 0.5, 1.1, 2.0, 8.0]))
+    left = spark.createDataFrame(a, "i int, " + ", ".join(f"a_{c} double" for c in names))
+    right = spark.createDataFrame(b, "j int, " + ", ".join(f"b_{c} double" for c in names))
+    expected = sorted((p[0], q[0]) for p in a for q in b if p[1] <= q[3] and q[1] <= p[3] and p[2] <= q[4] and q[2] <= p[4])
+    assert sorted((r.i, r.j) for r in overlapping_boxes(left, right).collect()) == expected
+    assert overlapping_boxes(left.limit(0), right).count() == 0
