@@ -183,9 +183,9 @@ def _featured(docs: DataFrame, text_col: str) -> DataFrame:
     return pages.mapInArrow(add, T.StructType([*pages.schema, T.StructField("words", T.ArrayType(T.IntegerType()))]))
 
 
-def _flat(rows: list, column: str) -> tuple[np.ndarray, np.ndarray]:
-    count = np.array([len(r[column]) for r in rows], np.int64)
-    return np.concatenate([np.zeros(0, np.int64), *(np.asarray(r[column], np.int64) for r in rows)]), count
+def _flat(rows: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    lists = rows[column].combine_chunks()
+    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
 def _draw(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
@@ -204,10 +204,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     sample = _draw(docs.drop("good"), [id_col, text_col], 2 * sample_rows).join(labels, id_col, "left").where("good is null")
     known = docs.drop("good").join(_draw(labels, [id_col], sample_rows), id_col).dropDuplicates([id_col])
     place = F.xxhash64(id_col, text_col).alias("place")  # rows arrive in any order
-    rows = [r for part in (known, sample) for r in sorted(
-        _featured(part, text_col).select("good", "page", "words", place).collect(), key=lambda r: r["place"])]
-    labelled = np.array([r["good"] is not None for r in rows], bool)
-    good = np.array([bool(r["good"]) for r in rows], bool)
+    # Fetched as packed arrays: a list of Python numbers takes ten times the memory.
+    rows = pa.concat_tables(_featured(part, text_col).select("good", "page", "words", place).toArrow().sort_by("place")
+                            for part in (known, sample))
+    labelled = rows["good"].is_valid().to_numpy()
+    good = rows["good"].fill_null(False).to_numpy()
     n, n_good = int(labelled.sum()), int(good.sum())
     views = co_train([(*_flat(rows, "words"), TEXT_BUCKETS), (*_flat(rows, "page"), PAGE_BUCKETS)], good, labelled)
     return views, float(np.log((n_good + 1) / (n - n_good + 1)))

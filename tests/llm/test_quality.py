@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -88,9 +89,20 @@ def test_forms_of_a_word_share_features():
 
 
 def test_toxic_documents_are_caught_in_each_language(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "check_s")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("good", F.expr("quality = 1 and toxic = 0"))
-    scored = quality_classifier.classify(queries.documents(spark, folder), labels.where("doc_id % 5 != 0"))
-    toxic = scored.select("doc_id", "lang", "kept").join(labels.where("doc_id % 5 = 0 and toxic = 1"), "doc_id")
-    caught = {r.lang: r.caught for r in toxic.groupBy("lang").agg(F.avg((~F.col("kept")).cast("int")).alias("caught")).collect()}
-    assert len(caught) == 4 and min(caught.values()) > 0.75, caught
+    """Made-up languages: toxic texts hold words with one beginning, each form too rare to count alone."""
+    rng = random.Random(6)
+    letters, rows = "abdefgiklmnoprstuv", []
+    for lang in ("aa", "bb", "cc", "dd"):
+        words = ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(400)]
+        stems = ["".join(rng.choices(letters, k=6)) for _ in range(3)]
+        for i in range(500):
+            text, toxic = rng.choices(words, k=rng.randint(60, 200)), i % 4 == 0
+            for _ in range(4 if toxic else 0):
+                text[rng.randrange(len(text))] = rng.choice(stems) + "".join(rng.choices(letters, k=4))
+            rows.append((len(rows), " ".join(text), lang, not toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, good boolean")
+    scored = quality_classifier.classify(table.drop("good"), table.select("doc_id", "good").where("doc_id % 5 != 0"))
+    held_out = scored.select("doc_id", "lang", "kept").join(table.select("doc_id", "good").where("doc_id % 5 = 0"), "doc_id")
+    right = {(r.lang, r.good): r.right for r in held_out.groupBy("lang", "good").agg(
+        F.avg((F.col("kept") == F.col("good")).cast("int")).alias("right")).collect()}
+    assert len(right) == 8 and min(right.values()) > 0.75, right
