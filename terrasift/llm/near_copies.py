@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.llm.mapped_tables import take_lists
@@ -36,6 +36,8 @@ KEPT_BITS = 4
 #: Pairs whose estimate is this far below the threshold (five standard errors) aren't compared.
 ESTIMATE_MARGIN = 0.2
 FAMILY_BLOCK = 2000
+#: Classes, and shingles, of the larger blocks in which the rest of a family meets.
+REST_BLOCK, REST_SHINGLES = 20_000, 4_000_000
 #: One class in so many of a large family meets others of its kind in the next round of blocks.
 GATHERED = 50
 #: Shingles that one task of the comparison handles, about.
@@ -205,13 +207,18 @@ def _between_groups(families: DataFrame, links: DataFrame, classes: DataFrame) -
     large = families.groupBy("family").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > FAMILY_BLOCK)
     if large.isEmpty():
         return None
-    members = (families.join(large, "family").join(_components(links), "id", "left")
-               .select("id", "family", "n", F.coalesce("component", "id").alias("group")).checkpoint())
-    main = (members.groupBy("family", "n", "group").agg(F.count(F.lit(1)).alias("size")).groupBy("family", "n")
-            .agg(F.max(F.struct("size", "group")).alias("main"))
-            .select("family", F.col("main.group").alias("main"), (F.col("n") - F.col("main.size")).alias("others"),
-                    F.ceil(F.col("n") / FAMILY_BLOCK).alias("b"),
-                    F.ceil((F.col("n") - F.col("main.size")) / FAMILY_BLOCK).alias("a")).where("others > 0"))
+    members = (families.join(large, "family").join(_components(links), "id", "left").join(classes.select("id", "n_shingles"), "id")
+               .select("id", "family", "n_shingles", F.coalesce("component", "id").alias("group")).checkpoint())
+
+    def blocks(classes: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(classes / REST_BLOCK, shingles / REST_SHINGLES))
+
+    sizes = members.groupBy("family", "group").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"))
+    main = (sizes.groupBy("family").agg(F.sum("size").alias("n"), F.sum("shingles").alias("s"),
+                                        F.max(F.struct("size", "shingles", "group")).alias("main"))
+            .where("n > main.size")
+            .select("family", F.col("main.group").alias("main"), blocks(F.col("n"), F.col("s")).alias("b"),
+                    blocks(F.col("n") - F.col("main.size"), F.col("s") - F.col("main.shingles")).alias("a")))
     # Each block of the others meets each block of the whole family.
     pairs = F.expr("""array_union(
         transform(sequence(0L, a - 1), i -> i * b + pmod(xxhash64(id), b)),
