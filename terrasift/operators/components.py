@@ -25,39 +25,51 @@ from pyspark.sql import functions as F
 from terrasift.session import require_checkpoint_dir
 
 
-def _undirected(edges: DataFrame, group: str) -> DataFrame:
+#: Edges that one task handles. A round has several shuffles, and each writes a file per task.
+EDGES_PER_TASK = 250_000
+
+
+def _undirected(edges: DataFrame, group: str, tasks: int | None = None) -> DataFrame:
     both = edges.unionByName(edges.select(group, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
+    both = both.where(F.col("src") != F.col("dst"))
+    return both.distinct() if tasks is None else both.coalesce(tasks).distinct().coalesce(tasks)
 
 
-def _large_star(e: DataFrame, group: str) -> DataFrame:
+def _large_star(e: DataFrame, group: str, tasks: int) -> DataFrame:
     # m(u) = min of u and its neighbours; connect every larger neighbour of u to m(u).
     mins = e.groupBy(group, "src").agg(F.min("dst").alias("_m"))
     out = (e.join(mins, [group, "src"]).where(F.col("dst") > F.col("src"))
            .select(group, F.col("dst").alias("src"), F.least("_m", "src").alias("dst")))
-    return _undirected(out, group)
+    return _undirected(out, group, tasks)
 
 
-def _small_star(e: DataFrame, group: str) -> DataFrame:
+def _small_star(e: DataFrame, group: str, tasks: int) -> DataFrame:
     # m = min of u and its smaller neighbours; connect u and those neighbours to m.
     smaller = e.where(F.col("dst") < F.col("src"))
     mins = smaller.groupBy(group, "src").agg(F.min("dst").alias("_m"))
     spokes = smaller.join(mins, [group, "src"]).select(group, F.col("dst").alias("src"),
                                                       F.col("_m").alias("dst"))
     centres = mins.select(group, "src", F.col("_m").alias("dst"))
-    return _undirected(spokes.unionByName(centres), group)
+    return _undirected(spokes.unionByName(centres), group, tasks)
 
 
-def _is_star_forest(e: DataFrame, group: str) -> bool:
+def _is_star_forest(e: DataFrame, group: str, tasks: int) -> bool:
     """True when each component is a star centred on its smallest node (one count)."""
     down = e.where(F.col("dst") < F.col("src"))
-    per_node = down.groupBy(group, "src").agg(F.count(F.lit(1)).alias("_k"), F.min("dst").alias("_m"))
+    per_node = down.groupBy(group, "src").agg(F.count(F.lit(1)).alias("_k"), F.min("dst").alias("_m")).coalesce(tasks)
     has_smaller = per_node.select(group, F.col("src").alias("_m"))
     bad = (per_node.where(F.col("_k") > 1).select(group).limit(1)
            .unionByName(per_node.join(has_smaller, [group, "_m"], "left_semi").select(group).limit(1)))
     return bad.limit(1).count() == 0
 
 
+def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges, checkpointed, in as many tasks as they need; at least two, so that none holds all."""
+    edges = edges.checkpoint(eager=True)
+    tasks = max(2, edges.count() // EDGES_PER_TASK + 1)
+    return edges.coalesce(tasks), tasks
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "aoi_id",
                          max_rounds: int = 100) -> DataFrame:
     """Label every node ``(group, id)`` with the smallest id of its component.
@@ -66,11 +78,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str = "aoi_i
     group, in either direction. Returns ``group, id, component``.
     """
     require_checkpoint_dir(nodes.sparkSession)
-    e = _undirected(edges.select(group, "src", "dst"), group).checkpoint(eager=True)
+    e, tasks = _stored(_undirected(edges.select(group, "src", "dst"), group))
     for _ in range(max_rounds):
-        if _is_star_forest(e, group):
+        if _is_star_forest(e, group, tasks):
             break
-        e = _small_star(_large_star(e, group), group).checkpoint(eager=True)
+        e, tasks = _stored(_small_star(_large_star(e, group, tasks), group, tasks))
     else:
         raise RuntimeError("connected components did not converge")
     # After convergence every component is a star around its smallest node.
