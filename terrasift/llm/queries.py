@@ -22,8 +22,8 @@ def _sha256(column: str) -> Column:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left after removing passages of 13 words seen in an earlier one."""
     kept = word_repeats.drop_repeated_passages(documents(spark, data_dir).select("doc_id", "text"))
-    return kept.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "n_spans",
-                       _sha256("kept").alias("kept_sha256"))
+    return kept.select("doc_id", F.col("n_units").alias("n_words"), "n_removed",
+                       _sha256("kept").alias("kept_sha256"), "n_spans")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,15 @@ def model_scores(spark: SparkSession, data_dir: str, folds: int = 7, held_out_fo
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
     docs = documents(spark, data_dir).select("doc_id", "text").withColumn("held_out", fold == held_out_fold)
     model = language_model.train(docs.where("not held_out"))
-    return (language_model.score(docs, model).drop("text")
-            .withColumn("train_tokens", F.lit(model.tokens).cast("long")))
+    return language_model.score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each document, and whether the rules keep it."""
-    return quality_rules.judge(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    judged = quality_rules.judge(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:

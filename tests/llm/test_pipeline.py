@@ -31,3 +31,18 @@ def test_stages(spark, tmp_path):
     assert 0.6 * len(cut) < len(mixed) < len(cut) and mixed.items() <= cut.items()
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id: r.text for r in encoded} == mixed and all(len(r.ids) == r.n_tokens > 0 for r in encoded)
+
+
+def test_further_columns_come_through(spark):
+    """Columns named like those that the stages work with keep their values."""
+    rng = random.Random(9)
+    names = ["domain", "quality", "kept", "n_words", "component_id", "n_removed", "budget"]
+    rows = [(i, invented(rng, 150), "en", "s", 900, *(f"{name} {i}" for name in names)) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{name} string" for name in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, "").collect()
+        assert out and all(r[name] == f"{name} {r.doc_id}" for r in out for name in names)
+    last = corpus_pipeline.STAGES[-1][1](spark, docs.withColumnsRenamed({"kept": "ids", "quality": "n_tokens"}), "")
+    assert last.columns.count("ids") == last.columns.count("n_tokens") == 1
+    assert all(len(r.ids) == r.n_tokens > 0 and r.domain == f"domain {r.doc_id}" for r in last.collect())
