@@ -23,6 +23,8 @@ from terrasift.session import require_checkpoint_dir
 #: Tokens of the mixture, as a share of those that reach the stage. Below 1 the weights decide
 #: which sources give way.
 MIX_SHARE = 0.8
+#: Smaller than by default: workers of this stage share an executor with what earlier ones hold.
+STRING_BUCKET_BYTES = 1 << 20
 
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -58,7 +60,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 50 bytes that an earlier document holds. What a cut leaves of a character
     of several bytes goes too, and so do replacement characters. Null becomes an empty text."""
-    kept = suffix_repeats.drop_repeated_strings(docs)
+    kept = suffix_repeats.drop_repeated_strings(docs, bucket_bytes=STRING_BUCKET_BYTES)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

@@ -356,19 +356,21 @@ def _cutter(w: Windows, id_col: str, text_col: str, result: list[str], dictionar
     return cut
 
 
-def drop_repeats(docs: DataFrame, w: Windows, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeats(docs: DataFrame, w: Windows, id_col: str = "doc_id", text_col: str = "text",
+                 bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Remove the units covered by a window that also starts in a document with a smaller id.
 
     Windows are judged on the input, not on what is left. Returns the input's columns
     without the text, plus ``n_units``, ``n_removed``, ``n_spans`` (maximal removed runs)
     and ``kept`` (UTF-8 bytes; words joined by one space). Input columns with these names
     are replaced. A null text counts as empty, a null id as later than every other id;
-    rows that share an id never remove each other's text.
+    rows that share an id never remove each other's text. Smaller buckets take less memory of a
+    worker and more disk.
     """
     result = ["n_units", "n_removed", "n_spans", "kept"]
     docs = docs.drop(*result)
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-    blocks, buckets = size // BLOCK_BYTES + 1, size // BUCKET_BYTES + 1
+    blocks, buckets = size // BLOCK_BYTES + 1, size // bucket_bytes + 1
     dictionary = _dictionary(docs, text_col)
     docs = _compressed(in_blocks(docs, blocks, id_col, text_col), text_col, dictionary)
     found = (docs.groupBy(BLOCK).applyInArrow(_packer(w, id_col, text_col, buckets, dictionary), _PACKED)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from terrasift.llm.repeats import Windows, drop_repeats, repeated, units_of, whole_windows
+from terrasift.llm.repeats import BUCKET_BYTES, Windows, drop_repeats, repeated, units_of, whole_windows
 from terrasift.llm.text_arrays import Texts, byte_values, powers, prefix_hash, sliding_hash
 from terrasift.llm.word_repeats import group_minimum
 
@@ -109,8 +109,8 @@ def match_suffixes(texts: Texts, low: np.ndarray, w: Windows):
 
 
 def drop_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
+                          text_col: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts in a document
     with a smaller id; see ``drop_repeats`` for the columns and for odd rows."""
     w = Windows("byte", window, min(GRAM_BYTES, window), match_suffixes)
-    return drop_repeats(docs, w, id_col, text_col)
+    return drop_repeats(docs, w, id_col, text_col, bucket_bytes)
