@@ -6,8 +6,9 @@ training. In each round, each view labels the unlabelled documents it is sure of
 other view learns from them. At the end the calibrated log-odds of both views add up to the
 score of every document.
 
-Fitting uses samples of about ``SAMPLE_ROWS`` labelled and as many unlabelled documents,
-drawn by a hash of id and text; scoring covers all documents.
+About ``SAMPLE_ROWS`` labelled documents, drawn by a hash of the id, are fetched to fit the
+weights. All other documents are unlabelled ones to learn from: each round takes the next share
+of them and counts, in Spark, how many documents of either class hold each feature.
 """
 
 from __future__ import annotations
@@ -96,6 +97,15 @@ def logistic(x: np.ndarray, good: np.ndarray, penalty: float, rounds: int = 80)
     return fit.astype(float)
 
 
+def _telling(counts: np.ndarray) -> np.ndarray:
+    """The buckets whose share of documents differs most significantly between the classes."""
+    n = np.maximum(counts[:, -1], 1)
+    both = (counts[:, :-1].sum(axis=0) + 1) / (n.sum() + 2)
+    apart = np.abs(counts[1, :-1] / n[1] - counts[0, :-1] / n[0]) / np.sqrt(both * (1 - both) * (1 / n).sum())
+    most = np.argsort(-apart, kind="stable")[:MOST_FEATURES]
+    return most[apart[most] > SIGNIFICANT]
+
+
 @dataclass
 class View:
     """A logistic classifier over sets of buckets, with a calibrated score."""
@@ -106,25 +116,34 @@ class View:
     offset: float = 0.0
 
     @classmethod
-    def fit(cls, flat: np.ndarray, count: np.ndarray, good: np.ndarray, buckets: int) -> View:
-        """Fit on the buckets that set the classes apart most significantly."""
-        of = np.repeat(good, count)
-        yes, no = (np.bincount(flat[of == c], minlength=buckets) for c in (True, False))
-        n_yes, n_no = max(good.sum(), 1), max((~good).sum(), 1)
-        both = (yes + no + 1) / (n_yes + n_no + 2)
-        error = np.sqrt(both * (1 - both) * (1 / n_yes + 1 / n_no))
-        apart = np.abs(yes / n_yes - no / n_no) / error
-        chosen = np.argsort(-apart, kind="stable")[:MOST_FEATURES]
-        chosen = chosen[apart[chosen] > SIGNIFICANT]
+    def fit(cls, flat: np.ndarray, count: np.ndarray, good: np.ndarray, told: np.ndarray) -> View:
+        """Fit on the buckets that set the labelled classes apart most significantly. ``told``
+        counts the documents that the other view labelled, bad and good, per bucket and in all
+        (last). What they say about a text is one further input, so labels decide its weight."""
+        buckets = told.shape[1] - 1
+        own = np.zeros_like(told)
+        for c in (0, 1):
+            own[c, :-1] = np.bincount(flat[np.repeat(good == c, count)], minlength=buckets)
+            own[c, -1] = (good == c).sum()
+        chosen = _telling(own)
         place = np.full(buckets, -1)
         place[chosen] = np.arange(len(chosen))
         row, column = np.repeat(np.arange(len(count)), count), place[flat]
-        x = np.zeros((len(count), len(chosen) + 1), np.float32)
+        x = np.zeros((len(count), len(chosen) + 2), np.float32)
         x[:, -1] = 1
         x[row[column >= 0], column[column >= 0]] = 1
+        hint = np.zeros(buckets)
+        if told[:, -1].any():
+            both = own + told
+            at = _telling(both)
+            share = (both[:, at] + 1) / (both[:, -1:] + 2)
+            hint[at] = np.log(share[1] / share[0])
+            said = np.bincount(row, hint[flat], minlength=len(count))
+            hint /= max(float(said.std()), 1e-9) if len(said) else 1.0
+            x[:, -2] = np.bincount(row, hint[flat], minlength=len(count))
         found = logistic(x, good, 0.3)
-        weights = np.zeros(buckets)
-        weights[chosen] = found[:-1]
+        weights = found[-2] * hint
+        weights[chosen] += found[:-2]
         return cls(weights, float(found[-1]))
 
     def raw(self, flat: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -142,30 +161,6 @@ class View:
         self.slope, self.offset = max(float(fit[0]), 0.0) / scale, float(fit[1])
 
 
-def co_train(views: list[tuple], good: np.ndarray, labelled: np.ndarray, rounds: int = ROUNDS) -> list[View]:
-    """Train one classifier per view. ``views`` holds buckets, counts and bucket number of
-    each; ``good`` matters where ``labelled``."""
-    held_back = labelled & (np.cumsum(labelled) % round(1 / CALIBRATION_SHARE) == 0)
-    known = [labelled & ~held_back for _ in views]
-    guess = [good.copy() for _ in views]
-    rows = [lambda at, f=f, c=c: (take_lists(f, (np.cumsum(c) - c)[at], c[at]), c[at]) for f, c, _ in views]
-    at = np.flatnonzero(held_back)
-    for round_ in range(rounds + 1):
-        fitted = []
-        for v in range(len(views)):
-            fitted.append(View.fit(*rows[v](np.flatnonzero(known[v])), guess[v][known[v]], views[v][2]))
-            if len(at):
-                fitted[v].calibrate(*rows[v](at), good[at])
-        for v, view in enumerate(fitted if round_ < rounds else []):
-            other = 1 - v
-            open_ = np.flatnonzero(~known[other] & ~labelled)
-            odds = view.log_odds(*rows[v](open_))
-            sure = open_[np.abs(odds) >= SURE_LOG_ODDS]
-            guess[other][sure] = odds[np.abs(odds) >= SURE_LOG_ODDS] > 0
-            known[other][sure] = True
-    return fitted
-
-
 def _featured(docs: DataFrame, text_col: str) -> DataFrame:
     """The documents with ``page`` and ``words``, their buckets in either view."""
     docs = docs.drop("page", "words")
@@ -195,23 +190,67 @@ def _draw(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*keys), F.lit(1_000_000)) < share).dropDuplicates(keys)
 
 
+def count_sure(docs: DataFrame, views: list[View], text_col: str = "text") -> list[np.ndarray]:
+    """For each view, the documents that the other one is sure of: bad and good ones, per bucket
+    and in all (last)."""
+    sizes = [len(view.weights) for view in views]
+    docs = docs.drop("page")
+    pages = with_measures(docs, text_col).select(text_col, page_features(docs.columns).alias("page"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros((2, size + 1), np.int64) for size in sizes]
+        for batch in batches:
+            for lo, texts in flat_texts(batch.column(0)).pieces():
+                page = batch.column(1).slice(lo, len(texts))
+                features = text_features(texts), (page.flatten().to_numpy(), page.value_lengths().to_numpy())
+                odds = [view.log_odds(*f) for view, f in zip(views, features)]
+                for (flat, per_text), other, table in zip(features, odds[::-1], counts):
+                    for c, sure in enumerate((other <= -SURE_LOG_ODDS, other >= SURE_LOG_ODDS)):
+                        table[c, :-1] += np.bincount(flat[np.repeat(sure, per_text)], minlength=table.shape[1] - 1)
+                        table[c, -1] += sure.sum()
+        for v, table in enumerate(counts):
+            held = np.flatnonzero(table.any(axis=0))
+            yield pa.RecordBatch.from_pydict({"view": pa.array(np.full(len(held), v)), "bucket": pa.array(held),
+                                              "bad": pa.array(table[0, held]), "good": pa.array(table[1, held])})
+
+    sums = (pages.mapInArrow(count, "view long, bucket long, bad long, good long")
+            .groupBy("view", "bucket").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())
+    view, bucket, bad, good = (sums[c].to_numpy() for c in ("view", "bucket", "bad", "good"))
+    told = [np.zeros((2, size + 1), np.int64) for size in sizes]
+    for v, table in enumerate(told):
+        table[:, bucket[view == v]] = bad[view == v], good[view == v]
+    return told
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        sample_rows: int = SAMPLE_ROWS) -> tuple[list[View], float]:
-    """Co-train on about ``sample_rows`` labelled and as many unlabelled documents. ``labels``
-    has the id and ``good``; rows where either is null are ignored. Returns the views and the
-    log-odds of a good document among the labels."""
-    labels = labels.select(id_col, "good").dropna().dropDuplicates([id_col])
-    sample = _draw(docs.drop("good"), [id_col, text_col], 2 * sample_rows).join(labels, id_col, "left").where("good is null")
-    known = docs.drop("good").join(_draw(labels, [id_col], sample_rows), id_col).dropDuplicates([id_col])
-    place = F.xxhash64(id_col, text_col).alias("place")  # rows arrive in any order
+        sample_rows: int = SAMPLE_ROWS, rounds: int = ROUNDS) -> tuple[list[View], float]:
+    """Co-train on about ``sample_rows`` labelled documents and all others. ``labels`` has the id
+    and ``good``; rows where either is null are ignored. Returns the views and the log-odds of a
+    good document among the labels."""
+    docs = docs.drop("good")
+    drawn = F.broadcast(_draw(labels.select(id_col, "good").dropna().dropDuplicates([id_col]), [id_col], sample_rows))
+    known = docs.join(drawn, id_col).dropDuplicates([id_col])
     # Fetched as packed arrays: a list of Python numbers takes ten times the memory.
-    rows = pa.concat_tables(_featured(part, text_col).select("good", "page", "words", place).toArrow().sort_by("place")
-                            for part in (known, sample))
-    labelled = rows["good"].is_valid().to_numpy()
-    good = rows["good"].fill_null(False).to_numpy()
-    n, n_good = int(labelled.sum()), int(good.sum())
-    views = co_train([(*_flat(rows, "words"), TEXT_BUCKETS), (*_flat(rows, "page"), PAGE_BUCKETS)], good, labelled)
-    return views, float(np.log((n_good + 1) / (n - n_good + 1)))
+    rows = (_featured(known, text_col).select("good", "page", "words", F.xxhash64(id_col, text_col).alias("place"))
+            .toArrow().sort_by("place"))  # rows arrive in any order
+    good = rows["good"].to_numpy().astype(bool)
+    features = [_flat(rows, "words"), _flat(rows, "page")]
+    held_back = np.arange(1, len(good) + 1) % round(1 / CALIBRATION_SHARE) == 0
+
+    others = docs.join(drawn, id_col, "left_anti")
+    share = F.pmod(F.xxhash64(id_col, text_col), F.lit(max(rounds, 1)))
+    told = [np.zeros((2, size + 1), np.int64) for size in (TEXT_BUCKETS, PAGE_BUCKETS)]
+    for round_ in range(rounds + 1):
+        views = []
+        for (flat, count), heard in zip(features, told):
+            of = [(take_lists(flat, (np.cumsum(count) - count)[at], count[at]), count[at], good[at])
+                  for at in (np.flatnonzero(~held_back), np.flatnonzero(held_back))]
+            views.append(View.fit(*of[0], heard))
+            if held_back.any():
+                views[-1].calibrate(*of[1])
+        if round_ < rounds:
+            told = [a + b for a, b in zip(told, count_sure(others.where(share == round_), views, text_col))]
+    return views, float(np.log((good.sum() + 1) / ((~good).sum() + 1)))
 
 
 def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

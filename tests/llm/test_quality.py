@@ -73,12 +73,26 @@ def test_classifier_odd_rows(spark):
 
 @pytest.mark.parametrize("doc_id", [None, 0])
 def test_rows_that_share_an_id_do_not_fill_the_sample(spark, monkeypatch, doc_id):
-    fitted_on, co_train = [], quality_classifier.co_train
-    monkeypatch.setattr(quality_classifier, "co_train", lambda views, good, labelled: fitted_on.append(len(good)) or co_train(views, good, labelled))
+    fitted_on, fit = [], quality_classifier.View.fit
+    monkeypatch.setattr(quality_classifier.View, "fit", lambda flat, count, *more: fitted_on.append(len(count)) or fit(flat, count, *more))
     rows = [(doc_id, f"text {i}") for i in range(2000)] + [(doc_id, None)] * 1000
     labels = spark.createDataFrame([(0, True), (1, False)], "doc_id long, good boolean")
     quality_classifier.fit(spark.createDataFrame(rows, "doc_id long, text string"), labels, sample_rows=20)
-    assert fitted_on[0] < 100
+    assert max(fitted_on) < 100
+
+
+def test_views_learn_from_every_document_the_other_is_sure_of(spark):
+    # Made-up texts. One view is sure that those with "awful" are bad, the other that all are good.
+    texts = [f"word{i % 7} {'awful' if i % 3 == 0 else 'fine'}" for i in range(900)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    flat, count = quality_classifier.text_features(flat_texts(pa.array(texts)))
+    of = np.split(flat, np.cumsum(count)[:-1])
+    weights = np.zeros(quality_classifier.TEXT_BUCKETS)
+    weights[np.setdiff1d(of[0], of[7])] = -9.0
+    words, page = quality_classifier.View(weights), quality_classifier.View(np.zeros(quality_classifier.PAGE_BUCKETS), 9.0)
+    by_page, by_words = quality_classifier.count_sure(docs, [words, page])
+    assert by_page[:, -1].tolist() == [0, 902] and by_words[:, -1].tolist() == [300, 0]
+    assert (by_page[1, :-1] == np.bincount(flat, minlength=quality_classifier.TEXT_BUCKETS)).all()
 
 
 def test_forms_of_a_word_share_features():
