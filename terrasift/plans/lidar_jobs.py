@@ -61,11 +61,13 @@ def granule_search(spark: SparkSession, data_dir: str, product: str = LIDAR_PROD
     return granules_for_aois(t.aois, g).select("aoi_id", "granule_id", "path", "acquired_at")
 
 
-def shots_from_granules(aois: DataFrame, granules: DataFrame, beams: DataFrame) -> DataFrame:
+def shots_from_granules(aois: DataFrame, granules: DataFrame, beams: DataFrame,
+                        more: tuple[str, ...] = ()) -> DataFrame:
     """Good shots inside each valid AOI from the lidar files whose footprint meets it.
 
     A shot inside two AOIs appears under each; identical shots are all kept; NaN rh95 is
-    kept, and shots whose profile is too short are dropped.
+    kept, and shots whose profile is too short are dropped. ``more`` names further columns
+    to keep, such as ``granule_id``.
     """
     files = lidar_granules(granules, LIDAR_PRODUCT, LIDAR_VERSION, LIDAR_SUFFIXES)
     pairs = granules_for_aois(aois, files).select(
@@ -76,7 +78,7 @@ def shots_from_granules(aois: DataFrame, granules: DataFrame, beams: DataFrame)
     usable = shots.where(F.col("rh_len") > 95).where(F.col("quality_flag") >= 1)
     return (usable.join(pairs, "granule_id")
             .where(inside_box())
-            .select(*[F.col(c).cast(SHOTS[c].dataType) for c in SHOT_COLS]))
+            .select(*[F.col(c).cast(SHOTS[c].dataType) for c in SHOT_COLS], *more))
 
 
 def ingest_shots(spark: SparkSession, data_dir: str) -> DataFrame:
