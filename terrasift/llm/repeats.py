@@ -34,6 +34,10 @@ from terrasift.llm.text_arrays import (
 BLOCK_BYTES = 2 << 20
 #: Text per bucket. Its packed strings hold three to five times as many bytes.
 BUCKET_BYTES = 2 << 20
+#: Text of a block that is hashed at once.
+PIECE_BYTES = 256 << 10
+#: Packed strings that are matched at once, so that a bucket takes less memory.
+MATCHED_BYTES = 1 << 20
 #: Low bits that hold a unit's place in its block; a block has fewer than 2**31 bytes.
 PLACE = np.uint64(2**31 - 1)
 #: Bits of a minimiser that travel with its strings, to tell minimisers of a bucket apart.
@@ -89,8 +93,20 @@ def _strings(texts: Texts, w: Windows):
     """The block's packed strings: units, first and last window of each, its minimiser and
     the number of its distinct string."""
     units = units_of(texts, w.unit)
-    if len(units.start) < w.size:
-        return units, *(np.zeros(0, np.int64),) * 2, np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2
+    of_text = np.concatenate(([0], np.cumsum(units.per_text)))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+    for lo, piece in texts.pieces(PIECE_BYTES):  # hashes take many times the memory of their texts
+        at, skipped = slice(of_text[lo], of_text[lo + len(piece)]), int(texts.offsets[lo])
+        own = Words(units.start[at] - skipped, units.stop[at] - skipped, units.text[at], units.per_text[lo : lo + len(piece)])
+        if len(own.start) >= w.size:
+            first, last, *hashes = _strings_of_piece(piece, own, w)
+            found.append((first + at.start, last + at.start, *hashes))
+    first, last, least, hashes = (np.concatenate(part) for part in zip(*found))
+    return units, first, last, least, *_distinct(hashes)
+
+
+def _strings_of_piece(texts: Texts, units: Words, w: Windows) -> tuple[np.ndarray, ...]:
+    """First and last window, minimiser and hash of each packed string."""
     prefix = prefix_hash(unit_hashes(texts, units, w.unit))
     grams = sliding_hash(prefix, w.gram)
     # The place of a gram fills the low bits, so the last of equal grams is the minimiser: it
@@ -101,13 +117,14 @@ def _strings(texts: Texts, w: Windows):
     joined = whole[1:] & whole[:-1] & (place[1:] == place[:-1])
     first = np.flatnonzero(whole & ~np.concatenate(([False], joined)))
     last = np.flatnonzero(whole & ~np.concatenate((joined, [False])))
-    example, number = _distinct(range_hash(prefix, first, last + w.size))
-    return units, first, last, grams[place[first]], example, number
+    return first, last, grams[place[first]], range_hash(prefix, first, last + w.size)
 
 
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First occurrence of each distinct value, in order of occurrence, and the number of
     its value for each occurrence."""
+    if not len(hashes):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     order = np.argsort(hashes, kind="stable")
     new = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
     start = np.zeros(len(hashes), np.int64)
@@ -237,8 +254,8 @@ def _packer(w: Windows, id_col: str, text_col: str, buckets: int, dictionary: by
 
 
 def _unpack(table: pa.Table, dictionary: bytes):
-    """The bucket's strings that can hold a repeat: bytes, number, smallest and largest id and
-    row of each."""
+    """The bucket's strings that can hold a repeat: bytes, number, smallest and largest id, row and
+    tag of each."""
     plain, codec = zstandard.ZstdDecompressor(), zstandard.ZstdDecompressor(**_with_dictionary(dictionary))
     heads, tags, strings = [], [], []
     for n, head, packed in zip(*(table[c].to_pylist() for c in ("n", "head", "packed"))):
@@ -247,17 +264,29 @@ def _unpack(table: pa.Table, dictionary: bytes):
         tags.append(tag)
         strings.append(codec.decompress(packed))
     # A minimiser that came with one string of one document holds no repeat.
-    shared = repeated(np.concatenate(tags))
+    tags = np.concatenate(tags)
+    shared, kept = repeated(tags), []
     found, row, at = [], [], 0
     for i, (head, raw) in enumerate(zip(heads, strings)):
         keep = np.flatnonzero(shared[at : at + head.shape[1]] | (head[3] > 0))
         stop = np.cumsum(head[1])[keep]
         found += [raw[a:b] for a, b in zip((stop - head[1, keep]).tolist(), stop.tolist())]
         row.append(np.full(len(keep), i))
+        kept.append(tags[at + keep])
         at += head.shape[1]
         heads[i] = head[:, keep]
     number, _, low, spread = np.concatenate(heads, axis=1)
-    return found, number, low, low + spread, np.concatenate(row)
+    return found, number, low, low + spread, np.concatenate(row), np.concatenate(kept)
+
+
+def _by_tag(strings: list[bytes], tag: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of the strings in groups of about ``MATCHED_BYTES``. Equal windows share their
+    minimiser, so strings with one tag stay together and groups have no repeat in common."""
+    order = np.argsort(tag, kind="stable")
+    ends = np.cumsum([len(strings[i]) for i in order])
+    first = np.flatnonzero(np.diff(tag[order].astype(np.int64), prepend=-1))
+    group = np.concatenate(([0], ends))[first] // MATCHED_BYTES
+    yield from np.split(order, first[1:][np.diff(group) > 0])
 
 
 def _per_key(keys: np.ndarray, wanted: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -283,8 +312,8 @@ def _runs(string: np.ndarray, window: np.ndarray, earliest: np.ndarray) -> np.nd
 
 
 def _finder(w: Windows, dictionary: bytes):
-    def find(table: pa.Table) -> pa.Table:
-        strings, number, low, high, row = _unpack(table, dictionary)
+    def match(strings: list[bytes], low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of windows that start earlier than in some holder of a string, and that string."""
         # Copies of one string count once; all its windows start where its first copy does.
         seen: dict[bytes, int] = {}
         copy_of = np.array([seen.setdefault(s, len(seen)) for s in strings], np.int64)
@@ -299,10 +328,18 @@ def _finder(w: Windows, dictionary: bytes):
         runs = np.concatenate((whole, _runs(string[lower], window[lower], earliest[lower])))
         run, copy = _per_key(copy_of, runs["string"], len(seen))
         useful = runs["earliest"][run] < high[copy]
-        runs, copy = runs[run[useful]], copy[useful]
-        runs["string"] = number[copy]
-        order = np.argsort(row[copy], kind="stable")
-        runs, row = runs[order], row[copy][order]
+        return runs[run[useful]], copy[useful]
+
+    def find(table: pa.Table) -> pa.Table:
+        strings, number, low, high, row, tag = _unpack(table, dictionary)
+        found = []
+        for at in _by_tag(strings, tag):
+            runs, copy = match([strings[i] for i in at], low[at], high[at])
+            runs["string"] = number[at[copy]]
+            found.append((runs, row[at[copy]]))
+        runs, row = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(row, kind="stable")
+        runs, row = runs[order], row[order]
         cuts = np.append(np.flatnonzero(np.diff(row, prepend=-1)), len(row))
         blocks = table[BLOCK].to_numpy()
         return pa.table({BLOCK: pa.array(blocks[row[cuts[:-1]]], pa.int64()),
@@ -356,21 +393,19 @@ def _cutter(w: Windows, id_col: str, text_col: str, result: list[str], dictionar
     return cut
 
 
-def drop_repeats(docs: DataFrame, w: Windows, id_col: str = "doc_id", text_col: str = "text",
-                 bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def drop_repeats(docs: DataFrame, w: Windows, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove the units covered by a window that also starts in a document with a smaller id.
 
     Windows are judged on the input, not on what is left. Returns the input's columns
     without the text, plus ``n_units``, ``n_removed``, ``n_spans`` (maximal removed runs)
     and ``kept`` (UTF-8 bytes; words joined by one space). Input columns with these names
     are replaced. A null text counts as empty, a null id as later than every other id;
-    rows that share an id never remove each other's text. Smaller buckets take less memory of a
-    worker and more disk.
+    rows that share an id never remove each other's text.
     """
     result = ["n_units", "n_removed", "n_spans", "kept"]
     docs = docs.drop(*result)
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-    blocks, buckets = size // BLOCK_BYTES + 1, size // bucket_bytes + 1
+    blocks, buckets = size // BLOCK_BYTES + 1, size // BUCKET_BYTES + 1
     dictionary = _dictionary(docs, text_col)
     docs = _compressed(in_blocks(docs, blocks, id_col, text_col), text_col, dictionary)
     found = (docs.groupBy(BLOCK).applyInArrow(_packer(w, id_col, text_col, buckets, dictionary), _PACKED)
