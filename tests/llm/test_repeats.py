@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+import zstandard
 
 from terrasift.llm import repeats
-from terrasift.llm.suffix_repeats import SuffixOrder, drop_repeated_strings
+from terrasift.llm.suffix_repeats import SuffixOrder, drop_repeated_strings, match_suffixes
 from terrasift.llm.word_repeats import drop_repeated_passages, match_sorted
 
 
@@ -86,3 +87,20 @@ def test_suffix_order():
     got = SuffixOrder(data, 12).mergesort(at)
     raw = data.tobytes()
     assert got.tolist() == sorted(at.tolist(), key=lambda i: (raw[i:i + 12], i))
+
+
+@pytest.mark.parametrize("w", [repeats.Windows("byte", 50, 10, match_suffixes),
+                               repeats.Windows("word", 13, 4, match_sorted)])
+def test_work_in_pieces_changes_nothing(monkeypatch, made_up_rows, w):
+    codec = zstandard.ZstdCompressor()
+    rows = pa.table({"doc_id": [i for i, _ in made_up_rows], repeats.BLOCK: [0] * len(made_up_rows),
+                     "text": pa.array([None if t is None else codec.compress(t.encode()) for _, t in made_up_rows], pa.binary())})
+
+    def runs(piece_bytes, matched_bytes):
+        monkeypatch.setattr(repeats, "PIECE_BYTES", piece_bytes)
+        monkeypatch.setattr(repeats, "MATCHED_BYTES", matched_bytes)
+        found = repeats._finder(w, b"")(repeats._packer(w, "doc_id", "text", 1, b"")(rows))
+        return sorted(np.frombuffer(b"".join(found["runs"].to_pylist()), repeats._RUN).tolist())
+
+    whole = runs(1 << 30, 1 << 30)
+    assert whole and runs(300, 200) == whole
