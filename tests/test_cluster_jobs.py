@@ -142,6 +142,32 @@ def test_nearest_neighbor_matches_brute_force(spark):
         assert totals[aoi] == s["n"]
 
 
+def test_neighbour_counts_send_each_point_about_once(spark, capsys):
+    """No join repeats points for each square that they may be close to."""
+    kj.eps_neighbors(spark, data_dir("sf0.01")).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("most", [100, 100_000])
+def test_counts_in_tiles_equal_all_pairs(spark, monkeypatch, most):
+    from terrasift.operators import tiles
+
+    # At the smaller size some tiles are too crowded for one task.
+    monkeypatch.setattr(tiles, "TILE_POINTS", most)
+    monkeypatch.setattr(tiles, "MEASURED", 500)
+    rng = np.random.default_rng(most)
+    xy = np.vstack((rng.normal(0, 3, (150, 2)), rng.uniform(-100, 100, (150, 2)), np.repeat([[20.0, 20.0]], 9, 0),
+                    [(x, y) for x in range(30, 51, 5) for y in range(30, 51, 5)]))
+    rows = [(g, i, float(x), float(y)) for g in (1, 2) for i, (x, y) in enumerate(xy) if g == 1 or i % 3]
+    points = spark.createDataFrame([*rows, (1, -1, None, 5.0)], "aoi_id int, k int, x double, y double")
+    counts = {(r.aoi_id, r.k): r.neighbors for r in tiles.count_within_radius(points, ["k"], 5.0).collect()}
+    assert counts.pop((1, -1)) == 0
+    near = np.sqrt(((xy[:, None] - xy[None]) ** 2).sum(-1)) <= 5.0
+    third = np.arange(len(xy)) % 3 > 0
+    assert counts == {(g, i): near[i][third | (g == 1)].sum() for g, i, *_ in rows}
+
+
 @pytest.mark.parametrize("few", [1, 40])
 def test_squares_equal_all_pairs_on_uneven_ground(spark, monkeypatch, few):
     from terrasift.operators import squares
