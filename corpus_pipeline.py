@@ -74,8 +74,7 @@ def encode_as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Add each document's token ids and their number; ``text`` is what the ids decode to. Null and
     empty texts have no ids. Input columns named ``ids``, ``n_tokens`` or ``decoded`` are replaced or dropped."""
     docs = docs.drop("ids", "n_tokens", "decoded")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs).drop("text"))
-    return (decoded.withColumnRenamed("decoded", "text").withColumn("n_tokens", F.size("ids"))
+    return (bpe.encode_and_decode(docs).withColumnRenamed("decoded", "text").withColumn("n_tokens", F.size("ids"))
             .select(*docs.columns, "ids", "n_tokens"))
 
 

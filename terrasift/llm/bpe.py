@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,8 @@ PIECE_BYTES = 1 << 20
 WORDS_AT_ONCE = 10_000
 #: Texts decoded together.
 ROWS_AT_ONCE = 1_000
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+_IDS, _DECODED = T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())
 
 
 class WordEncoder:
@@ -175,15 +177,12 @@ def _look_up(words: pa.Array, folder: str, parts: int, encoder: WordEncoder):
     return np.concatenate([np.zeros(0, np.int32), *flat]), start, count
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str | None = None, text_col: str = "text") -> DataFrame:
-    """Add ``ids``, each text's token ids without begin and end tokens.
-
-    Strings of added tokens inside a text become those tokens, as the tokenizer does by
-    default. Null and empty texts have no ids. An input column named ``ids`` is replaced.
-    """
+def _read(tokenizer_path: str | None) -> str:
     with open(tokenizer_path or default_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
-        tokenizer_json = file.read()
-    docs = docs.drop("ids")
+        return file.read()
+
+
+def _id_joiner(docs: DataFrame, tokenizer_json: str, text_col: str) -> Batches:
     names = docs.columns
     folder, parts = word_table(docs, tokenizer_json, text_col)
 
@@ -202,7 +201,30 @@ def encode_texts(docs: DataFrame, tokenizer_path: str | None = None, text_col: s
                 done += len(texts)
                 yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*names, "ids"])
 
-    return docs.mapInArrow(join_ids, T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return join_ids
+
+
+def _piece_joiner(tokenizer_json: str, ids_col: str) -> Batches:
+    pieces = dict(enumerate(WordEncoder(tokenizer_json).piece_bytes()))
+
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(lo, ROWS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, ROWS_AT_ONCE)):
+            texts = [b"".join([pieces.get(i, b"") for i in ids.values.to_numpy(zero_copy_only=False).tolist()]
+                              if ids.is_valid else ()).decode("utf-8", "replace")
+                     for ids in batch.column(batch.schema.names.index(ids_col))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
+    return join_pieces
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str | None = None, text_col: str = "text") -> DataFrame:
+    """Add ``ids``, each text's token ids without begin and end tokens.
+
+    Strings of added tokens inside a text become those tokens, as the tokenizer does by
+    default. Null and empty texts have no ids. An input column named ``ids`` is replaced.
+    """
+    docs = docs.drop("ids")
+    return docs.mapInArrow(_id_joiner(docs, _read(tokenizer_path), text_col), T.StructType([*docs.schema, _IDS]))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None, ids_col: str = "ids") -> DataFrame:
@@ -211,16 +233,20 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None, ids_col: s
     Bytes that aren't UTF-8 become replacement characters; a null list gives an empty text,
     and ids outside the vocabulary give nothing. An input column named ``decoded`` is replaced.
     """
-    with open(tokenizer_path or default_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
-        pieces = dict(enumerate(WordEncoder(file.read()).piece_bytes()))
     encoded = encoded.drop("decoded")
-    names = encoded.columns
+    return encoded.mapInArrow(_piece_joiner(_read(tokenizer_path), ids_col), T.StructType([*encoded.schema, _DECODED]))
 
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(lo, ROWS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, ROWS_AT_ONCE)):
-            texts = [b"".join([pieces.get(i, b"") for i in ids.values.to_numpy(zero_copy_only=False).tolist()]
-                              if ids.is_valid else ()).decode("utf-8", "replace")
-                     for ids in batch.column(names.index(ids_col))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "decoded"])
 
-    return encoded.mapInArrow(join_pieces, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
+def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None, text_col: str = "text") -> DataFrame:
+    """Replace the texts by ``ids`` and ``decoded``, as ``encode_texts`` and ``decode_ids`` make them.
+
+    One Python worker does both for a task. With one call after the other each task has two, which
+    stay with the executor for later jobs and take its memory.
+    """
+    docs, tokenizer_json = docs.drop("ids", "decoded"), _read(tokenizer_path)
+    join_ids, join_pieces = _id_joiner(docs, tokenizer_json, text_col), _piece_joiner(tokenizer_json, "ids")
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return join_pieces(b.drop_columns([text_col]) for b in join_ids(batches))
+
+    return docs.mapInArrow(both, T.StructType([*docs.drop(text_col).schema, _IDS, _DECODED]))

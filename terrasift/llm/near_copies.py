@@ -253,7 +253,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     in_bands = classes.select("id", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.min("id").alias("dst"), F.max("id").alias("_max")).where("dst < _max")
     candidates = in_bands.join(shared, "band").where("id > dst").select(F.col("id").alias("src"), "dst").distinct()
-    families = _components(candidates).withColumnRenamed("component", "family")
+    # Stored once: every step from here on reads the families.
+    families = _components(candidates).withColumnRenamed("component", "family").checkpoint()
 
     links = _links(blocks_of_families(families), classes, texts).checkpoint()
     rest = _between_groups(families, links, classes)

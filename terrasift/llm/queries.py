@@ -35,11 +35,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its token ids and of the text decoded from them."""
-    encoded = bpe.encode_texts(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    encoded = bpe.encode_and_decode(documents(spark, data_dir).select("doc_id", "text"))
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return bpe.decode_ids(encoded).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                                          F.sha2(ids, 256).alias("ids_sha256"),
-                                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_counts_per_document(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:

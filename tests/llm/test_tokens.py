@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import encode_as_tokens
 from terrasift.llm import bpe, token_counts
 
 # Made-up fragments that meet the edges of words, spaces, special strings and bytes.
@@ -42,6 +43,16 @@ def test_ids_match_the_library_and_decode(spark, texts):
     assert bpe.encode_texts(docs.limit(0)).count() == 0
 
 
+def test_one_worker_encodes_and_decodes(spark, texts, capsys):
+    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "i long, text string, decoded string").repartition(3)
+    both = bpe.encode_and_decode(docs)
+    assert both.columns == ["i", "ids", "decoded"]
+    apart = bpe.decode_ids(bpe.encode_texts(docs).drop("text"))
+    assert sorted(both.collect()) == sorted(apart.select("i", "ids", "decoded").collect())
+    encode_as_tokens(spark, docs.drop("decoded"), "").explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_odd_id_lists_decode(spark):
     lists = spark.createDataFrame([(1, [15496, 999999]), (2, None), (3, []), (4, [127])], "i int, ids array<int>")
     got = {r.i: r.decoded for r in bpe.decode_ids(lists).collect()}
