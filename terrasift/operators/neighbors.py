nn_histogram: search nearest neighbours where the points lie

Symptom: nn_histogram shuffled many times the size of the shots it reads, nearly all of it in the nearest-neighbour search.
Evidence: For 58,015 points it wrote and read 66 MB of shuffle. Each round sent every pending point to nine buckets and all points once more, and ran that join twice, once for the finished points and once for the pending ones.
Fix: Points are dealt once by tiles of eight by eight buckets, with the points just around each tile. The join and the minimum run there without another shuffle, once per round, and only points without a near neighbour travel again. The one table marked for broadcast has a row per AOI and must fit the session's threshold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 804 -> 499 s, shuffle 7.92 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.11 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 445 -> 140 MB; at 6 GB of input CPU 3812 -> 1641 s, shuffle 52.29 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 15.20 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 407 -> 268 MB; with hot keys, at 1 GB of input CPU 756 -> 492 s, shuffle 7.92 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.11 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 445 -> 140 MB.

@@ -5,17 +5,22 @@ meets only the points of its own and the eight surrounding buckets: an equi-join
 ``(aoi_id, bucket)``, then an exact distance test. Work grows with the number of
 close pairs, not with the square of an AOI's size.
 
-The nearest-neighbour search widens its buckets in rounds: a point whose nearest
-candidate lies within the bucket side is final; the others retry with the side doubled
-until it spans the AOI, and a point still alone gets NULL.
+The nearest-neighbour search deals the points by tiles of several buckets. A tile also gets
+the points in the buckets around it, so most points find their nearest there. A point with no
+other within the bucket side visits the tiles within twice that, and so on until the reach spans
+the AOI; a point still alone gets NULL. Only those few travel again, not what they search.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrasift.operators.aoi import broadcast_if_small
 
+#: A tile of the nearest-neighbour search is ``2 ** TILE_LEVEL`` buckets wide.
+TILE_LEVEL = 3
 OFFSETS_3X3 = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
@@ -49,67 +54,67 @@ def within_distance_pairs(left: DataFrame, right: DataFrame, radius: float,
             .where(F.col("distance") <= F.lit(side)))
 
 
+def _in_tiles(points: DataFrame, reach: int, x: str, y: str) -> DataFrame:
+    """Each point once per tile ``_tx, _ty`` that has a bucket up to ``reach`` buckets away from its own."""
+    for c, tile in ((x, "_tx"), (y, "_ty")):
+        bucket = F.floor(F.col(c) / F.col("_h"))
+        points = points.withColumn(tile, F.explode_outer(F.sequence(
+            F.shiftright(bucket - reach, TILE_LEVEL), F.shiftright(bucket + reach, TILE_LEVEL))))
+    return points
+
+
+def _distances(probes: DataFrame, others: DataFrame, reach: int, tile: list[str], key_cols: list[str],
+               x: str, y: str) -> DataFrame:
+    """``probes`` with the distance ``_d`` to each other point of their tile that is at most ``reach``
+    bucket sides away, or once with NULL. The tile is the whole join key, so tables dealt by it stay put."""
+    there = others.select(*(F.col(c).alias("o_" + c) for c in [*tile, *key_cols]), F.col(x).alias("_ox"), F.col(y).alias("_oy"))
+    apart = F.sqrt((F.col(x) - F.col("_ox")) ** 2 + (F.col(y) - F.col("_oy")) ** 2)
+    met, same = apart <= F.col("_h") * reach, F.lit(True)
+    for c in tile:
+        met = met & (F.col(c) == F.col("o_" + c))
+    for k in key_cols:
+        same = same & F.col(k).eqNullSafe(F.col("o_" + k))
+    return probes.join(there, met & ~same, "left").withColumn("_d", apart)
+
+
 def nearest_neighbour(points: DataFrame, key_cols: list[str], x: str, y: str,
                       extent: DataFrame, group: str = "aoi_id", max_rounds: int = 64) -> DataFrame:
     """Distance from each point to its nearest other point of the same group.
 
     ``extent`` has one row per group with ``_diag`` (the group's diagonal) and ``_n``
     (its point count). Keys must identify points; coincident points are separate points
-    at distance 0. Each round reads one count to decide whether to continue.
+    at distance 0. Each round reads one row to decide whether to continue.
     """
-    start = extent.select(group, "_diag",
+    sides = extent.select(group, "_diag",
                           F.greatest(F.col("_diag") / F.sqrt(F.greatest(F.col("_n"), F.lit(1))),
-                                     F.col("_diag") * F.lit(1e-9), F.lit(1e-12)).alias("_h"))
-    # Stored once: every round reads all points.
-    everyone = points.select(group, *key_cols, x, y).checkpoint()
-    pending = everyone.join(start, group)
+                                     F.col("_diag") * F.lit(1e-9), F.lit(1e-12)).alias("_h")).checkpoint()
+    sides = broadcast_if_small(sides, sides.count())
+    tile, keys = [group, "_tx", "_ty"], [group, *key_cols, x, y]
+    home = F.lit(True)
+    for c, t in ((x, "_tx"), (y, "_ty")):
+        home = home & F.shiftright(F.floor(F.col(c) / F.col("_h")), TILE_LEVEL).eqNullSafe(F.col(t))
+    # Kept as dealt by tile (a checkpoint would forget that): every round finds the points where they are.
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = (_in_tiles(points.select(*keys).join(sides, group), 1, x, y)
+             .select(*tile, *key_cols, x, y, home.alias("_home"))
+             .repartition(parts, *tile).persist(StorageLevel.DISK_ONLY))
+    at_home = tiles.where("_home")
+    nearest = _distances(at_home.join(sides, group), tiles, 1, tile, key_cols, x, y).groupBy(*tile, *key_cols, x, y)
     done: DataFrame | None = None
-    for _ in range(max_rounds):
-        pending = pending.checkpoint(eager=True)
-        if pending.limit(1).count() == 0:
-            break
-        cand = _bucket_candidates(pending, everyone, key_cols, x, y, group)
-        best = cand.groupBy(group, *key_cols).agg(F.min("_d").alias("nn"))
-        resolved_now = (pending.join(best, [group, *key_cols], "left")
-                        .withColumn("_final", F.col("nn").isNotNull() & (F.col("nn") <= F.col("_h")))
-                        # Once the side reaches the diagonal every other point was a candidate.
-                        .withColumn("_lone", F.col("_h") >= F.col("_diag")))
-        finished = resolved_now.where(F.col("_final") | F.col("_lone")).select(
-            group, *key_cols, F.when(F.col("_final"), F.col("nn")).alias("nn"))
+    for reach in (2 ** n for n in range(max_rounds)):
+        # Once the reach is the diagonal every other point was a candidate.
+        final = F.col("nn").isNotNull() | (F.col("_h") * reach >= F.col("_diag"))
+        found = (nearest.agg(F.min("_d").alias("nn")).join(sides, group)
+                 .select(*keys, "_h", "nn", final.alias("_final")).checkpoint())
+        finished = found.where("_final").select(group, *key_cols, "nn")
         done = finished if done is None else done.unionByName(finished)
-        done = done.checkpoint(eager=True)
-        pending = (resolved_now.where(~(F.col("_final") | F.col("_lone")))
-                   .select(group, *key_cols, x, y, "_diag", (F.col("_h") * 2).alias("_h")))
-    else:
-        raise RuntimeError("nearest-neighbour search did not finish")
-    if done is None:
-        return points.select(group, *key_cols).withColumn("nn", F.lit(None).cast("double")).limit(0)
-    return done
-
-
-def _bucket_candidates(pending: DataFrame, everyone: DataFrame, key_cols: list[str],
-                       x: str, y: str, group: str) -> DataFrame:
-    """Candidate distances for pending points within their 3 x 3 buckets of side ``_h``."""
-    sides = pending.select(group, "_h").distinct()
-    probes = (pending.select(group, *key_cols, x, y, "_h",
-                             F.floor(F.col(x) / F.col("_h")).alias("_bx"),
-                             F.floor(F.col(y) / F.col("_h")).alias("_by"))
-              .withColumn("_o", _offsets())
-              .withColumn("_bx", F.col("_bx") + F.col("_o.dx"))
-              .withColumn("_by", F.col("_by") + F.col("_o.dy")).drop("_o"))
-    others = everyone.join(sides, group).select(
-        group, *[F.col(k).alias("o_" + k) for k in key_cols],
-        F.col(x).alias("o_x"), F.col(y).alias("o_y"),
-        F.col("_h").alias("o_h"),
-        F.floor(F.col(x) / F.col("_h")).alias("_obx"), F.floor(F.col(y) / F.col("_h")).alias("_oby"))
-    joined = probes.join(others, (probes[group] == others[group]) & (probes["_h"] == others["o_h"])
-                         & (probes["_bx"] == others["_obx"]) & (probes["_by"] == others["_oby"]))
-    same = F.lit(True)
-    for k in key_cols:
-        same = same & F.col(k).eqNullSafe(F.col("o_" + k))
-    return joined.where(~same).select(
-        probes[group].alias(group), *key_cols,
-        F.sqrt((F.col(x) - F.col("o_x")) ** 2 + (F.col(y) - F.col("o_y")) ** 2).alias("_d"))
+        pending = found.where("not _final").select(*keys, "_h")
+        if pending.isEmpty():
+            tiles.unpersist()
+            return done
+        probes = _in_tiles(pending, 2 * reach, x, y)
+        nearest = _distances(probes, at_home, 2 * reach, tile, key_cols, x, y).groupBy(*keys)
+    raise RuntimeError("nearest-neighbour search did not finish")
 
 
 def group_diagonals(points: DataFrame, x: str, y: str, group: str = "aoi_id") -> DataFrame:

@@ -23,6 +23,7 @@ from terrasift.operators.ranking import rank_within_groups, top_n_per_group
 from terrasift.sources.lidar import flatten_beams, profile_rh95
 from terrasift.sources.raster import cells_to_tiles, read_tiles_back
 from terrasift.sources.tables import BEAMS
+from tests.bruteforce import nearest
 
 
 def test_edge_shot_is_kept_but_marks_no_cell(spark):
@@ -102,6 +103,48 @@ def test_nearest_neighbour_line(spark):
     assert nn[(2, 0.0)] is None
 
 
+@pytest.fixture
+def uneven_points(spark):
+    """A dense patch, scattered points, a far one, coincident ones, one without coordinates, and a lone one."""
+    rng = np.random.default_rng(5)
+    xy = np.vstack((rng.normal(0, 0.5, (120, 2)), rng.uniform(-50, 50, (60, 2)), [[900.0, 900.0]], np.repeat([[30.0, -7.0]], 3, 0)))
+    rows = [(g, i, float(x), float(y)) for g in (1, 2) for i, (x, y) in enumerate(xy) if g == 1 or i % 3]
+    odd = [(1, -1, None, 2.0), (3, 0, 5.0, 5.0)]
+    return rows, odd, spark.createDataFrame([*rows, *odd], "aoi_id int, k int, x double, y double")
+
+
+def test_nearest_neighbour_on_uneven_ground(uneven_points):
+    rows, odd, points = uneven_points
+    found = nearest_neighbour(points, ["k"], "x", "y", group_diagonals(points, "x", "y")).collect()
+    assert len(found) == len(rows) + len(odd)
+    got = {(r["aoi_id"], r["k"]): r["nn"] for r in found}
+    assert [got.pop(o[:2]) for o in odd] == [None, None]
+    for g in (1, 2):
+        members = [r for r in rows if r[0] == g]
+        assert [got[r[:2]] for r in members] == nearest(np.array([r[2:] for r in members]))
+
+
+def test_nearest_neighbour_leaves_dealt_points_in_place(spark, uneven_points, monkeypatch):
+    """The first search joins and sums up the points without another shuffle."""
+    _, _, points = uneven_points
+    plans, checkpoint = [], type(points).checkpoint
+
+    def noted(df, *args, **kwargs):
+        stored = checkpoint(df, *args, **kwargs)
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0])
+        return stored
+
+    extent = group_diagonals(points, "x", "y")
+    monkeypatch.setattr(type(points), "checkpoint", noted)
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")  # so few points would be broadcast
+    try:
+        nearest_neighbour(points, ["k"], "x", "y", extent)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    search = next(p for p in plans if "SortMergeJoin" in p)
+    assert "ENSURE_REQUIREMENTS" not in search
+
+
 def test_least_cloudy_counts_unknown_as_101(spark):
     df = spark.createDataFrame([(1, "a", None, 1), (1, "b", 100.0, 2), (1, "c", 7.0, 3)],
                                "aoi_id long, scene_id string, cloud_cover double, d int") \
