nn_stats: rank only the distances near the median

Symptom: nn_stats shuffled every distance twice more to find one median per AOI.
Evidence: For 553,269 points it wrote 63 MB of shuffle and read 66. About 10 MB of that dealt all distances by range and then again by slice to rank them.
Fix: Distances are first counted per AOI and size class. Only those in the classes that hold the middle are ranked, on top of the number of lower ones. The table of classes has one row per AOI and is marked for broadcast only if it fits the session's threshold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 913 -> 479 s, shuffle 7.97 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.11 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 445 -> 140 MB; at 6 GB of input CPU 4180 -> 1860 s, shuffle 52.63 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 15.20 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 407 -> 268 MB; with hot keys, at 1 GB of input CPU 962 -> 577 s, shuffle 7.97 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 445 -> 140 MB.

@@ -7,6 +7,7 @@ sends at most N rows per sub-group and task.
 
 ``above_cut`` comes before either where few of many rows are wanted: it counts rows per bucket
 of values and drops those that can't be among the first, so only the others are sorted.
+``around_middle`` does the same for a median.
 
 ``rank_within_groups`` gives every row its exact 1-based rank in its group. Rows are
 range-partitioned on ``(group, order)``, which splits a large group across tasks;
@@ -20,11 +21,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrasift.operators.aoi import broadcast_if_small
 from terrasift.session import require_checkpoint_dir
 
 DEFAULT_SALTS = 16
 #: Ids per bucket when equal values are told apart by id.
 IDS_PER_BUCKET = 4096
+#: Around the middle, ``2 ** MIDDLE_LEVEL`` buckets of values are one.
+MIDDLE_LEVEL = 6
 
 
 def _value_bucket(value: Column) -> Column:
@@ -64,6 +68,23 @@ def above_cut(df: DataFrame, wanted: Callable[[Column], Column], value: str = "v
             .drop("_bucket", "_ids", "_cut", "_last"))
 
 
+def around_middle(df: DataFrame, value: str, group: str = "aoi_id") -> DataFrame:
+    """Rows that may be the middle one or two of their group by value, with few others.
+
+    ``rows`` is the number of rows in the group and ``below`` that of the lower ones left out.
+    Values are not null.
+    """
+    level = F.shiftright(_value_bucket(F.nanvl(F.col(value), F.lit(float("inf")))), MIDDLE_LEVEL)
+    order = Window.partitionBy(group).orderBy("level")
+    counts = df.groupBy(group, level.alias("level")).agg(F.count(F.lit(1)).alias("n")).withColumns(
+        {"rows": F.sum("n").over(Window.partitionBy(group)), "below": F.sum("n").over(order) - F.col("n")})
+    middle = (counts.where("below < floor(rows / 2) + 1 and below + n >= ceil(rows / 2)").groupBy(group)
+              .agg(F.max("rows").alias("rows"), F.min("below").alias("below"), F.min("level").alias("_low"), F.max("level").alias("_high"))
+              .checkpoint())
+    return (df.join(broadcast_if_small(middle, middle.count()), group)
+            .where(level.between(F.col("_low"), F.col("_high"))).drop("_low", "_high"))
+
+
 def top_n_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], n: int,
                     rank_col: str = "score_rank", salt_col: str | None = None,
                     salts: int = DEFAULT_SALTS) -> DataFrame:

@@ -17,7 +17,7 @@ from terrasift.operators.aoi import low_canopy_points, valid_aois
 from terrasift.operators.dbscan import dbscan
 from terrasift.operators.histogram import equal_width_histogram
 from terrasift.operators.neighbors import group_diagonals, nearest_neighbour
-from terrasift.operators.ranking import rank_within_groups
+from terrasift.operators.ranking import around_middle, rank_within_groups
 from terrasift.operators.tiles import count_within_radius
 from terrasift.sources.tables import Tables
 
@@ -147,10 +147,9 @@ def distance_stats(distances: DataFrame) -> DataFrame:
     d = distances.where(F.col("nn_deg").isNotNull())
     basic = d.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n"), F.avg("nn_deg").alias("mean_deg"),
                                     F.min("nn_deg").alias("min_deg"), F.max("nn_deg").alias("max_deg"))
-    ranked = rank_within_groups(d.select("aoi_id", "nn_deg"), ["aoi_id"], [F.col("nn_deg").asc()])
-    mid = (ranked.join(basic.select("aoi_id", "n"), "aoi_id")
-           .where((F.col("rank") == F.floor((F.col("n") + 1) / 2))
-                  | (F.col("rank") == F.ceil((F.col("n") + 1) / 2)))
+    ranked = rank_within_groups(around_middle(d.select("aoi_id", "nn_deg"), "nn_deg"), ["aoi_id"], [F.col("nn_deg").asc()])
+    rank = F.col("below") + F.col("rank")
+    mid = (ranked.where((rank == F.floor((F.col("rows") + 1) / 2)) | (rank == F.ceil((F.col("rows") + 1) / 2)))
            .groupBy("aoi_id").agg(F.avg("nn_deg").alias("median_deg")))
     return basic.join(mid, "aoi_id").select("aoi_id", F.col("n").cast("long"), "mean_deg",
                                             "median_deg", "min_deg", "max_deg")

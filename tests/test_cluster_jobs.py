@@ -142,6 +142,25 @@ def test_nearest_neighbor_matches_brute_force(spark):
         assert totals[aoi] == s["n"]
 
 
+def test_distance_stats_rank_only_values_near_the_middle(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    groups = {1: rng.lognormal(-7, 1, 1001), 2: rng.lognormal(-7, 1, 1000), 3: np.repeat(0.25, 6), 4: np.array([0.0]),
+              5: np.array([1e-9, 5.0]), 6: np.array([0.0, 0.0, 0.0, 2.0]), 7: np.array([1.0, 3.0, np.nan])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [(1, None), (8, None)]
+    ranked, rank = [], kj.rank_within_groups
+
+    def noted(df, *args):
+        ranked.append(df.count())
+        return rank(df, *args)
+
+    monkeypatch.setattr(kj, "rank_within_groups", noted)
+    found = {r.aoi_id: r for r in kj.distance_stats(spark.createDataFrame(rows, "aoi_id long, nn_deg double")).collect()}
+    assert {g: r.n for g, r in found.items()} == {g: len(v) for g, v in groups.items()}
+    for g, values in groups.items():
+        assert math.isclose(found[g].median_deg, np.median(values) if g != 7 else 3.0, rel_tol=1e-12)
+    assert ranked[0] < 300
+
+
 def test_neighbour_counts_send_each_point_about_once(spark, capsys):
     """No join repeats points for each square that they may be close to."""
     kj.eps_neighbors(spark, data_dir("sf0.01")).explain()
