nearest_neighbor: find the low-canopy points once

Symptom: nearest_neighbor read the shots twice and shuffled their distinct points twice.
Evidence: For 553,269 points it wrote 53 MB of shuffle, read 58 and read 5,050,660 rows. The size of each AOI and the search were both worked out from the shots, with 11 MB of shuffle each.
Fix: The distinct points are stored once, and both steps read them. The search no longer repeats the scan, the filters and the distinct.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 816 -> 573 s, shuffle 7.86 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.12 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 445 -> 140 MB; at 6 GB of input CPU 3900 -> 2784 s, shuffle 51.95 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 15.21 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 407 -> 268 MB; with hot keys, at 1 GB of input CPU 976 -> 511 s, shuffle 7.86 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.12 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 445 -> 140 MB.

@@ -132,6 +132,7 @@ def nearest_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pts = low_canopy_points(t.shots, t.aois).withColumn("_x", F.col("longitude")).withColumn(
         "_y", F.col("latitude"))
+    pts = pts.checkpoint()  # the diagonals and the search both read them
     ext = group_diagonals(pts, "_x", "_y")
     nn = nearest_neighbour(pts, POINT_KEYS, "_x", "_y", ext)
     return nn.select("aoi_id", *POINT_KEYS, F.col("nn").alias("nn_deg"))

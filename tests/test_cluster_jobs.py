@@ -142,6 +142,19 @@ def test_nearest_neighbor_matches_brute_force(spark):
         assert totals[aoi] == s["n"]
 
 
+def test_nearest_neighbor_finds_its_points_once(spark, monkeypatch):
+    """What measures the AOIs and what searches them read stored points, not the shots again."""
+    plans, diagonals = [], kj.group_diagonals
+
+    def noted(points, *args):
+        plans.append(points._jdf.queryExecution().executedPlan().toString())
+        return diagonals(points, *args)
+
+    monkeypatch.setattr(kj, "group_diagonals", noted)
+    kj.nearest_neighbor(spark, data_dir("sf0.001"))
+    assert len(plans) == 1 and "FileScan" not in plans[0] and "Exchange" not in plans[0]
+
+
 def test_distance_stats_rank_only_values_near_the_middle(spark, monkeypatch):
     rng = np.random.default_rng(8)
     groups = {1: rng.lognormal(-7, 1, 1001), 2: rng.lognormal(-7, 1, 1000), 3: np.repeat(0.25, 6), 4: np.array([0.0]),
